@@ -27,26 +27,34 @@ DEFAULT_HOT_SHARE = 0.005
 DEFAULT_SALTS = 16
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
+def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE, rows: int | None = None) -> list:
     """Non-null keys holding at least ``share`` of the rows of ``df``.
 
     At most ``ceil(1 / share)`` keys can qualify, whatever the table size, so
     the list is small by construction. It costs one pass over the key
-    column with a map-side partial count.
+    column with a map-side partial count (plus a row count unless ``rows``
+    is given; on Parquet that is answered from file footers).
     """
+    return hot_keys_by_column(df, [key], share, rows)[key]
+
+
+def hot_keys_by_column(
+    df: DataFrame, keys: Sequence[str], share: float = DEFAULT_HOT_SHARE, rows: int | None = None
+) -> dict[str, list]:
+    """``hot_keys`` for several key columns in one pass (one grouping-sets
+    aggregate), e.g. the cardholder and the merchant of a fact table."""
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.agg(F.sum("n").alias("rows")).first()
-    rows = totals["rows"] or 0
-    threshold = max(1, math.ceil(rows * share))
-    hot = (
-        counts.filter(F.col(key).isNotNull() & (F.col("n") >= threshold))
-        .orderBy(F.col("n").desc())
-        .limit(math.ceil(1 / share))
-        .collect()
-    )
-    return [r[key] for r in hot]
+    total = df.count() if rows is None else rows
+    threshold = max(1, math.ceil(total * share))
+    counts = df.groupingSets([[k] for k in keys], *keys).agg(F.count(F.lit(1)).alias("n"))
+    hot = counts.filter(F.col("n") >= threshold).limit(len(keys) * math.ceil(1 / share)).collect()
+    out: dict[str, list] = {k: [] for k in keys}
+    for r in hot:
+        for k in keys:
+            if r[k] is not None:
+                out[k].append(r[k])
+    return out
 
 
 def skew_join(

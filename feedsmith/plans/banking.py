@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from feedsmith.functions import double_text, range_label, truncate_to_int
 from feedsmith.operators import model, profile, rules
-from feedsmith.operators.joins import DEFAULT_HOT_SHARE, hot_keys, skew_join
+from feedsmith.operators.joins import DEFAULT_HOT_SHARE, hot_keys_by_column, skew_join
 from feedsmith.operators.score import weighted_sum
 
 # ------------------------------------------------------------------ schemas
@@ -233,10 +233,8 @@ class HotKeys:
     def of(flat: DataFrame, share: float = DEFAULT_HOT_SHARE) -> "HotKeys":
         """Found on the raw flat feed: cleaning only removes rows, so a key
         that is not hot there is not hot after cleaning either."""
-        return HotKeys(
-            tuple(hot_keys(flat.select("ID_PERSONA"), "ID_PERSONA", share)),
-            tuple(hot_keys(flat.select("ID_EMPRESA"), "ID_EMPRESA", share)),
-        )
+        found = hot_keys_by_column(flat, ["ID_PERSONA", "ID_EMPRESA"], share)
+        return HotKeys(tuple(found["ID_PERSONA"]), tuple(found["ID_EMPRESA"]))
 
 
 NO_HOT_KEYS = HotKeys()

@@ -8,8 +8,7 @@ and compares the rows with the Spark jobs of the same name, so every rule
 twice, independently.
 """
 
-FLAT = """
-flat AS (
+FLAT_SELECT = """
   SELECT struct_extract(EMPRESA, 'ID_EMPRESA') AS ID_EMPRESA,
          struct_extract(EMPRESA, 'NOMBRE_EMPRESA') AS NOMBRE_EMPRESA,
          struct_extract(PERSONA, 'ID_PERSONA') AS ID_PERSONA,
@@ -18,9 +17,10 @@ flat AS (
          struct_extract(PERSONA, 'SALARIO') AS SALARIO,
          struct_extract(TRANSACCION, 'FECHA') AS FECHA,
          struct_extract(TRANSACCION, 'MONTO') AS MONTO
-  FROM bank_feed)"""
+  FROM bank_feed"""
+FLAT = "\nflat AS (" + FLAT_SELECT + ")"
 
-CLEAN = FLAT + """,
+_CLEAN_RULES = """,
 tx AS (
   SELECT DISTINCT ID_PERSONA, ID_EMPRESA, FECHA, MONTO FROM flat
   WHERE ID_PERSONA IS NOT NULL AND ID_EMPRESA IS NOT NULL AND MONTO BETWEEN 0 AND 100000),
@@ -40,7 +40,7 @@ scored AS (
   SELECT CAST(ID_CLIENTE AS BIGINT) AS ID_CLIENTE,
          CAST(round_even(TRY_CAST(CAST((2.0 * RIESGO_CENTRAL_1 + 3.0 * RIESGO_CENTRAL_2 + 2.0 * RIESGO_CENTRAL_3) / 7.0
               AS VARCHAR) AS DECIMAL(38, 17)), 1) AS DOUBLE) AS RIESGO_PONDERADO
-  FROM credit_risk),
+  FROM risk),
 jp AS (
   SELECT t.ID_PERSONA, p.NOMBRE_PERSONA, p.EDAD, p.SALARIO, t.ID_EMPRESA, t.FECHA, t.MONTO
   FROM tx t JOIN persons p ON t.ID_PERSONA = p.ID_PERSONA),
@@ -59,6 +59,7 @@ reports AS (
   SELECT CAST(g.SEGMENTO AS INTEGER) AS REPORTE, f.*
   FROM filtered f JOIN segments g
     ON f.EDAD BETWEEN g.EDAD_MIN AND g.EDAD_MAX AND f.SALARIO BETWEEN g.SALARIO_MIN AND g.SALARIO_MAX)"""
+CLEAN = FLAT + ",\nrisk AS (SELECT * FROM credit_risk)" + _CLEAN_RULES
 
 FLATTEN_FEED_SQL = "WITH " + FLAT + " SELECT * FROM flat"
 MODEL_TRANSACTIONS_SQL = "WITH " + FLAT + " SELECT ID_PERSONA, ID_EMPRESA, FECHA, MONTO FROM flat"
@@ -309,10 +310,11 @@ SCAN_RISK_CSV_HEADER_SQL = "WITH " + _CELLS + " SELECT file_name, line_no, " + "
     f"{_CELL.format(i=i + 1)} AS {n}"
     for i, n in enumerate(["ID_CLIENTE", "RIESGO_CENTRAL_1", "RIESGO_CENTRAL_2", "RIESGO_CENTRAL_3"])
 ) + " FROM cells"
-RISK_CSV_INGEST_SQL = "WITH " + _CELLS + " SELECT file_name, line_no, " + ", ".join(
+_RISK_TYPED = ", ".join(
     [_ID.format(x=_CELL.format(i=1)) + " AS ID_CLIENTE"]
     + [_NUMBER.format(c=_CELL.format(i=i + 1)) + f" AS RIESGO_CENTRAL_{i}" for i in (1, 2, 3)]
-) + " FROM cells"
+)
+RISK_CSV_INGEST_SQL = "WITH " + _CELLS + " SELECT file_name, line_no, " + _RISK_TYPED + " FROM cells"
 RISK_CSV_BAD_LINES_SQL = "WITH " + _CELLS + " SELECT file_name, line_no, line FROM cells WHERE len(c) <> 4 OR " + " OR ".join(
     [f"({_CELL.format(i=1)} IS NOT NULL AND {_ID.format(x=_CELL.format(i=1))} IS NULL)"]
     + [
@@ -320,3 +322,12 @@ RISK_CSV_BAD_LINES_SQL = "WITH " + _CELLS + " SELECT file_name, line_no, line FR
         for i in (1, 2, 3)
     ]
 )
+
+# The reports built from the landed files: the parsed JSON-lines feed and the
+# typed bureau CSV take the places of the flat feed and the bureau table.
+_PARSED_FEED = FEED_JSON_INGEST_SQL.replace("SELECT file_name, line_no, ", "SELECT ", 1)
+BANKING_REPORTS_FROM_FILES_SQL = (
+    "WITH flat AS (" + _PARSED_FEED + "), " + _CELLS
+    + ", risk AS (SELECT " + _RISK_TYPED + " FROM cells)"
+    + _CLEAN_RULES + " SELECT * FROM reports"
+)
