@@ -230,10 +230,10 @@ class HotKeys:
     merchants: tuple = ()
 
     @staticmethod
-    def of(flat: DataFrame, share: float = DEFAULT_HOT_SHARE) -> "HotKeys":
+    def of(flat: DataFrame, share: float = DEFAULT_HOT_SHARE, rows: int | None = None) -> "HotKeys":
         """Found on the raw flat feed: cleaning only removes rows, so a key
         that is not hot there is not hot after cleaning either."""
-        found = hot_keys_by_column(flat, ["ID_PERSONA", "ID_EMPRESA"], share)
+        found = hot_keys_by_column(flat, ["ID_PERSONA", "ID_EMPRESA"], share, rows)
         return HotKeys(tuple(found["ID_PERSONA"]), tuple(found["ID_EMPRESA"]))
 
 

@@ -83,8 +83,10 @@ def reject_transactions(spark, data_dir):
     """Rejected transactions, also written apart from the clean ones."""
     tx = model_transactions(spark, data_dir)
     out = new_folder(spark, "transacciones")
-    bk.clean_transactions(tx).write.parquet(f"{out}/limpias")
-    bk.reject_transactions(tx).write.parquet(f"{out}/rechazadas")
+    pipelines.run_together(
+        lambda: bk.clean_transactions(tx).write.parquet(f"{out}/limpias"),
+        lambda: bk.reject_transactions(tx).write.parquet(f"{out}/rechazadas"),
+    )
     return spark.read.parquet(f"{out}/rechazadas")
 
 
@@ -139,9 +141,12 @@ def banking_quality_audit(spark, data_dir):
     """The four profiles as one table; the duplicate lists are written alongside."""
     flat = flat_feed(spark, data_dir)
     out = new_folder(spark, "auditoria")
-    bk.duplicate_transactions(bk.model_transactions(flat)).write.parquet(f"{out}/duplicados_transacciones")
-    bk.duplicate_companies(bk.model_companies(flat)).write.parquet(f"{out}/duplicados_empresas")
-    return bk.quality_audit(flat, risk_table(spark, data_dir))
+    pipelines.run_together(
+        lambda: bk.duplicate_transactions(bk.model_transactions(flat)).write.parquet(f"{out}/duplicados_transacciones"),
+        lambda: bk.duplicate_companies(bk.model_companies(flat)).write.parquet(f"{out}/duplicados_empresas"),
+        lambda: bk.quality_audit(flat, risk_table(spark, data_dir)).write.parquet(f"{out}/perfiles"),
+    )
+    return spark.read.parquet(f"{out}/perfiles")
 
 
 def duplicate_transactions(spark, data_dir):

@@ -7,6 +7,8 @@ or a lost executor has to repeat.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +31,30 @@ class JobResult:
     folders: dict[str, str] = field(default_factory=dict)
 
 
+def run_together(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions as concurrent jobs and wait for all.
+
+    Jobs submitted from separate threads share the cluster: while one job
+    waits on a shuffle or a commit, the others' tasks use the free cores.
+    The first failure is raised after every action has finished.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def write_reports(filtered: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
-    """Write the three segment reports as ``|``-separated ISO-8859-1 CSV."""
-    written = {}
-    for n, *_ in bk.SEGMENTS:
-        path = f"{out_dir}/{REPORT_FOLDERS[n]}"
-        files.sink_csv_report(bk.report_segment(filtered, n), path, mode=mode)
-        written[REPORT_FOLDERS[n]] = path
+    """Write the three segment reports as ``|``-separated ISO-8859-1 CSV
+    (three concurrent jobs over the same filtered table)."""
+    written = {REPORT_FOLDERS[n]: f"{out_dir}/{REPORT_FOLDERS[n]}" for n, *_ in bk.SEGMENTS}
+    run_together(
+        *[
+            (lambda n=n: files.sink_csv_report(bk.report_segment(filtered, n), written[REPORT_FOLDERS[n]], mode=mode))
+            for n, *_ in bk.SEGMENTS
+        ]
+    )
     return written
 
 
@@ -72,12 +91,19 @@ def run_basic(spark: SparkSession, feed: DataFrame, risk: DataFrame, out_dir: st
     of recomputing the joins three times.
     """
     flat = bk.flatten_feed(feed)
-    bk.quality_audit(flat, risk).write.parquet(f"{out_dir}/perfiles")
-    bk.duplicate_transactions(bk.model_transactions(flat)).write.parquet(f"{out_dir}/duplicados_transacciones")
-    bk.duplicate_companies(bk.model_companies(flat)).write.parquet(f"{out_dir}/duplicados_empresas")
-    hot = bk.HotKeys.of(flat)
     filtered_path = f"{out_dir}/tablon_filtrado"
-    filtered_wide(flat, risk, hot).write.parquet(filtered_path)
+
+    def build_filtered() -> None:
+        filtered_wide(flat, risk, bk.HotKeys.of(flat)).write.parquet(filtered_path)
+
+    run_together(
+        lambda: bk.quality_audit(flat, risk).write.parquet(f"{out_dir}/perfiles"),
+        lambda: bk.duplicate_transactions(bk.model_transactions(flat)).write.parquet(
+            f"{out_dir}/duplicados_transacciones"
+        ),
+        lambda: bk.duplicate_companies(bk.model_companies(flat)).write.parquet(f"{out_dir}/duplicados_empresas"),
+        build_filtered,
+    )
     filtered = spark.read.parquet(filtered_path)
     folders = write_reports(filtered, out_dir)
     folders.update(
@@ -116,9 +142,8 @@ def run_staged(
     with one complete copy of every report. ``steps`` stops after that many
     stages (for staged rollouts); ``None`` runs everything.
     """
-    flat = bk.flatten_feed(feed)
-    flat = layout.resize_by_rows(flat, rows_per_partition, rows=feed.count())
-    hot = bk.HotKeys.of(flat)
+    rows = feed.count()
+    flat = layout.resize_by_rows(bk.flatten_feed(feed), rows_per_partition, rows=rows)
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         return layout.stage_once(spark, df, f"{stage_dir}/{name}")
@@ -129,11 +154,17 @@ def run_staged(
         ("personas_limpias", lambda: bk.clean_persons(bk.model_persons(flat))),
         ("riesgo", lambda: risk.select(*bk.RISK_COLUMNS)),
     ]
-    staged: dict[str, DataFrame] = {}
-    for i, (name, build) in enumerate(plan):
-        if steps is not None and i >= steps:
-            return None
-        staged[name] = stage(name, build())
+    todo = plan if steps is None else plan[:steps]
+    # The laid-out feed is read by every entity stage: keep it (spilling to
+    # disk when needed) while they build, so the repartition runs once.
+    with layout.kept(flat, "memory_and_disk"):
+        hot, *results = run_together(
+            lambda: bk.HotKeys.of(bk.flatten_feed(feed), rows=rows),
+            *[(lambda name=name, build=build: stage(name, build())) for name, build in todo],
+        )
+    staged: dict[str, DataFrame] = {name: df for (name, _), df in zip(todo, results)}
+    if len(todo) < len(plan):
+        return None
     tx = layout.resize_by_rows(staged["transacciones_limpias"], rows_per_partition)
     scored = bk.weighted_risk(staged["riesgo"])
     wide = bk.wide_table(tx, staged["personas_limpias"], staged["empresas_limpias"], scored, hot)
@@ -141,12 +172,14 @@ def run_staged(
         return None
     filtered = stage("tablon_filtrado", bk.filter_merchant_amount(wide))
     filtered = layout.resize_by_rows(filtered, rows_per_partition)
-    folders = {}
-    for n, *_ in bk.SEGMENTS:
-        path = f"{out_dir}/{REPORT_FOLDERS[n]}"
+    folders = {REPORT_FOLDERS[n]: f"{out_dir}/{REPORT_FOLDERS[n]}" for n, *_ in bk.SEGMENTS}
+
+    def write_report(n: int) -> None:
+        path = folders[REPORT_FOLDERS[n]]
         if not is_complete(spark, path):
             files.sink_csv_report(bk.report_segment(filtered, n), path, mode="overwrite")
-        folders[REPORT_FOLDERS[n]] = path
+
+    run_together(*[(lambda n=n: write_report(n)) for n, *_ in bk.SEGMENTS])
     folders.update({name: f"{stage_dir}/{name}" for name in STAGES})
     return JobResult(bk.reports_union(filtered), folders)
 
@@ -155,8 +188,10 @@ def ingest_feed_lines(lines: DataFrame, out_dir: str, mode: str = "errorifexists
     """Parse landed JSON-lines feed lines and write the flat feed and the
     quarantine of malformed lines as Parquet; returns both folders."""
     parsed, quarantine = landed.parse_json_lines(lines, list(zip(bk.FLAT_COLUMNS, bk.FLAT_PATHS, bk.FLAT_TYPES)))
-    parsed.write.mode(mode).parquet(f"{out_dir}/feed")
-    quarantine.write.mode(mode).parquet(f"{out_dir}/cuarentena")
+    run_together(
+        lambda: parsed.write.mode(mode).parquet(f"{out_dir}/feed"),
+        lambda: quarantine.write.mode(mode).parquet(f"{out_dir}/cuarentena"),
+    )
     return f"{out_dir}/feed", f"{out_dir}/cuarentena"
 
 
@@ -177,8 +212,9 @@ def ingest_risk_lines(lines: DataFrame, out_dir: str, mode: str = "errorifexists
 def run_from_files(spark: SparkSession, feed_lines: DataFrame, risk_lines: DataFrame, out_dir: str) -> JobResult:
     """The reports straight from landed files: the JSON-lines feed (malformed
     lines quarantined) and the ``;`` bureau CSV, then the plain job's rules."""
-    feed_path, quarantine_path = ingest_feed_lines(feed_lines, out_dir)
-    risk_path = ingest_risk_lines(risk_lines, out_dir)
+    (feed_path, quarantine_path), risk_path = run_together(
+        lambda: ingest_feed_lines(feed_lines, out_dir), lambda: ingest_risk_lines(risk_lines, out_dir)
+    )
     flat = spark.read.parquet(feed_path).select(*bk.FLAT_COLUMNS)
     risk = spark.read.parquet(risk_path).select(*bk.RISK_COLUMNS)
     hot = bk.HotKeys.of(flat)
