@@ -55,10 +55,12 @@ def dedup_by_key(
     (default: the non-key columns in table order), each ascending with nulls
     last; text compares by code point. The null key is one group.
 
-    Written as ``min`` over an ordered struct, so it is an aggregate: every
-    map task first cuts each key to a single candidate, and a key that holds
-    a large share of the rows never sends more than one row per task through
-    the shuffle.
+    Written as two aggregates. Exact copies go first (a hash aggregate with
+    a map-side partial step; copies cannot change which row is first), then
+    ``min`` over an ordered struct picks the survivor from the few distinct
+    versions of each key. A key that holds a large share of the rows is cut
+    to its distinct versions inside every map task, so it never crosses the
+    shuffle whole.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
@@ -68,7 +70,7 @@ def dedup_by_key(
         fields.append(F.col(c).isNull().alias(f"n{i}"))
         fields.append(F.col(c).alias(f"o{i}"))
     fields += [F.col(c).alias(f"v_{c}") for c in others]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
+    best = df.dropDuplicates().groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
     out = best.select(*keys, *[F.col(f"_best.v_{c}").alias(c) for c in others])
     return out.select(*df.columns)
 
