@@ -519,3 +519,75 @@ def feed_column_profile(flat: DataFrame) -> DataFrame:
             F.struct(F.lit(c).alias("columna"), F.col(f"{c}__nulos").alias("nulos"), lo.alias("minimo"), hi.alias("maximo"))
         )
     return row.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+
+
+# ------------------------------------------------------- feed diagnostics
+
+# Purchase-date text forms the feed is known to send, as (label, pattern).
+FECHA_FORMS = [
+    ("YYYY-MM-DD", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("DD/MM/YYYY", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+    ("YYYYMMDD", r"^[0-9]{8}$"),
+    ("YYYY-MM-DDT00:00:00", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+]
+
+
+def purchase_date(fecha: str = "FECHA") -> Column:
+    """FECHA parsed as a date from any of the known text forms; null otherwise."""
+    c = F.col(fecha)
+    return F.coalesce(
+        F.try_to_date(c, "yyyy-MM-dd"),
+        F.try_to_date(c, "dd/MM/yyyy"),
+        F.try_to_date(c, "yyyyMMdd"),
+        F.try_to_date(c, "yyyy-MM-dd'T'HH:mm:ss"),
+    )
+
+
+def fecha_formats(flat: DataFrame) -> DataFrame:
+    """Feed rows per purchase-date text form ('otro' for anything else, null
+    for a missing date): FECHA is compared as text, so one day written two
+    ways counts as two transactions."""
+    form = F.lit("otro")
+    for label, pattern in reversed(FECHA_FORMS):
+        form = F.when(F.col("FECHA").rlike(pattern), F.lit(label)).otherwise(form)
+    form = F.when(F.col("FECHA").isNull(), F.lit(None).cast("string")).otherwise(form)
+    return flat.groupBy(form.alias("formato")).agg(F.count(F.lit(1)).alias("filas"))
+
+
+def merchant_name_variants(companies: DataFrame) -> DataFrame:
+    """Merchant ids sent with more than one exact name spelling: number of
+    spellings, rows, and the name the merchant survivor keeps.
+
+    Spellings are counted per map task first (an aggregate on id and name),
+    so the busiest merchant is never gathered in one task.
+    """
+    spellings = companies.filter(F.col("ID_EMPRESA").isNotNull()).groupBy("ID_EMPRESA", "NOMBRE_EMPRESA").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    first = F.min(F.struct(F.col("NOMBRE_EMPRESA").isNull().alias("missing"), F.col("NOMBRE_EMPRESA").alias("name")))
+    per_id = spellings.groupBy("ID_EMPRESA").agg(
+        F.count(F.lit(1)).alias("variantes"),
+        F.sum("n").cast("bigint").alias("filas"),
+        first.alias("_first"),
+    )
+    return per_id.filter(F.col("variantes") > 1).select(
+        "ID_EMPRESA", "variantes", "filas", F.col("_first.name").alias("nombre_elegido")
+    )
+
+
+def late_arrivals(feed: DataFrame, days: int = 1) -> DataFrame:
+    """Per arrival month: feed rows, rows that reached the landing zone more
+    than ``days`` days after their purchase date, and the longest delay.
+    Rows whose purchase date cannot be read count as rows only."""
+    arrivals = feed.select(
+        F.trunc(F.to_date("RECIBIDO"), "month").alias("mes_llegada"),
+        F.col("TRANSACCION.FECHA").alias("FECHA"),
+        "RECIBIDO",
+    )
+    return arrivals.select(
+        "mes_llegada", F.datediff(F.to_date("RECIBIDO"), purchase_date()).alias("retraso")
+    ).groupBy("mes_llegada").agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.count_if(F.col("retraso") > days).alias("tardias"),
+        F.max("retraso").alias("max_dias_retraso"),
+    )

@@ -331,3 +331,35 @@ BANKING_REPORTS_FROM_FILES_SQL = (
     + ", risk AS (SELECT " + _RISK_TYPED + " FROM cells)"
     + _CLEAN_RULES + " SELECT * FROM reports"
 )
+
+FECHA_FORMATS_SQL = "WITH " + FLAT + """
+SELECT CASE WHEN FECHA IS NULL THEN NULL
+            WHEN regexp_full_match(FECHA, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'YYYY-MM-DD'
+            WHEN regexp_full_match(FECHA, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN 'DD/MM/YYYY'
+            WHEN regexp_full_match(FECHA, '[0-9]{8}') THEN 'YYYYMMDD'
+            WHEN regexp_full_match(FECHA, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') THEN 'YYYY-MM-DDT00:00:00'
+            ELSE 'otro' END AS formato,
+       CAST(count(*) AS BIGINT) AS filas
+FROM flat GROUP BY 1"""
+
+MERCHANT_NAME_VARIANTS_SQL = "WITH " + FLAT + """
+SELECT ID_EMPRESA, CAST(count(DISTINCT coalesce(NOMBRE_EMPRESA, chr(0) || 'null')) AS BIGINT) AS variantes,
+       CAST(count(*) AS BIGINT) AS filas,
+       min(NOMBRE_EMPRESA) AS nombre_elegido
+FROM flat WHERE ID_EMPRESA IS NOT NULL
+GROUP BY ID_EMPRESA
+HAVING count(DISTINCT coalesce(NOMBRE_EMPRESA, chr(0) || 'null')) > 1"""
+
+# Purchase date from the known text forms of FECHA.
+_PURCHASE_DATE = (
+    "CAST(coalesce(try_strptime({f}, '%Y-%m-%d'), try_strptime({f}, '%d/%m/%Y'), try_strptime({f}, '%Y%m%d'),"
+    " try_strptime({f}, '%Y-%m-%dT%H:%M:%S')) AS DATE)"
+)
+LATE_ARRIVALS_SQL = f"""
+WITH a AS (
+  SELECT CAST(date_trunc('month', CAST(RECIBIDO AS DATE)) AS DATE) AS mes_llegada,
+         CAST(RECIBIDO AS DATE) - {_PURCHASE_DATE.format(f="struct_extract(TRANSACCION, 'FECHA')")} AS retraso
+  FROM bank_feed)
+SELECT mes_llegada, CAST(count(*) AS BIGINT) AS filas, CAST(count(*) FILTER (WHERE retraso > 1) AS BIGINT) AS tardias,
+       max(retraso) AS max_dias_retraso
+FROM a GROUP BY mes_llegada"""

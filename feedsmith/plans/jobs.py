@@ -497,3 +497,17 @@ def product_sales_view(spark, data_dir):
 def sales_above_threshold(spark, data_dir, threshold: float = 1000.0):
     sales = sales_sheet(spark, data_dir)
     return sales.filter(parse_number("ventas") > F.lit(threshold)).select("producto", "ventas")
+
+
+# ---------------------------------------------------------- diagnostics
+
+def fecha_formats(spark, data_dir):
+    return bk.fecha_formats(flat_feed(spark, data_dir))
+
+
+def merchant_name_variants(spark, data_dir):
+    return bk.merchant_name_variants(model_companies(spark, data_dir))
+
+
+def late_arrivals(spark, data_dir):
+    return bk.late_arrivals(feed(spark, data_dir))

@@ -64,6 +64,9 @@ CASES = {
     "stage_parquet": (jobs.stage_parquet, sql.CLEAN_TRANSACTIONS_SQL),
     "checkpoint_table": (jobs.checkpoint_table, sql.JOIN_COMPANY_SQL),
     "reuse_table_level": (jobs.reuse_table_level, sql.FILTER_MERCHANT_AMOUNT_SQL),
+    "fecha_formats": (jobs.fecha_formats, sql.FECHA_FORMATS_SQL),
+    "merchant_name_variants": (jobs.merchant_name_variants, sql.MERCHANT_NAME_VARIANTS_SQL),
+    "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL),
 }
 
 DATASETS = ["sf0.001", "odd"]
