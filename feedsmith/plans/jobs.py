@@ -437,8 +437,8 @@ def banking_reports_from_files(spark, data_dir):
 
 def feed_json_ingest(spark, data_dir):
     out = new_folder(spark, "ingesta_feed")
-    feed_path, _ = pipelines.ingest_feed_lines(feed_lines(spark, data_dir), out)
-    return spark.read.parquet(feed_path)
+    parsed, _ = pipelines.ingest_feed_lines(feed_lines(spark, data_dir), out)
+    return parsed
 
 
 def feed_json_quarantine(spark, data_dir):

@@ -184,15 +184,19 @@ def run_staged(
     return JobResult(bk.reports_union(filtered), folders)
 
 
-def ingest_feed_lines(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> tuple[str, str]:
+def ingest_feed_lines(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
     """Parse landed JSON-lines feed lines and write the flat feed and the
-    quarantine of malformed lines as Parquet; returns both folders."""
-    parsed, quarantine = landed.parse_json_lines(lines, list(zip(bk.FLAT_COLUMNS, bk.FLAT_PATHS, bk.FLAT_TYPES)))
-    run_together(
-        lambda: parsed.write.mode(mode).parquet(f"{out_dir}/feed"),
-        lambda: quarantine.write.mode(mode).parquet(f"{out_dir}/cuarentena"),
-    )
-    return f"{out_dir}/feed", f"{out_dir}/cuarentena"
+    quarantine of malformed lines in one pass over the lines, as one Parquet
+    table partitioned by ``estado``; returns (parsed rows, quarantined lines)
+    read back from it."""
+    spark = lines.sparkSession
+    fields = list(zip(bk.FLAT_COLUMNS, bk.FLAT_PATHS, bk.FLAT_TYPES))
+    keys = [c for c in lines.columns if c != "line"]
+    landed.sort_json_lines(lines, fields).write.mode(mode).partitionBy("estado").parquet(f"{out_dir}/lineas")
+    table = spark.read.parquet(f"{out_dir}/lineas")
+    parsed = table.filter(F.col("estado") == landed.ACCEPTED).select(*keys, *bk.FLAT_COLUMNS)
+    quarantine = table.filter(F.col("estado") == landed.QUARANTINED).select(*keys, "line")
+    return parsed, quarantine
 
 
 RISK_CSV_COLUMNS = [("ID_CLIENTE", "int"), ("RIESGO_CENTRAL_1", "double"), ("RIESGO_CENTRAL_2", "double"), ("RIESGO_CENTRAL_3", "double")]
@@ -212,15 +216,15 @@ def ingest_risk_lines(lines: DataFrame, out_dir: str, mode: str = "errorifexists
 def run_from_files(spark: SparkSession, feed_lines: DataFrame, risk_lines: DataFrame, out_dir: str) -> JobResult:
     """The reports straight from landed files: the JSON-lines feed (malformed
     lines quarantined) and the ``;`` bureau CSV, then the plain job's rules."""
-    (feed_path, quarantine_path), risk_path = run_together(
+    (parsed, _), risk_path = run_together(
         lambda: ingest_feed_lines(feed_lines, out_dir), lambda: ingest_risk_lines(risk_lines, out_dir)
     )
-    flat = spark.read.parquet(feed_path).select(*bk.FLAT_COLUMNS)
+    flat = parsed.select(*bk.FLAT_COLUMNS)
     risk = spark.read.parquet(risk_path).select(*bk.RISK_COLUMNS)
     hot = bk.HotKeys.of(flat)
     filtered_path = f"{out_dir}/tablon_filtrado"
     filtered_wide(flat, risk, hot).write.parquet(filtered_path)
     filtered = spark.read.parquet(filtered_path)
     folders = write_reports(filtered, out_dir)
-    folders.update(feed=feed_path, cuarentena=quarantine_path, riesgo=risk_path, tablon_filtrado=filtered_path)
+    folders.update(lineas=f"{out_dir}/lineas", riesgo=risk_path, tablon_filtrado=filtered_path)
     return JobResult(bk.reports_union(filtered), folders)

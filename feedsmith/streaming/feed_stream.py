@@ -289,26 +289,31 @@ def stream_feed_json_ingest(
 ) -> StreamingQuery:
     """Parse landed JSON-lines files as they arrive.
 
-    Parsed rows and quarantined lines are written per batch
-    (``feed/batch=N`` and ``cuarentena/batch=N``); a replayed batch rewrites
-    its own folders, and the file source's checkpoint never skips or repeats
-    a landed file.
+    Each batch parses its lines once and writes parsed rows and quarantined
+    lines together under ``batch=N``, split by ``estado``; a replayed batch
+    rewrites its own folder, and the file source's checkpoint never skips
+    or repeats a landed file. Read the results with ``ingested_rows`` and
+    ``quarantined_lines``.
     """
     from feedsmith.sources import landed
 
     fields = list(zip(bk.FLAT_COLUMNS, bk.FLAT_PATHS, bk.FLAT_TYPES))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        parsed, quarantine = landed.parse_json_lines(batch.select("file_name", "line_no", "line"), fields)
-        parsed.write.mode("overwrite").parquet(f"{out}/feed/batch={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{out}/cuarentena/batch={batch_id}")
+        tagged = landed.sort_json_lines(batch.select("file_name", "line_no", "line"), fields)
+        tagged.write.mode("overwrite").partitionBy("estado").parquet(f"{out}/lineas/batch={batch_id}")
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     return _run(writer, until_done)
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows appended per batch under ``folder`` (``batch=N`` subfolders)."""
-    return spark.read.parquet(folder).drop("batch")
+def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Parsed feed rows written by ``stream_feed_json_ingest``."""
+    table = spark.read.parquet(f"{out}/lineas")
+    return table.filter(F.col("estado") == "ok").select("file_name", "line_no", *bk.FLAT_COLUMNS)
 
 
+def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Malformed lines written by ``stream_feed_json_ingest``."""
+    table = spark.read.parquet(f"{out}/lineas")
+    return table.filter(F.col("estado") == "cuarentena").select("file_name", "line_no", "line")
