@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions import parse_number
 from feedsmith.operators import approx, layout, model, profile, score
+from feedsmith.operators.joins import skew_join
 from feedsmith.plans import banking as bk
 from feedsmith.plans import pipelines
 from feedsmith.session import new_folder
@@ -314,10 +315,23 @@ def segment_summary(spark, data_dir):
 
 
 def segment_counts_all_merchants(spark, data_dir):
-    wide = join_risk(spark, data_dir).filter(F.col("MONTO") > bk.REPORT_MIN_AMOUNT)
-    tagged = bk.assign_segment(wide).filter(F.col("SEGMENTO").isNotNull())
-    return tagged.groupBy("ID_EMPRESA", "NOMBRE_EMPRESA", F.col("SEGMENTO").alias("REPORTE")).agg(
-        F.count(F.lit(1)).alias("filas")
+    """Large purchases per merchant and segment, for every merchant.
+
+    Transactions above the report amount are first counted per (merchant,
+    cardholder), then joined to the cardholder's segment and bureau fan-out:
+    the fact table shrinks to distinct pairs before any join on cardholder.
+    """
+    flat, tx, persons, companies = _entities(spark, data_dir)
+    hot = bk.HotKeys.of(flat)
+    big = tx.filter(F.col("MONTO") > bk.REPORT_MIN_AMOUNT)
+    pairs = big.groupBy("ID_EMPRESA", "ID_PERSONA").agg(F.count(F.lit(1)).alias("n"))
+    segment = F.coalesce(*[F.when(bk.segment_condition(n), F.lit(n)) for n, *_ in bk.SEGMENTS])
+    tagged = persons.select("ID_PERSONA", segment.alias("REPORTE")).filter(F.col("REPORTE").isNotNull())
+    fanout = _risk_fanout(risk_table(spark, data_dir))
+    rows = pairs.join(tagged, "ID_PERSONA").join(fanout, "ID_PERSONA")
+    named = skew_join(rows, companies, "ID_EMPRESA", hot=hot.merchants)
+    return named.groupBy("ID_EMPRESA", "NOMBRE_EMPRESA", F.col("REPORTE").cast("int").alias("REPORTE")).agg(
+        F.sum(F.col("n") * F.col("k")).cast("bigint").alias("filas")
     ).select("ID_EMPRESA", "NOMBRE_EMPRESA", "REPORTE", "filas")
 
 
@@ -368,28 +382,67 @@ def risk_coverage_audit(spark, data_dir):
 
 
 def step_row_counts(spark, data_dir):
-    """Row counts at every stage of the report job, as (ETAPA, filas)."""
+    """Row counts at every stage of the report job, as (ETAPA, filas).
+
+    The joined stages are never built row by row. Clean transactions meet
+    the merchants once and are counted per cardholder (all, and those that
+    pass the report filter); each cardholder's counts are then multiplied by
+    the number of bureau rows for that id (the risk join's fan-out) and
+    summed, per segment where the cardholder's age and salary fall. The
+    fact table is reduced per cardholder map-side before any further join.
+    """
     flat, tx, persons, companies = _entities(spark, data_dir)
     risk = risk_table(spark, data_dir)
     hot = bk.HotKeys.of(flat)
-    scored = bk.weighted_risk(risk)
-    joined = bk.join_company(bk.join_person(tx, persons, hot), companies, hot)
-    wide = bk.wide_table(tx, persons, companies, scored, hot)
-    filtered = bk.filter_merchant_amount(wide)
-    steps = [
+    per_person = _report_counts_per_person(tx, companies, hot, ["ID_PERSONA"])
+    fanout = _risk_fanout(risk)
+    people = per_person.join(persons.select("ID_PERSONA", "EDAD", "SALARIO"), "ID_PERSONA").join(
+        fanout, "ID_PERSONA", "left"
+    ).withColumn("k", F.coalesce("k", F.lit(0)))
+    wide_rows = F.col("n") * F.col("k")
+    report_rows = F.col("n_report") * F.col("k")
+    joined = people.agg(
+        F.sum("n").alias("tablon"),
+        F.sum(wide_rows).alias("tablon_riesgo"),
+        F.sum(report_rows).alias("tablon_filtrado"),
+        *[
+            F.sum(F.when(bk.segment_condition(n), report_rows)).alias(f"reporte_{n}")
+            for n, *_ in bk.SEGMENTS
+        ],
+    )
+    singles = [
         ("feed", flat),
         ("transacciones_limpias", tx),
         ("empresas_limpias", companies),
         ("personas_limpias", persons),
         ("riesgo", risk),
-        ("tablon", joined),
-        ("tablon_riesgo", wide),
-        ("tablon_filtrado", filtered),
-    ] + [(f"reporte_{n}", bk.report_segment(filtered, n)) for n, *_ in bk.SEGMENTS]
-    parts = [df.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("ETAPA"), "filas") for name, df in steps]
+    ]
+    parts = [df.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("ETAPA"), "filas") for name, df in singles]
+    later = ["tablon", "tablon_riesgo", "tablon_filtrado"] + [f"reporte_{n}" for n, *_ in bk.SEGMENTS]
+    entries = [F.struct(F.lit(n).alias("ETAPA"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("filas")) for n in later]
+    parts.append(joined.select(F.explode(F.array(*entries)).alias("r")).select("r.*"))
     return model.union_all(*parts)
 
 
+def _report_counts_per_person(tx, companies, hot, keys):
+    """Clean transactions of known merchants counted per ``keys``: all of
+    them (``n``) and those above the report amount at the report merchant
+    (``n_report``)."""
+    flagged = companies.select("ID_EMPRESA", (F.col("NOMBRE_EMPRESA") == bk.REPORT_MERCHANT).alias("report_merchant"))
+    with_company = skew_join(tx, flagged, "ID_EMPRESA", hot=hot.merchants)
+    is_report = (F.col("MONTO") > bk.REPORT_MIN_AMOUNT) & F.col("report_merchant")
+    return with_company.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_report).alias("n_report")
+    )
+
+
+def _risk_fanout(risk):
+    """Bureau rows per client id: how many wide rows each transaction becomes."""
+    return risk.filter(F.col("ID_CLIENTE").isNotNull()).groupBy(
+        F.col("ID_CLIENTE").cast("bigint").alias("ID_PERSONA")
+    ).agg(F.count(F.lit(1)).alias("k"))
+
+
 # ------------------------------------------------------- layout and staging
 
 def resize_by_rows(spark, data_dir, rows_per_partition: int = 10_000):
