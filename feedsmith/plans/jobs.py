@@ -335,13 +335,29 @@ def segment_counts_all_merchants(spark, data_dir):
     ).select("ID_EMPRESA", "NOMBRE_EMPRESA", "REPORTE", "filas")
 
 
+def _joined_per_person(spark, data_dir):
+    """Per cardholder of the joined table (clean transactions with a clean
+    merchant and a clean cardholder): row count ``rows`` and spend ``spend``.
+
+    Transactions are aggregated per cardholder right after the merchant
+    join, before the cardholder join, so the fact table never meets the
+    cardholder table row by row.
+    """
+    flat, tx, persons, companies = _entities(spark, data_dir)
+    hot = bk.HotKeys.of(flat)
+    with_company = skew_join(tx, companies.select("ID_EMPRESA"), "ID_EMPRESA", hot=hot.merchants)
+    per_person = with_company.groupBy("ID_PERSONA").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("MONTO").alias("spend")
+    )
+    return per_person.join(persons.select("ID_PERSONA"), "ID_PERSONA")
+
+
 def person_spend_with_risk(spark, data_dir):
     """Per cardholder: purchases and spend from the joined table, score range
     from the bureau rows. Both sides are aggregated per cardholder before they
-    meet, so the join is one row against a few."""
-    joined = join_company(spark, data_dir)
-    spend = joined.groupBy("ID_PERSONA").agg(
-        F.count(F.lit(1)).alias("transacciones"), F.sum("MONTO").alias("monto_total")
+    meet, so the join is one row against one."""
+    spend = _joined_per_person(spark, data_dir).select(
+        "ID_PERSONA", F.col("rows").alias("transacciones"), F.col("spend").alias("monto_total")
     )
     scores = bk.weighted_risk(risk_table(spark, data_dir)).groupBy("ID_CLIENTE").agg(
         F.min("RIESGO_PONDERADO").alias("riesgo_min"), F.max("RIESGO_PONDERADO").alias("riesgo_max")
@@ -358,8 +374,7 @@ def risk_coverage_audit(spark, data_dir):
     joined table; bureau rows and null-score rows per id), so the audit is
     a join of two per-key summaries and a single global aggregate.
     """
-    joined = join_company(spark, data_dir)
-    rows = joined.groupBy("ID_PERSONA").agg(F.count(F.lit(1)).alias("rows"))
+    rows = _joined_per_person(spark, data_dir).select("ID_PERSONA", "rows")
     scored = bk.weighted_risk(risk_table(spark, data_dir)).filter(F.col("ID_CLIENTE").isNotNull())
     per_id = scored.groupBy(F.col("ID_CLIENTE").alias("ID_PERSONA")).agg(
         F.count(F.lit(1)).alias("k"), F.count_if(F.col("RIESGO_PONDERADO").isNull()).alias("k_null")
