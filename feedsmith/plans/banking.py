@@ -591,3 +591,24 @@ def late_arrivals(feed: DataFrame, days: int = 1) -> DataFrame:
         F.count_if(F.col("retraso") > days).alias("tardias"),
         F.max("retraso").alias("max_dias_retraso"),
     )
+
+
+def delivery_repeats(feed: DataFrame) -> DataFrame:
+    """How often the feed repeats a record, as (medida, valor).
+
+    'copias_identicas': rows that repeat an earlier row exactly, arrival
+    stamp included (a file delivered twice). 'reenvios': extra arrival stamps
+    of the same record content (a record re-sent later). Two genuine
+    purchases equal in every field are indistinguishable from a repeat.
+    Counted in two aggregates, copies first, so a heavily repeated record is
+    reduced map-side.
+    """
+    flat = feed.select("RECIBIDO", *[F.col(p).alias(p.split(".")[-1]) for p in FLAT_PATHS])
+    stamps = flat.groupBy("RECIBIDO", *FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_record = stamps.groupBy(*FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("stamps"), F.sum("n").alias("rows"))
+    totals = per_record.agg(
+        F.coalesce(F.sum(F.col("rows") - F.col("stamps")), F.lit(0)).cast("bigint").alias("copias_identicas"),
+        F.coalesce(F.sum(F.col("stamps") - F.lit(1)), F.lit(0)).cast("bigint").alias("reenvios"),
+    )
+    entries = [F.struct(F.lit(n).alias("medida"), F.col(n).alias("valor")) for n in ("copias_identicas", "reenvios")]
+    return totals.select(F.explode(F.array(*entries)).alias("r")).select("r.*")

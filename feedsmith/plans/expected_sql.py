@@ -363,3 +363,12 @@ WITH a AS (
 SELECT mes_llegada, CAST(count(*) AS BIGINT) AS filas, CAST(count(*) FILTER (WHERE retraso > 1) AS BIGINT) AS tardias,
        max(retraso) AS max_dias_retraso
 FROM a GROUP BY mes_llegada"""
+
+DELIVERY_REPEATS_SQL = """
+WITH f AS (SELECT RECIBIDO, """ + FLAT_SELECT.strip().removeprefix("SELECT").rsplit("FROM", 1)[0] + """ FROM bank_feed),
+s AS (SELECT RECIBIDO, ID_EMPRESA, NOMBRE_EMPRESA, ID_PERSONA, NOMBRE_PERSONA, EDAD, SALARIO, FECHA, MONTO, count(*) AS n
+      FROM f GROUP BY ALL),
+r AS (SELECT count(*) AS stamps, sum(n) AS rows
+      FROM s GROUP BY ID_EMPRESA, NOMBRE_EMPRESA, ID_PERSONA, NOMBRE_PERSONA, EDAD, SALARIO, FECHA, MONTO)
+SELECT 'copias_identicas' AS medida, CAST(coalesce(sum(rows - stamps), 0) AS BIGINT) AS valor FROM r
+UNION ALL SELECT 'reenvios', CAST(coalesce(sum(stamps - 1), 0) AS BIGINT) FROM r"""

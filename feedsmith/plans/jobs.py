@@ -579,3 +579,7 @@ def merchant_name_variants(spark, data_dir):
 
 def late_arrivals(spark, data_dir):
     return bk.late_arrivals(feed(spark, data_dir))
+
+
+def delivery_repeats(spark, data_dir):
+    return bk.delivery_repeats(feed(spark, data_dir))

@@ -67,6 +67,7 @@ CASES = {
     "fecha_formats": (jobs.fecha_formats, sql.FECHA_FORMATS_SQL),
     "merchant_name_variants": (jobs.merchant_name_variants, sql.MERCHANT_NAME_VARIANTS_SQL),
     "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL),
+    "delivery_repeats": (jobs.delivery_repeats, sql.DELIVERY_REPEATS_SQL),
 }
 
 DATASETS = ["sf0.001", "odd"]
