@@ -239,3 +239,12 @@ def test_segment_lookup_assigns_one_segment(spark):
     )
     got = {r.ID_PERSONA: r.SEGMENTO for r in bk.assign_segment(wide).collect()}
     assert got == {1: 1, 2: 3, 3: None}
+
+
+def test_distinct_estimates_count_empty_text_and_all_null(spark):
+    from feedsmith.operators.approx import approx_distinct
+
+    # Made-up values: empty text, -0.0 next to 0.0, and a column with no value.
+    df = spark.createDataFrame([("", 0.0, None), ("a", -0.0, None), ("a", 1.5, None)], "t STRING, d DOUBLE, n BIGINT")
+    got = {r.columna: r.distintos for r in approx_distinct(df, ["t", "d", "n"]).collect()}
+    assert got == {"t": 2.0, "d": 2.0, "n": 0.0}
