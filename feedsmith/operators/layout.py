@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsmith.session import is_complete, work_dir
+from feedsmith.session import committed_attempt, new_attempt, work_dir
 
 LEVELS = {
     "memory": StorageLevel.MEMORY_ONLY,
@@ -94,14 +94,17 @@ def stage_parquet(df: DataFrame, stage: str, root: str | None = None) -> DataFra
 
 
 def stage_once(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` to ``folder`` unless a committed copy is already there.
+    """Stage ``df`` under ``folder`` unless a committed copy is already there.
 
     Used by restartable jobs: a stage that finished in an earlier run is read
-    back, not recomputed; a stage whose write never committed is replaced.
+    back, not recomputed. Otherwise the table is written to a new attempt
+    subfolder; an attempt cut short by a stop stays where it is, unread.
     """
-    if not is_complete(spark, folder):
-        df.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    done = committed_attempt(spark, folder)
+    if done is None:
+        done = new_attempt(folder)
+        df.write.parquet(done)
+    return spark.read.parquet(done)
 
 
 def checkpoint_table(df: DataFrame, eager: bool = True) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.operators import layout
 from feedsmith.plans import banking as bk
-from feedsmith.session import is_complete
+from feedsmith.session import committed_attempt, new_attempt
 from feedsmith.sources import files, landed
 
 REPORT_FOLDERS = {n: f"reporte_{n}" for n, *_ in bk.SEGMENTS}
@@ -59,9 +59,17 @@ def write_reports(filtered: DataFrame, out_dir: str, mode: str = "errorifexists"
 
 
 def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The three reports as read back from their CSV folders, with REPORTE."""
+    """The three reports as read back from their CSV folders, with REPORTE.
+
+    A report written by a restartable run is read from its committed attempt.
+    """
+
+    def path(n: int) -> str:
+        folder = f"{out_dir}/{REPORT_FOLDERS[n]}"
+        return committed_attempt(spark, folder) or folder
+
     parts = [
-        files.read_csv_report(spark, f"{out_dir}/{REPORT_FOLDERS[n]}", bk.REPORT_SCHEMA).select(
+        files.read_csv_report(spark, path(n), bk.REPORT_SCHEMA).select(
             F.lit(n).cast("int").alias("REPORTE"), *bk.WIDE_COLUMNS
         )
         for n, *_ in bk.SEGMENTS
@@ -136,10 +144,12 @@ def run_staged(
     ``max(1, ceil(rows / rows_per_partition))`` partitions. Nothing is left
     cached.
 
-    The job is restartable: a stage or report folder whose write committed
-    (it holds ``_SUCCESS``) is reused as it is, and one that did not is
-    written again from scratch, so a rerun after a stop at any point ends
-    with one complete copy of every report. ``steps`` stops after that many
+    The job is restartable: every stage and report is written to an
+    ``attempt=<id>`` subfolder, a committed attempt (it holds ``_SUCCESS``)
+    is reused as it is, and a stage or report without one is written again
+    to a new attempt. Nothing from a stopped run is deleted or read, so a
+    rerun after a stop at any point ends with exactly one complete copy of
+    every report (read it with ``read_reports``). ``steps`` stops after that many
     stages (for staged rollouts); ``None`` runs everything.
     """
     rows = feed.count()
@@ -175,9 +185,9 @@ def run_staged(
     folders = {REPORT_FOLDERS[n]: f"{out_dir}/{REPORT_FOLDERS[n]}" for n, *_ in bk.SEGMENTS}
 
     def write_report(n: int) -> None:
-        path = folders[REPORT_FOLDERS[n]]
-        if not is_complete(spark, path):
-            files.sink_csv_report(bk.report_segment(filtered, n), path, mode="overwrite")
+        folder = folders[REPORT_FOLDERS[n]]
+        if committed_attempt(spark, folder) is None:
+            files.sink_csv_report(bk.report_segment(filtered, n), new_attempt(folder))
 
     run_together(*[(lambda n=n: write_report(n)) for n, *_ in bk.SEGMENTS])
     folders.update({name: f"{stage_dir}/{name}" for name in STAGES})

@@ -53,3 +53,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{folder}/_SUCCESS")
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh ``attempt=<id>`` subfolder of ``folder`` for one write.
+
+    Jobs that may be rerun write every attempt to its own subfolder instead
+    of replacing earlier output, so nothing a previous run wrote is ever
+    deleted; readers pick a committed attempt.
+    """
+    return f"{folder}/attempt={uuid.uuid4().hex[:12]}"
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The path of a committed attempt under ``folder`` (one holding
+    ``_SUCCESS``), the earliest by name; None when there is none.
+
+    Attempt names come from Spark's own listing of the visible files (a
+    binary-file scan that reads no file contents); an attempt cut short has
+    no visible files or no marker and is skipped.
+    """
+    if not path_exists(spark, folder):
+        return None
+    listing = spark.read.format("binaryFile").load(folder)
+    if "attempt" not in listing.columns:
+        return None
+    names = sorted(r["attempt"] for r in listing.select("attempt").distinct().collect())
+    for name in names:
+        path = f"{folder}/attempt={name}"
+        if is_complete(spark, path):
+            return path
+    return None

@@ -4,8 +4,10 @@ Sources are folders that receive Parquet files as arrivals happen (one file
 or a few per arrival batch). Every job keeps its progress in a checkpoint
 folder, so a stopped job restarts where it left off: Spark replays an
 unfinished micro-batch with the same id and input, and each sink below
-either is Spark's exactly-once file sink or writes one folder per batch id
-that a replay overwrites. Results are read back from the sinks.
+either is Spark's exactly-once file sink or writes per batch id into a new
+``attempt=<id>`` subfolder. A replay never deletes the output of an earlier
+attempt; readers take one attempt per batch. Results are read back from
+the sinks.
 
 State lives in Spark's state store (for scale, configure the RocksDB state
 store provider); tables maintained by merging (cardholders, merchants) are
@@ -20,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsmith.operators import profile, rules
 from feedsmith.plans import banking as bk
-from feedsmith.session import path_exists
+from feedsmith.session import new_attempt, path_exists
 
 LINES_SCHEMA = "line_no BIGINT, line STRING, file_name STRING"
 
@@ -45,24 +47,30 @@ def _run(writer, until_done: bool) -> StreamingQuery:
     return q
 
 
+def _one_attempt(table: DataFrame, keys: list[str], latest_only: bool) -> DataFrame:
+    """Rows of one attempt per ``keys`` group (the earliest attempt name);
+    with ``latest_only``, only of the greatest ``keys`` value."""
+    chosen = table.groupBy(*keys).agg(F.min("attempt").alias("attempt"))
+    if latest_only:
+        chosen = chosen.orderBy(*[F.col(k).desc() for k in keys]).limit(1)
+    return table.join(F.broadcast(chosen) if latest_only else chosen, [*keys, "attempt"]).drop(*keys, "attempt")
+
+
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the newest ``version=N`` subfolder of a versioned table."""
-    table = spark.read.parquet(folder)
-    newest = table.agg(F.max("version").alias("version"))
-    return table.join(F.broadcast(newest), "version").drop("version")
+    """The rows of the newest ``version=N`` of a versioned table."""
+    return _one_attempt(spark.read.parquet(folder), ["version"], latest_only=True)
 
 
 def _version_path(folder: str, version: int) -> str:
-    return f"{folder}/version={version}"
+    return new_attempt(f"{folder}/version={version}")
 
 
 def _previous(spark: SparkSession, folder: str, version: int, empty: DataFrame) -> DataFrame:
-    """The table as of the version before ``version`` (empty before the first)."""
-    for v in range(version - 1, -1, -1):
-        path = _version_path(folder, v)
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return spark.read.parquet(path)
-    return empty
+    """The table as of the newest version before ``version`` (empty before the first)."""
+    if not path_exists(spark, folder):
+        return empty
+    older = spark.read.parquet(folder).filter(F.col("version") < version)
+    return _one_attempt(older, ["version"], latest_only=True)
 
 
 # ------------------------------------------------------------ clean stream
@@ -106,7 +114,7 @@ def stream_profile_transactions(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = profile.metrics_to_rows(batch, list(zip(bk.TX_PROFILE_LABELS, values)))
-        rows.write.mode("overwrite").parquet(_version_path(out, batch_id))
+        rows.write.parquet(_version_path(out, batch_id))
 
     writer = (
         running.writeStream.outputMode("complete")
@@ -135,7 +143,7 @@ def stream_merchant_daily_totals(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_version_path(out, batch_id))
+        batch.write.parquet(_version_path(out, batch_id))
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, until_done)
@@ -224,13 +232,13 @@ def upsert_batch(
     previous = _previous(spark, f"{state}/survivors", version, empty)
     merged = merge_survivors(previous, batch_flat.select(*cols), key, order)
     path = _version_path(f"{state}/survivors", version)
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     survivors = spark.read.parquet(path)
     if entity == "persons":
         clean = survivors.filter(bk._passes(bk.person_checks()))
     else:
         clean = survivors.filter(F.col("ID_EMPRESA").isNotNull())
-    clean.write.mode("overwrite").parquet(_version_path(f"{state}/clean", version))
+    clean.write.parquet(_version_path(f"{state}/clean", version))
     return clean
 
 
@@ -272,11 +280,12 @@ def stream_segment_reports(
         candidates = bk.valid_transactions(bk.model_transactions(flat)).filter(
             F.col("MONTO") > bk.REPORT_MIN_AMOUNT
         )
-        candidates.write.mode("overwrite").parquet(f"{state}/transacciones/batch={batch_id}")
+        candidates.write.parquet(new_attempt(f"{state}/transacciones/batch={batch_id}"))
         tx_all = spark.read.parquet(f"{state}/transacciones").filter(F.col("batch") <= batch_id)
+        # Copies from a replayed batch's attempts fall away with the duplicates.
         tx = tx_all.select(*bk.TX_COLUMNS).dropDuplicates()
         filtered = bk.filter_merchant_amount(bk.wide_table(tx, persons, companies, scored))
-        bk.reports_union(filtered).write.mode("overwrite").parquet(_version_path(f"{state}/reportes", batch_id))
+        bk.reports_union(filtered).write.parquet(_version_path(f"{state}/reportes", batch_id))
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     return _run(writer, until_done)
@@ -290,10 +299,10 @@ def stream_feed_json_ingest(
     """Parse landed JSON-lines files as they arrive.
 
     Each batch parses its lines once and writes parsed rows and quarantined
-    lines together under ``batch=N``, split by ``estado``; a replayed batch
-    rewrites its own folder, and the file source's checkpoint never skips
-    or repeats a landed file. Read the results with ``ingested_rows`` and
-    ``quarantined_lines``.
+    lines together under ``batch=N/attempt=<id>``, split by ``estado``; a
+    replayed batch writes a new attempt, readers take one attempt per batch,
+    and the file source's checkpoint never skips or repeats a landed file.
+    Read the results with ``ingested_rows`` and ``quarantined_lines``.
     """
     from feedsmith.sources import landed
 
@@ -301,7 +310,7 @@ def stream_feed_json_ingest(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         tagged = landed.sort_json_lines(batch.select("file_name", "line_no", "line"), fields)
-        tagged.write.mode("overwrite").partitionBy("estado").parquet(f"{out}/lineas/batch={batch_id}")
+        tagged.write.partitionBy("estado").parquet(new_attempt(f"{out}/lineas/batch={batch_id}"))
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     return _run(writer, until_done)
@@ -309,11 +318,11 @@ def stream_feed_json_ingest(
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
     """Parsed feed rows written by ``stream_feed_json_ingest``."""
-    table = spark.read.parquet(f"{out}/lineas")
+    table = _one_attempt(spark.read.parquet(f"{out}/lineas"), ["batch"], latest_only=False)
     return table.filter(F.col("estado") == "ok").select("file_name", "line_no", *bk.FLAT_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
     """Malformed lines written by ``stream_feed_json_ingest``."""
-    table = spark.read.parquet(f"{out}/lineas")
+    table = _one_attempt(spark.read.parquet(f"{out}/lineas"), ["batch"], latest_only=False)
     return table.filter(F.col("estado") == "cuarentena").select("file_name", "line_no", "line")
