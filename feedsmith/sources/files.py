@@ -44,9 +44,35 @@ def scan_csv_infer(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     return spark.read.csv(path, sep=sep, header=True, inferSchema=True)
 
 
-def scan_json_infer(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Read JSON lines and infer the nested schema (one extra pass over the data)."""
-    return spark.read.json(path, multiLine=False, mode=mode)
+# Strict JSON: double-quoted names only, no NaN or Infinity tokens.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def scan_json_infer(spark: SparkSession, path: str, mode: str = "PERMISSIVE", **options: str) -> DataFrame:
+    """Read JSON lines and infer the nested schema (one extra pass over the data).
+
+    A line that does not parse becomes a ``_corrupt_record`` in the default
+    permissive mode; pass ``**STRICT_JSON`` to refuse non-standard JSON.
+    """
+    return spark.read.options(**options).json(path, multiLine=False, mode=mode)
+
+
+def schema_rows(spark: SparkSession, schema: T.StructType, name_col: str = "campo", type_col: str = "tipo") -> DataFrame:
+    """A schema as rows ``(path, type)``: nested fields joined with ``.``,
+    structs listed as ``struct`` before their fields."""
+    rows: list[tuple[str, str]] = []
+
+    def walk(struct: T.StructType, prefix: str) -> None:
+        for f in struct.fields:
+            path = f"{prefix}{f.name}"
+            if isinstance(f.dataType, T.StructType):
+                rows.append((path, "struct"))
+                walk(f.dataType, f"{path}.")
+            else:
+                rows.append((path, f.dataType.simpleString()))
+
+    walk(schema, "")
+    return spark.createDataFrame(rows, f"{name_col} STRING, {type_col} STRING")
 
 
 def scan_json_schema(spark: SparkSession, path: str, schema: T.StructType | str, mode: str = "PERMISSIVE") -> DataFrame:
