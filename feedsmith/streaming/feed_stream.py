@@ -149,18 +149,6 @@ def stream_merchant_daily_totals(
     return _run(writer, until_done)
 
 
-def purchase_day(fecha: str = "FECHA"):
-    """Purchase date parsed from the text forms the feed sends: ``YYYY-MM-DD``,
-    ``DD/MM/YYYY``, ``YYYYMMDD`` and ``YYYY-MM-DDT00:00:00``; null otherwise."""
-    c = F.col(fecha)
-    return F.coalesce(
-        F.try_to_date(c, "yyyy-MM-dd"),
-        F.try_to_date(c, "dd/MM/yyyy"),
-        F.try_to_date(c, "yyyyMMdd"),
-        F.try_to_date(c, "yyyy-MM-dd'T'HH:mm:ss"),
-    )
-
-
 def windowed_merchant_totals(
     feed: DataFrame,
     out: str,
@@ -179,7 +167,7 @@ def windowed_merchant_totals(
     """
     flat = bk.flatten_feed(feed)
     tx = bk.valid_transactions(bk.model_transactions(flat)).withColumn(
-        "event_time", F.to_timestamp(purchase_day())
+        "event_time", F.to_timestamp(bk.purchase_date())
     ).filter(F.col("event_time").isNotNull())
     deduped = tx.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(bk.TX_COLUMNS)
     daily = deduped.groupBy(F.window("event_time", "1 day"), "ID_EMPRESA").agg(
