@@ -3,12 +3,14 @@
 Spark hash-partitions both sides of a shuffle join on the key, so every row
 of one key lands in one task. When one cardholder or one merchant holds a
 third of a 100 TB fact table, that task never finishes. ``hot_keys`` finds
-the keys above a share of the rows (a bounded set: at most ``1 / share``
-keys, so it is safe to ship to every task as a literal list), and
-``skew_join`` spreads each hot key's fact rows over ``salts`` sub-keys while
-copying only that key's dimension rows ``salts`` times. Cold keys join as
-usual. The salt is a hash of the row's own values, so a recomputed task
-after an executor loss puts every row in the same place again.
+the keys with more rows than one task should take: at least ``min_rows``
+and at least ``share`` of all rows. That set is bounded (at most
+``1 / share`` keys, so it is safe to ship to every task as a literal list),
+and ``skew_join`` spreads each hot key's fact rows over ``salts`` sub-keys
+while copying only that key's dimension rows ``salts`` times. Cold keys join
+as usual. The salt is a hash of the row's own values, so a recomputed task
+after an executor loss puts every row in the same place again. A table
+smaller than ``min_rows`` cannot have a hot key, and is not scanned for one.
 
 Adaptive execution (skew-join splitting, runtime broadcast of a side that
 turns out small) stays on as well; the explicit salting just does not
@@ -23,33 +25,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_SHARE = 0.005
+DEFAULT_HOT_SHARE = 0.001  # at most 1,000 hot keys per column
+DEFAULT_HOT_MIN_ROWS = 1_000_000  # fewer rows than this fit one task comfortably
 DEFAULT_SALTS = 16
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE, rows: int | None = None) -> list:
-    """Non-null keys holding at least ``share`` of the rows of ``df``.
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    share: float = DEFAULT_HOT_SHARE,
+    rows: int | None = None,
+    min_rows: int = DEFAULT_HOT_MIN_ROWS,
+) -> list:
+    """Non-null keys with at least ``max(min_rows, share * rows)`` rows.
 
-    At most ``ceil(1 / share)`` keys can qualify, whatever the table size, so
-    the list is small by construction. It costs one pass over the key
-    column with a map-side partial count (plus a row count unless ``rows``
-    is given; on Parquet that is answered from file footers).
+    At most ``ceil(1 / share)`` keys can qualify, whatever the table size,
+    so the list is small by construction. It costs a row count (answered
+    from file footers on Parquet, or pass ``rows``) and, only when the table
+    is large enough to hold a hot key, one pass over the key column with a
+    map-side partial count.
     """
-    return hot_keys_by_column(df, [key], share, rows)[key]
+    return hot_keys_by_column(df, [key], share, rows, min_rows)[key]
 
 
 def hot_keys_by_column(
-    df: DataFrame, keys: Sequence[str], share: float = DEFAULT_HOT_SHARE, rows: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    share: float = DEFAULT_HOT_SHARE,
+    rows: int | None = None,
+    min_rows: int = DEFAULT_HOT_MIN_ROWS,
 ) -> dict[str, list]:
     """``hot_keys`` for several key columns in one pass (one grouping-sets
     aggregate), e.g. the cardholder and the merchant of a fact table."""
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
+    out: dict[str, list] = {k: [] for k in keys}
     total = df.count() if rows is None else rows
-    threshold = max(1, math.ceil(total * share))
+    threshold = max(1, min_rows, math.ceil(total * share))
+    if total < threshold:
+        return out
     counts = df.groupingSets([[k] for k in keys], *keys).agg(F.count(F.lit(1)).alias("n"))
     hot = counts.filter(F.col("n") >= threshold).limit(len(keys) * math.ceil(1 / share)).collect()
-    out: dict[str, list] = {k: [] for k in keys}
     for r in hot:
         for k in keys:
             if r[k] is not None:

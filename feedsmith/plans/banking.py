@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from feedsmith.functions import double_text, range_label, truncate_to_int
 from feedsmith.operators import model, profile, rules
-from feedsmith.operators.joins import DEFAULT_HOT_SHARE, hot_keys_by_column, skew_join
+from feedsmith.operators.joins import DEFAULT_HOT_MIN_ROWS, DEFAULT_HOT_SHARE, hot_keys_by_column, skew_join
 from feedsmith.operators.score import weighted_sum
 
 # ------------------------------------------------------------------ schemas
@@ -230,10 +230,15 @@ class HotKeys:
     merchants: tuple = ()
 
     @staticmethod
-    def of(flat: DataFrame, share: float = DEFAULT_HOT_SHARE, rows: int | None = None) -> "HotKeys":
+    def of(
+        flat: DataFrame,
+        share: float = DEFAULT_HOT_SHARE,
+        rows: int | None = None,
+        min_rows: int = DEFAULT_HOT_MIN_ROWS,
+    ) -> "HotKeys":
         """Found on the raw flat feed: cleaning only removes rows, so a key
         that is not hot there is not hot after cleaning either."""
-        found = hot_keys_by_column(flat, ["ID_PERSONA", "ID_EMPRESA"], share, rows)
+        found = hot_keys_by_column(flat, ["ID_PERSONA", "ID_EMPRESA"], share, rows, min_rows)
         return HotKeys(tuple(found["ID_PERSONA"]), tuple(found["ID_EMPRESA"]))
 
 

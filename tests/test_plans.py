@@ -32,3 +32,14 @@ def test_scan_reads_only_needed_leaves(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     plan = _plan(jobs.clean_companies(spark, data_dir))
     assert "PERSONA" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_salted_pipeline_gives_the_same_reports(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    flat = jobs.flat_feed(spark, data_dir)
+    risk = jobs.risk_table(spark, data_dir)
+    hot = bk.HotKeys.of(flat, share=0.01, min_rows=1)
+    assert hot.persons and hot.merchants
+    salted = pipelines.filtered_wide(flat, risk, hot).collect()
+    plain = pipelines.filtered_wide(flat, risk).collect()
+    assert sorted(salted, key=repr) == sorted(plain, key=repr)

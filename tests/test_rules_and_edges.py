@@ -181,8 +181,9 @@ def test_conform_schema_rejects_missing_column(spark):
 def test_skew_join_equals_plain_join(spark):
     fact = spark.range(0, 5000).select((F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 50)).alias("k"), F.col("id").alias("v"))
     dim = spark.createDataFrame([(k, f"n{k}") for k in range(0, 50, 2)] + [(7, "siete"), (7, "seven")], "k BIGINT, name STRING")
-    hot = hot_keys(fact, "k", 0.1)
+    hot = hot_keys(fact, "k", 0.1, min_rows=100)
     assert hot == [7]
+    assert hot_keys(fact, "k", 0.1) == []  # 5,000 rows fit one task: nothing to salt
     salted = skew_join(fact, dim, "k", hot=hot, salts=8).select("k", "v", "name")
     plain = fact.join(dim, "k").select("k", "v", "name")
     assert sorted(salted.collect()) == sorted(plain.collect())
