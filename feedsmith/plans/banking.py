@@ -584,13 +584,12 @@ def late_arrivals(feed: DataFrame, days: int = 1) -> DataFrame:
     """Per arrival month: feed rows, rows that reached the landing zone more
     than ``days`` days after their purchase date, and the longest delay.
     Rows whose purchase date cannot be read count as rows only."""
-    arrivals = feed.select(
-        F.trunc(F.to_date("RECIBIDO"), "month").alias("mes_llegada"),
-        F.col("TRANSACCION.FECHA").alias("FECHA"),
-        "RECIBIDO",
-    )
+    # Arrival day in UTC, whatever the session time zone.
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds("RECIBIDO") / F.lit(86400)).cast("int"))
+    arrivals = feed.select(arrival_day.alias("dia_llegada"), F.col("TRANSACCION.FECHA").alias("FECHA"))
     return arrivals.select(
-        "mes_llegada", F.datediff(F.to_date("RECIBIDO"), purchase_date()).alias("retraso")
+        F.trunc("dia_llegada", "month").alias("mes_llegada"),
+        F.datediff("dia_llegada", purchase_date()).alias("retraso"),
     ).groupBy("mes_llegada").agg(
         F.count(F.lit(1)).alias("filas"),
         F.count_if(F.col("retraso") > days).alias("tardias"),

@@ -357,8 +357,8 @@ _PURCHASE_DATE = (
 )
 LATE_ARRIVALS_SQL = f"""
 WITH a AS (
-  SELECT CAST(date_trunc('month', CAST(RECIBIDO AS DATE)) AS DATE) AS mes_llegada,
-         CAST(RECIBIDO AS DATE) - {_PURCHASE_DATE.format(f="struct_extract(TRANSACCION, 'FECHA')")} AS retraso
+  SELECT CAST(date_trunc('month', CAST(timezone('UTC', RECIBIDO) AS DATE)) AS DATE) AS mes_llegada,
+         CAST(timezone('UTC', RECIBIDO) AS DATE) - {_PURCHASE_DATE.format(f="struct_extract(TRANSACCION, 'FECHA')")} AS retraso
   FROM bank_feed)
 SELECT mes_llegada, CAST(count(*) AS BIGINT) AS filas, CAST(count(*) FILTER (WHERE retraso > 1) AS BIGINT) AS tardias,
        max(retraso) AS max_dias_retraso
