@@ -46,6 +46,25 @@ def dedup_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     return df.dropDuplicates(list(columns)) if columns else df.dropDuplicates()
 
 
+def first_row_struct(columns: Sequence[str], keys: Sequence[str], order: Sequence[str] | None = None) -> Column:
+    """An ordered struct whose ``min`` is the first row of a key: fields
+    ``(is null, value)`` per ``order`` column (ascending, nulls last, text by
+    code point), then every non-key column as ``v_<name>``."""
+    others = [c for c in columns if c not in keys]
+    order = list(order) if order is not None else others
+    fields: list[Column] = []
+    for i, c in enumerate(order):
+        fields.append(F.col(c).isNull().alias(f"n{i}"))
+        fields.append(F.col(c).alias(f"o{i}"))
+    fields += [F.col(c).alias(f"v_{c}") for c in others]
+    return F.struct(*fields)
+
+
+def unpack_first_row(best: DataFrame, struct_col: str, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The table columns back out of a ``first_row_struct`` column."""
+    return best.select(*[F.col(c) if c in keys else F.col(f"{struct_col}.v_{c}").alias(c) for c in columns])
+
+
 def dedup_by_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None
 ) -> DataFrame:
@@ -63,16 +82,9 @@ def dedup_by_key(
     shuffle whole.
     """
     keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
-    order = list(order) if order is not None else others
-    fields: list[Column] = []
-    for i, c in enumerate(order):
-        fields.append(F.col(c).isNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"o{i}"))
-    fields += [F.col(c).alias(f"v_{c}") for c in others]
-    best = df.dropDuplicates().groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
-    out = best.select(*keys, *[F.col(f"_best.v_{c}").alias(c) for c in others])
-    return out.select(*df.columns)
+    first = first_row_struct(df.columns, keys, order)
+    best = df.dropDuplicates().groupBy(*keys).agg(F.min(first).alias("_best"))
+    return unpack_first_row(best, "_best", df.columns, keys)
 
 
 def first_failure(checks: Sequence[tuple[Column, str]]) -> Column:

@@ -10,8 +10,9 @@ attempt; readers take one attempt per batch. Results are read back from
 the sinks.
 
 State lives in Spark's state store (for scale, configure the RocksDB state
-store provider); tables maintained by merging (cardholders, merchants) are
-rewritten per batch as a new version folder.
+store provider). Tables maintained by merging (cardholders, merchants) are
+change logs of per-id survivors appended per batch; the current table is
+the first row per id over the log.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsmith.operators import profile, rules
 from feedsmith.plans import banking as bk
-from feedsmith.session import new_attempt, path_exists
+from feedsmith.session import new_attempt
 
 LINES_SCHEMA = "line_no BIGINT, line STRING, file_name STRING"
 
@@ -65,14 +66,6 @@ def _version_path(folder: str, version: int) -> str:
     return new_attempt(f"{folder}/version={version}")
 
 
-def _previous(spark: SparkSession, folder: str, version: int, empty: DataFrame) -> DataFrame:
-    """The table as of the newest version before ``version`` (empty before the first)."""
-    if not path_exists(spark, folder):
-        return empty
-    older = spark.read.parquet(folder).filter(F.col("version") < version)
-    return _one_attempt(older, ["version"], latest_only=True)
-
-
 # ------------------------------------------------------------ clean stream
 
 def stream_clean_transactions(
@@ -187,16 +180,6 @@ def windowed_merchant_totals(
 
 # ------------------------------------------------------ merged dimensions
 
-def merge_survivors(previous: DataFrame, batch: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Merge a batch into a table of per-key survivors.
-
-    The survivor over all rows seen is the first by ``order``, and taking
-    the first is associative, so the first of (old survivor, batch rows) is
-    the survivor over everything. Re-applying a batch changes nothing.
-    """
-    return rules.dedup_by_key(previous.unionByName(batch.select(*previous.columns)), [key], order)
-
-
 def upsert_batch(
     spark: SparkSession,
     batch_flat: DataFrame,
@@ -204,46 +187,70 @@ def upsert_batch(
     version: int,
     entity: str,
 ) -> DataFrame:
-    """Merge one arrival batch into the cardholder or merchant table.
-
-    ``state`` keeps every survivor (valid or not) per version; the returned
-    clean table validates the new survivors, so a cardholder whose new
-    survivor is invalid leaves the table.
+    """Merge one arrival batch into the cardholder or merchant table kept
+    under ``state`` and return the current clean table.
+
+    The batch's own first row per id is appended to the change log
+    (``cambios``, one attempt folder per batch); taking the first is
+    associative, so the first over the log is the survivor over every row
+    seen. The write costs in proportion to the batch, re-applying a batch
+    changes nothing, and a cardholder whose new survivor is invalid leaves
+    the clean table.
     """
+    cols, key, order = _entity(entity)
+    first = rules.first_row_struct(cols, [key], order)
+    batch_best = batch_flat.select(*cols).groupBy(key).agg(F.min(first).alias("_best"))
+    batch_best.write.parquet(new_attempt(f"{state}/cambios/batch={version}"))
+    return current_table(spark, state, entity)
+
+
+def _entity(entity: str) -> tuple[list[str], str, list[str]]:
     if entity == "persons":
-        cols, key, order = bk.PERSON_COLUMNS, "ID_PERSONA", ["NOMBRE_PERSONA", "EDAD", "SALARIO"]
-        schema = "ID_PERSONA BIGINT, NOMBRE_PERSONA STRING, EDAD BIGINT, SALARIO DOUBLE"
-    else:
-        cols, key, order = bk.COMPANY_COLUMNS, "ID_EMPRESA", ["NOMBRE_EMPRESA"]
-        schema = "ID_EMPRESA BIGINT, NOMBRE_EMPRESA STRING"
-    empty = spark.createDataFrame([], schema)
-    previous = _previous(spark, f"{state}/survivors", version, empty)
-    merged = merge_survivors(previous, batch_flat.select(*cols), key, order)
-    path = _version_path(f"{state}/survivors", version)
-    merged.write.parquet(path)
-    survivors = spark.read.parquet(path)
-    if entity == "persons":
-        clean = survivors.filter(bk._passes(bk.person_checks()))
-    else:
-        clean = survivors.filter(F.col("ID_EMPRESA").isNotNull())
-    clean.write.parquet(_version_path(f"{state}/clean", version))
-    return clean
+        return bk.PERSON_COLUMNS, "ID_PERSONA", ["NOMBRE_PERSONA", "EDAD", "SALARIO"]
+    if entity == "companies":
+        return bk.COMPANY_COLUMNS, "ID_EMPRESA", ["NOMBRE_EMPRESA"]
+    raise ValueError(f"unknown entity {entity}")
 
 
 def stream_upsert(
-    feed: DataFrame, state: str, checkpoint: str, entity: str, until_done: bool = True
+    feed: DataFrame, out: str, checkpoint: str, entity: str, until_done: bool = True
 ) -> StreamingQuery:
-    """Maintain the clean cardholder (``entity="persons"``) or merchant
-    (``"companies"``) table by merging every arrival batch by id."""
-    spark = feed.sparkSession
+    """Maintain the cardholder (``entity="persons"``) or merchant
+    (``"companies"``) table by id as arrival batches come in.
+
+    The survivor per id (first by the ordering rule over every row seen) is
+    a streaming ``min`` kept in Spark's state store, so a batch costs in
+    proportion to the batch, not the table. Each batch appends the
+    survivors of the ids it touched to a change log (``cambios``). Survivors
+    only ever move down in the ordering, so the current table is the
+    minimum per id over the log (``current_table``): re-applying a batch
+    changes nothing, and a replayed batch's extra attempt is harmless.
+    """
+    cols, key, order = _entity(entity)
+    first = rules.first_row_struct(cols, [key], order)
+    survivors = bk.flatten_feed(feed).select(*cols).groupBy(key).agg(F.min(first).alias("_best"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, bk.flatten_feed(batch), state, batch_id, entity)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(new_attempt(f"{out}/cambios/batch={batch_id}"))
 
-    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = survivors.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, until_done)
 
 
+def current_table(spark: SparkSession, out: str, entity: str, clean: bool = True) -> DataFrame:
+    """The table maintained by ``stream_upsert``: one survivor per id, then
+    (with ``clean``) validated like the batch cleaning rules."""
+    cols, key, _ = _entity(entity)
+    log = spark.read.parquet(f"{out}/cambios")
+    best = log.groupBy(key).agg(F.min("_best").alias("_best"))
+    survivors = rules.unpack_first_row(best, "_best", cols, [key])
+    if not clean:
+        return survivors
+    if entity == "persons":
+        return survivors.filter(bk._passes(bk.person_checks()))
+    return survivors.filter(F.col(key).isNotNull())
+
+
 # --------------------------------------------------------- segment reports
 
 def stream_segment_reports(
@@ -251,12 +258,12 @@ def stream_segment_reports(
 ) -> StreamingQuery:
     """Keep the three segment reports current as records arrive.
 
-    Per batch: cardholder and merchant survivors are merged (see
-    ``upsert_batch``); transactions that can reach a report (valid, MONTO
-    above the report minimum) are appended as a batch part; then the reports
-    are rebuilt from those tables and the fixed bureau table and written as a
-    new version. A later record can change or remove earlier report rows,
-    because it can change a survivor.
+    Per batch: cardholder and merchant survivors are merged through their
+    change logs (see ``upsert_batch``); transactions that can reach a report
+    (valid, MONTO above the report minimum) are appended as a batch part;
+    then the reports are rebuilt from those tables and the fixed bureau
+    table and written as a new version. A later record can change or remove
+    earlier report rows, because it can change a survivor.
     """
     spark = feed.sparkSession
     scored = bk.weighted_risk(risk)

@@ -53,7 +53,7 @@ def test_upsert_drops_cardholder_whose_new_survivor_is_invalid(spark):
     landing = _land(spark)
     out = new_folder(spark, "upsert_prueba")
     fs.stream_upsert(fs.read_feed_stream(spark, landing), out, f"{out}/c", "persons")
-    got = sorted(r.ID_PERSONA for r in fs.latest_version(spark, f"{out}/clean").collect())
+    got = sorted(r.ID_PERSONA for r in fs.current_table(spark, out, "persons").collect())
     # Cardholder 12's second version ("Al", age 0) sorts first and is invalid.
     assert got == [10, 11]
     want = sorted(r.ID_PERSONA for r in bk.clean_persons(bk.model_persons(bk.flatten_feed(_all_rows(spark)))).collect())
