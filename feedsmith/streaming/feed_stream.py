@@ -126,8 +126,9 @@ def stream_merchant_daily_totals(
 
     No record is ever too late: the deduplication and the totals keep their
     state for all days, so a late record updates its past day and a re-sent
-    copy changes nothing. Each batch publishes the updated totals as a new
-    version.
+    copy changes nothing. Each batch appends only the totals it changed
+    (update mode) to a change log; ``current_daily_totals`` reads the
+    newest total per key.
     """
     flat = bk.flatten_feed(feed)
     clean = bk.valid_transactions(bk.model_transactions(flat)).dropDuplicates(bk.TX_COLUMNS)
@@ -136,12 +137,21 @@ def stream_merchant_daily_totals(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(_version_path(out, batch_id))
+        batch.write.parquet(new_attempt(f"{out}/cambios/batch={batch_id}"))
 
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, until_done)
 
 
+def current_daily_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The newest total per (merchant, date) from ``stream_merchant_daily_totals``."""
+    log = spark.read.parquet(f"{out}/cambios")
+    newest = log.groupBy("ID_EMPRESA", "FECHA").agg(
+        F.max(F.struct("batch", "transacciones", "monto_total")).alias("t")
+    )
+    return newest.select("ID_EMPRESA", "FECHA", "t.transacciones", "t.monto_total")
+
+
 def windowed_merchant_totals(
     feed: DataFrame,
     out: str,
