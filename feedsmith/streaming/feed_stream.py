@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsmith.operators import profile, rules
 from feedsmith.plans import banking as bk
-from feedsmith.session import new_attempt
+from feedsmith.session import new_attempt, path_exists
 
 LINES_SCHEMA = "line_no BIGINT, line STRING, file_name STRING"
 
@@ -247,11 +247,32 @@ def stream_upsert(
     return _run(writer, until_done)
 
 
+def _log_since_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """Change-log rows still to read: the newest committed snapshot (if any)
+    plus the log entries of later batches. Columns as written, with ``batch``."""
+    snapshot_batch, snapshot = None, None
+    folder = f"{out}/instantanea"
+    if path_exists(spark, folder):
+        listing = spark.read.format("binaryFile").load(folder)
+        if "upto" in listing.columns:
+            marks = listing.select("upto", "attempt").distinct().orderBy(F.col("upto").desc(), "attempt").collect()
+            for r in marks:
+                path = f"{folder}/upto={r['upto']}/attempt={r['attempt']}"
+                if path_exists(spark, f"{path}/_SUCCESS"):
+                    snapshot_batch, snapshot = r["upto"], spark.read.parquet(path)
+                    break
+    log = spark.read.parquet(f"{out}/cambios")
+    if snapshot is None:
+        return log.drop("attempt")
+    later = log.filter(F.col("batch") > snapshot_batch).drop("attempt")
+    return snapshot.unionByName(later)
+
+
 def current_table(spark: SparkSession, out: str, entity: str, clean: bool = True) -> DataFrame:
     """The table maintained by ``stream_upsert``: one survivor per id, then
     (with ``clean``) validated like the batch cleaning rules."""
     cols, key, _ = _entity(entity)
-    log = spark.read.parquet(f"{out}/cambios")
+    log = _log_since_snapshot(spark, out)
     best = log.groupBy(key).agg(F.min("_best").alias("_best"))
     survivors = rules.unpack_first_row(best, "_best", cols, [key])
     if not clean:
@@ -261,6 +282,21 @@ def current_table(spark: SparkSession, out: str, entity: str, clean: bool = True
     return survivors.filter(F.col(key).isNotNull())
 
 
+def compact_survivors(spark: SparkSession, out: str, entity: str, upto_batch: int) -> str:
+    """Write a snapshot of the survivor log up to ``upto_batch``.
+
+    Later reads combine the newest snapshot with the log entries after it,
+    so read cost stops growing with the number of batches. Nothing is
+    removed: older log entries stay where they are and are no longer read.
+    """
+    _, key, _ = _entity(entity)
+    log = _log_since_snapshot(spark, out).filter(F.col("batch") <= upto_batch)
+    snapshot = log.groupBy(key).agg(F.min("_best").alias("_best")).withColumn("batch", F.lit(upto_batch))
+    path = new_attempt(f"{out}/instantanea/upto={upto_batch}")
+    snapshot.write.parquet(path)
+    return path
+
+
 # --------------------------------------------------------- segment reports
 
 def stream_segment_reports(

@@ -75,3 +75,14 @@ def test_live_reports_follow_survivor_changes(spark):
     fs.stream_segment_reports(fs.read_feed_stream(spark, landing), risk, out, f"{out}/c")
     got = fs.latest_version(spark, f"{out}/reportes").select("REPORTE", "ID_PERSONA", "MONTO").collect()
     assert sorted(got) == [(1, 10, 600.0)]
+
+
+def test_compacted_survivor_log_reads_the_same(spark):
+    landing = _land(spark)
+    out = new_folder(spark, "compacta_prueba")
+    fs.stream_upsert(fs.read_feed_stream(spark, landing), out, f"{out}/c", "companies")
+    before = sorted(fs.current_table(spark, out, "companies", clean=False).collect())
+    fs.compact_survivors(spark, out, "companies", upto_batch=0)
+    assert sorted(fs.current_table(spark, out, "companies", clean=False).collect()) == before
+    fs.compact_survivors(spark, out, "companies", upto_batch=1)
+    assert sorted(fs.current_table(spark, out, "companies", clean=False).collect()) == before
