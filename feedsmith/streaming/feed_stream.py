@@ -143,13 +143,25 @@ def stream_merchant_daily_totals(
     return _run(writer, until_done)
 
 
-def current_daily_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The newest total per (merchant, date) from ``stream_merchant_daily_totals``."""
-    log = spark.read.parquet(f"{out}/cambios")
+def _newest_totals(log: DataFrame) -> DataFrame:
     newest = log.groupBy("ID_EMPRESA", "FECHA").agg(
         F.max(F.struct("batch", "transacciones", "monto_total")).alias("t")
     )
-    return newest.select("ID_EMPRESA", "FECHA", "t.transacciones", "t.monto_total")
+    return newest.select("ID_EMPRESA", "FECHA", "t.transacciones", "t.monto_total", F.col("t.batch").alias("batch"))
+
+
+def current_daily_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The newest total per (merchant, date) from ``stream_merchant_daily_totals``."""
+    return _newest_totals(_log_since_snapshot(spark, out)).drop("batch")
+
+
+def compact_daily_totals(spark: SparkSession, out: str, upto_batch: int) -> str:
+    """Write a snapshot of the daily-totals log up to ``upto_batch`` (newest
+    total per key, keeping the batch it came from); nothing is removed."""
+    log = _log_since_snapshot(spark, out).filter(F.col("batch") <= upto_batch)
+    path = new_attempt(f"{out}/instantanea/upto={upto_batch}")
+    _newest_totals(log).write.parquet(path)
+    return path
 
 
 def windowed_merchant_totals(

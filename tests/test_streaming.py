@@ -86,3 +86,14 @@ def test_compacted_survivor_log_reads_the_same(spark):
     assert sorted(fs.current_table(spark, out, "companies", clean=False).collect()) == before
     fs.compact_survivors(spark, out, "companies", upto_batch=1)
     assert sorted(fs.current_table(spark, out, "companies", clean=False).collect()) == before
+
+
+def test_daily_totals_with_compaction_equal_batch_totals(spark):
+    landing = _land(spark)
+    out = new_folder(spark, "diario_prueba")
+    fs.stream_merchant_daily_totals(fs.read_feed_stream(spark, landing), out, f"{out}/c")
+    clean = bk.clean_transactions(bk.model_transactions(bk.flatten_feed(_all_rows(spark))))
+    want = sorted(clean.groupBy("ID_EMPRESA", "FECHA").agg(F.count(F.lit(1)), F.sum("MONTO")).collect())
+    assert sorted(fs.current_daily_totals(spark, out).collect()) == want
+    fs.compact_daily_totals(spark, out, upto_batch=0)
+    assert sorted(fs.current_daily_totals(spark, out).collect()) == want
