@@ -154,7 +154,8 @@ def person_checks() -> list[tuple[Column, str]]:
     ]
 
 
-def _passes(checks: Sequence[tuple[Column, str]]) -> Column:
+def passes_all(checks: Sequence[tuple[Column, str]]) -> Column:
+    """True when every check passes; a null check result counts as failing."""
     cond = None
     for c, _ in checks:
         cond = c if cond is None else cond & c
@@ -163,7 +164,7 @@ def _passes(checks: Sequence[tuple[Column, str]]) -> Column:
 
 def valid_transactions(tx: DataFrame) -> DataFrame:
     """Rows with both ids and MONTO 0 to 100000 (null and NaN fail), repeats kept."""
-    return tx.filter(_passes(transaction_checks()))
+    return tx.filter(passes_all(transaction_checks()))
 
 
 def clean_transactions(tx: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def dedup_persons(persons: DataFrame) -> DataFrame:
 def clean_persons(persons: DataFrame) -> DataFrame:
     """Deduplicate first, then validate the survivor: a cardholder whose
     surviving row is invalid disappears with all of their purchases."""
-    return dedup_persons(persons).filter(_passes(person_checks()))
+    return dedup_persons(persons).filter(passes_all(person_checks()))
 
 
 def reject_persons(persons: DataFrame) -> DataFrame:
@@ -364,7 +365,9 @@ RISK_PROFILE_LABELS = [
 ]
 
 
-def _tx_metrics() -> tuple[list[Column], list[Column]]:
+def transaction_metrics() -> tuple[list[Column], list[Column]]:
+    """Aggregates of the transaction profile and the text value of each metric
+    over the aggregated row (shared by the batch and streaming profiles)."""
     aggs = [
         F.count(F.lit(1)).alias("tx_rows"),
         profile.null_count("ID_PERSONA").alias("tx_null_person"),
@@ -432,7 +435,7 @@ def _metric_rows(row: DataFrame, labels: Sequence[str], values: Sequence[Column]
 
 def profile_transactions(tx: DataFrame) -> DataFrame:
     """Seven labelled text metrics of the uncleaned transactions (one scan)."""
-    aggs, values = _tx_metrics()
+    aggs, values = transaction_metrics()
     return _metric_rows(tx.agg(*aggs), TX_PROFILE_LABELS, values)
 
 
@@ -475,7 +478,7 @@ def quality_audit(flat: DataFrame, risk: DataFrame) -> DataFrame:
     total adds one grouped aggregate and the bureau profile one scan of the
     bureau table.
     """
-    tx_aggs, tx_values = _tx_metrics()
+    tx_aggs, tx_values = transaction_metrics()
     co_aggs, co_values = _company_metrics()
     pe_aggs, pe_values = _person_metrics()
     row = flat.agg(*tx_aggs, *co_aggs, *pe_aggs)

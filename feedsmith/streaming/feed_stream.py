@@ -102,7 +102,7 @@ def stream_profile_transactions(
     new version folder. Every arrival counts, repeats included.
     """
     tx = bk.model_transactions(bk.flatten_feed(feed))
-    aggs, values = bk._tx_metrics()
+    aggs, values = bk.transaction_metrics()
     running = tx.agg(*aggs)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -290,7 +290,7 @@ def current_table(spark: SparkSession, out: str, entity: str, clean: bool = True
     if not clean:
         return survivors
     if entity == "persons":
-        return survivors.filter(bk._passes(bk.person_checks()))
+        return survivors.filter(bk.passes_all(bk.person_checks()))
     return survivors.filter(F.col(key).isNotNull())
 
 
