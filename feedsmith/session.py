@@ -62,7 +62,8 @@ def new_attempt(folder: str) -> str:
     of replacing earlier output, so nothing a previous run wrote is ever
     deleted; readers pick a committed attempt.
     """
-    return f"{folder}/attempt={uuid.uuid4().hex[:12]}"
+    # The letter keeps the name text when Spark infers partition value types.
+    return f"{folder}/attempt=a{uuid.uuid4().hex[:12]}"
 
 
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
