@@ -74,16 +74,14 @@ def dedup_by_key(
     (default: the non-key columns in table order), each ascending with nulls
     last; text compares by code point. The null key is one group.
 
-    Written as two aggregates. Exact copies go first (a hash aggregate with
-    a map-side partial step; copies cannot change which row is first), then
-    ``min`` over an ordered struct picks the survivor from the few distinct
-    versions of each key. A key that holds a large share of the rows is cut
-    to its distinct versions inside every map task, so it never crosses the
-    shuffle whole.
+    Written as ``min`` over an ordered struct, so it is an aggregate: every
+    map task first cuts each key to a single candidate (a partial ``min``),
+    and a key that holds a large share of the rows never sends more than one
+    row per task through the shuffle.
     """
     keys = list(keys)
     first = first_row_struct(df.columns, keys, order)
-    best = df.dropDuplicates().groupBy(*keys).agg(F.min(first).alias("_best"))
+    best = df.groupBy(*keys).agg(F.min(first).alias("_best"))
     return unpack_first_row(best, "_best", df.columns, keys)
 
 

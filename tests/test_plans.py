@@ -43,3 +43,13 @@ def test_salted_pipeline_gives_the_same_reports(spark, data_root):
     salted = pipelines.filtered_wide(flat, risk, hot).collect()
     plain = pipelines.filtered_wide(flat, risk).collect()
     assert sorted(salted, key=repr) == sorted(plain, key=repr)
+
+
+def test_survivor_dedup_reduces_before_the_shuffle(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    df = jobs.dedup_persons(spark, data_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The survivor min runs partially in each map task before the exchange on the id.
+    assert "partial_min" in plan
+    assert "Exchange" in plan and "Window" not in plan
