@@ -1,114 +1,30 @@
-"""Equi-joins that stay balanced when a few keys carry a large share of rows.
+"""Joins of a large fact table to its dimensions.
 
-Spark hash-partitions both sides of a shuffle join on the key, so every row
-of one key lands in one task. When one cardholder or one merchant holds a
-third of a 100 TB fact table, that task never finishes. ``hot_keys`` finds
-the keys with more rows than one task should take: at least ``min_rows``
-and at least ``share`` of all rows. That set is bounded (at most
-``1 / share`` keys, so it is safe to ship to every task as a literal list),
-and ``skew_join`` spreads each hot key's fact rows over ``salts`` sub-keys
-while copying only that key's dimension rows ``salts`` times. Cold keys join
-as usual. The salt is a hash of the row's own values, so a recomputed task
-after an executor loss puts every row in the same place again. A table
-smaller than ``min_rows`` cannot have a hot key, and is not scanned for one.
-
-Adaptive execution (skew-join splitting, runtime broadcast of a side that
-turns out small) stays on as well; the explicit salting just does not
-depend on the shape of the plan around the join.
+Spark sends all rows of one key to one task of a shuffle join. Adaptive
+execution measures the shuffled partitions and splits those of a hot key over
+several tasks, however large the table is, so these are plain joins.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_SHARE = 0.001  # at most 1,000 hot keys per column
-DEFAULT_HOT_MIN_ROWS = 1_000_000  # fewer rows than this fit one task comfortably
-DEFAULT_SALTS = 16
-
-
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    share: float = DEFAULT_HOT_SHARE,
-    rows: int | None = None,
-    min_rows: int = DEFAULT_HOT_MIN_ROWS,
-) -> list:
-    """Non-null keys with at least ``max(min_rows, share * rows)`` rows.
-
-    At most ``ceil(1 / share)`` keys can qualify, whatever the table size,
-    so the list is small by construction. It costs a row count (answered
-    from file footers on Parquet, or pass ``rows``) and, only when the table
-    is large enough to hold a hot key, one pass over the key column with a
-    map-side partial count.
-    """
-    return hot_keys_by_column(df, [key], share, rows, min_rows)[key]
+# Keys that a filter may list; more are joined.
+LISTED_KEYS = 1_000
 
 
-def hot_keys_by_column(
-    df: DataFrame,
-    keys: Sequence[str],
-    share: float = DEFAULT_HOT_SHARE,
-    rows: int | None = None,
-    min_rows: int = DEFAULT_HOT_MIN_ROWS,
-) -> dict[str, list]:
-    """``hot_keys`` for several key columns in one pass (one grouping-sets
-    aggregate), e.g. the cardholder and the merchant of a fact table."""
-    if not 0 < share <= 1:
-        raise ValueError("share must be in (0, 1]")
-    out: dict[str, list] = {k: [] for k in keys}
-    total = df.count() if rows is None else rows
-    threshold = max(1, min_rows, math.ceil(total * share))
-    if total < threshold:
-        return out
-    counts = df.groupingSets([[k] for k in keys], *keys).agg(F.count(F.lit(1)).alias("n"))
-    hot = counts.filter(F.col("n") >= threshold).limit(len(keys) * math.ceil(1 / share)).collect()
-    for r in hot:
-        for k in keys:
-            if r[k] is not None:
-                out[k].append(r[k])
-    return out
+def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None) -> DataFrame:
+    """Inner join on one key: the fact's columns, then the dimension's without its key."""
+    return fact.join(dim.withColumnRenamed(dim_key or fact_key, fact_key), fact_key)
 
 
-def skew_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str | None = None,
-    hot: Sequence | None = None,
-    salts: int = DEFAULT_SALTS,
-    how: str = "inner",
-) -> DataFrame:
-    """Inner (or left) equi-join of ``fact`` to ``dim`` with hot keys salted.
+def keep_listed(fact: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``fact`` whose ``key`` is among ``keys`` (one column of it).
 
-    ``hot`` lists the keys to spread; with none, this is a plain join.
-    Join semantics are unchanged: each fact row meets every dimension row of
-    its key exactly once. The result has the fact's columns, then the
-    dimension's (without ``dim_key`` when it differs from ``fact_key``).
+    A short list becomes a filter, which drops rows in the scan, before any
+    shuffle; a list of more than ``LISTED_KEYS`` is joined.
     """
-    dim_key = dim_key or fact_key
-    hot = [k for k in (hot or []) if k is not None]
-    if not hot or salts <= 1:
-        if dim_key == fact_key:
-            return fact.join(dim, on=fact_key, how=how)
-        joined = fact.join(dim, fact[fact_key] == dim[dim_key], how=how)
-        return joined.drop(dim[dim_key])
-    is_hot_fact = F.col(fact_key).isin(hot)
-    salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))
-    f = fact.withColumn("_salt", F.when(is_hot_fact, salt_of_row).otherwise(F.lit(0)).cast("int"))
-    is_hot_dim = F.col(dim_key).isin(hot)
-    d = dim.withColumn(
-        "_salt",
-        F.explode(
-            F.when(is_hot_dim, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    )
-    if dim_key == fact_key:
-        out = f.join(d, on=[fact_key, "_salt"], how=how)
-    else:
-        out = f.join(d, (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_salt"]), how=how)
-        out = out.drop(d[dim_key]).drop(d["_salt"])
-    return out.drop("_salt")
+    listed = keys.filter(F.col(key).isNotNull()).distinct()
+    first = [r[0] for r in listed.limit(LISTED_KEYS + 1).collect()]
+    return fact.filter(F.col(key).isin(first)) if len(first) <= LISTED_KEYS else fact.join(listed, key, "left_semi")

@@ -6,7 +6,6 @@ and how much of its lineage later steps recompute.
 
 from __future__ import annotations
 
-import math
 import uuid
 from contextlib import contextmanager
 from collections.abc import Iterator
@@ -23,36 +22,34 @@ LEVELS = {
 }
 
 
+def _at_least_one(n: int) -> int:
+    if n < 1:
+        raise ValueError("a table needs at least one partition")
+    return n
+
+
 def rebalance_table(df: DataFrame, n: int) -> DataFrame:
-    """Spread rows evenly over ``n`` partitions (a round-robin shuffle)."""
-    return df.repartition(n)
+    """Deal rows out evenly over exactly ``n`` partitions, whatever their keys."""
+    return df.repartition(_at_least_one(n))
 
 
 def compact_table(df: DataFrame, n: int) -> DataFrame:
     """Merge partitions down to ``n`` without a shuffle, e.g. before a write."""
-    return df.coalesce(n)
-
-
-def partitions_for(rows: int, rows_per_partition: int) -> int:
-    """``max(1, ceil(rows / rows_per_partition))``; the size must be positive."""
-    if rows_per_partition <= 0:
-        raise ValueError("rows_per_partition must be positive")
-    return max(1, math.ceil(rows / rows_per_partition))
+    return df.coalesce(_at_least_one(n))
 
 
 def resize_by_rows(df: DataFrame, rows_per_partition: int = 10_000, rows: int | None = None) -> DataFrame:
-    """Lay the table out in ``max(1, ceil(rows / rows_per_partition))`` partitions.
+    """Deal the table out evenly, about ``rows_per_partition`` rows to a partition.
 
-    Grows with a round-robin shuffle, shrinks with a shuffle-free coalesce.
-    Counting costs a pass unless ``rows`` is given; on a staged Parquet table
-    the count is answered from file footers.
+    Without a known number of ``rows`` the table is staged first: it is then
+    worked out once, and file footers tell how many rows it has.
     """
     if rows_per_partition <= 0:
         raise ValueError("rows_per_partition must be positive")
-    n = df.count() if rows is None else rows
-    target = partitions_for(n, rows_per_partition)
-    current = df.rdd.getNumPartitions()
-    return df.repartition(target) if target > current else df.coalesce(target)
+    if rows is None:
+        df = stage_parquet(df, "por_filas")
+        rows = df.count()
+    return rebalance_table(df, max(1, -(-rows // rows_per_partition)))
 
 
 def keep(df: DataFrame, level: str = "memory_and_disk") -> DataFrame:

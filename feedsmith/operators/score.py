@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from feedsmith.functions import round_half_even
 
@@ -31,18 +33,14 @@ def scalar_udf(
 ) -> DataFrame:
     """Apply a caller's function of several columns to every row.
 
-    The function sees plain Python floats; rows with a null argument get
-    null without calling it. It runs as a vectorised pandas UDF, so values
-    travel to Python in Arrow batches rather than one row at a time.
+    The function sees plain Python values; rows with a null argument get null
+    without calling it, and NaN is a value like any other. Values travel to
+    Python in Arrow batches rather than one row at a time.
     """
 
-    def apply(*series: pd.Series) -> pd.Series:
-        frame = pd.concat(series, axis=1, ignore_index=True)
-        ok = frame.notna().all(axis=1)
-        out = pd.Series([None] * len(frame), dtype="object")
-        if ok.any():
-            out[ok] = [fn(*vals) for vals in frame[ok].itertuples(index=False, name=None)]
-        return out.astype("float64") if return_type == "double" else out
+    def apply(*columns: pa.Array) -> pa.Array:
+        rows = zip(*[c.to_pylist() for c in columns], strict=True)
+        return pa.array([None if None in row else fn(*row) for row in rows], kind)
 
-    udf = F.pandas_udf(apply, return_type)
-    return df.withColumn(name, udf(*[F.col(c) for c in columns]))
+    kind = to_arrow_type(DataType.fromDDL(return_type))
+    return df.withColumn(name, F.arrow_udf(apply, return_type)(*[F.col(c) for c in columns]))

@@ -15,15 +15,14 @@ is a composition of the generic operators.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedsmith.functions import double_text, range_label, truncate_to_int
 from feedsmith.operators import model, profile, rules
-from feedsmith.operators.joins import DEFAULT_HOT_MIN_ROWS, DEFAULT_HOT_SHARE, hot_keys_by_column, skew_join
+from feedsmith.operators.joins import join_dimension
 from feedsmith.operators.score import weighted_sum
 
 # ------------------------------------------------------------------ schemas
@@ -223,43 +222,20 @@ def weighted_risk(risk: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ joins
 
-@dataclass(frozen=True)
-class HotKeys:
-    """Cardholder and merchant ids that hold a large share of the feed rows."""
-
-    persons: tuple = ()
-    merchants: tuple = ()
-
-    @staticmethod
-    def of(
-        flat: DataFrame,
-        share: float = DEFAULT_HOT_SHARE,
-        rows: int | None = None,
-        min_rows: int = DEFAULT_HOT_MIN_ROWS,
-    ) -> "HotKeys":
-        """Found on the raw flat feed: cleaning only removes rows, so a key
-        that is not hot there is not hot after cleaning either."""
-        found = hot_keys_by_column(flat, ["ID_PERSONA", "ID_EMPRESA"], share, rows, min_rows)
-        return HotKeys(tuple(found["ID_PERSONA"]), tuple(found["ID_EMPRESA"]))
-
-
-NO_HOT_KEYS = HotKeys()
-
-
-def join_person(tx: DataFrame, persons: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+def join_person(tx: DataFrame, persons: DataFrame) -> DataFrame:
     """Each clean transaction with its cardholder's name, age and salary."""
-    return skew_join(tx, persons, "ID_PERSONA", hot=hot.persons).select(*PERSON_JOIN_COLUMNS)
+    return join_dimension(tx, persons, "ID_PERSONA").select(*PERSON_JOIN_COLUMNS)
 
 
-def join_company(joined: DataFrame, companies: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+def join_company(joined: DataFrame, companies: DataFrame) -> DataFrame:
     """Adds the surviving merchant name of clean_companies."""
-    return skew_join(joined, companies, "ID_EMPRESA", hot=hot.merchants).select(*COMPANY_JOIN_COLUMNS)
+    return join_dimension(joined, companies, "ID_EMPRESA").select(*COMPANY_JOIN_COLUMNS)
 
 
-def join_risk(joined: DataFrame, scored: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+def join_risk(joined: DataFrame, scored: DataFrame) -> DataFrame:
     """Adds RIESGO_PONDERADO on ID_PERSONA = ID_CLIENTE; a client listed k
     times gives k rows, an unlisted one drops out."""
-    return skew_join(joined, scored, "ID_PERSONA", "ID_CLIENTE", hot=hot.persons).select(*WIDE_COLUMNS)
+    return join_dimension(joined, scored, "ID_PERSONA", "ID_CLIENTE").select(*WIDE_COLUMNS)
 
 
 def wide_table(
@@ -267,7 +243,6 @@ def wide_table(
     persons: DataFrame,
     companies: DataFrame,
     scored: DataFrame,
-    hot: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """The joined wide table (join_risk), planned for one fact shuffle per key.
 
@@ -281,8 +256,8 @@ def wide_table(
     person_risk = persons.join(
         scored.withColumnRenamed("ID_CLIENTE", "ID_PERSONA"), "ID_PERSONA", "inner"
     )
-    with_company = skew_join(tx, companies, "ID_EMPRESA", hot=hot.merchants)
-    return skew_join(with_company, person_risk, "ID_PERSONA", hot=hot.persons).select(*WIDE_COLUMNS)
+    with_company = join_dimension(tx, companies, "ID_EMPRESA")
+    return join_dimension(with_company, person_risk, "ID_PERSONA").select(*WIDE_COLUMNS)
 
 
 def filter_merchant_amount(wide: DataFrame) -> DataFrame:
@@ -619,3 +594,56 @@ def delivery_repeats(feed: DataFrame) -> DataFrame:
     )
     entries = [F.struct(F.lit(n).alias("medida"), F.col(n).alias("valor")) for n in ("copias_identicas", "reenvios")]
     return totals.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+
+
+# ---------------------------------------------------- behaviour over time
+
+def unusual_purchases(tx: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Transactions whose amount exceeds their cardholder's mean by more than
+    ``deviations`` sample standard deviations, with both figures. Cardholders
+    whose amounts are all equal have no unusual one."""
+    usual = (
+        tx.groupBy("ID_PERSONA")
+        .agg(F.avg("MONTO").alias("media"), F.stddev_samp("MONTO").alias("desviacion"), (F.min("MONTO") < F.max("MONTO")).alias("varia"))
+        .filter("varia")
+        .drop("varia")
+    )
+    above = F.col("MONTO") > F.col("media") + F.lit(deviations) * F.col("desviacion")
+    return tx.join(usual, "ID_PERSONA").filter(above).select(*TX_COLUMNS, "media", "desviacion")
+
+
+def cardholder_retention(tx: DataFrame) -> DataFrame:
+    """Per starting month and months since: cardholders who bought, and their
+    share of all who started then. Purchases without a readable date drop out."""
+    months = tx.select("ID_PERSONA", F.trunc(purchase_date(), "month").alias("mes")).filter("mes is not null").distinct()
+    starts = months.groupBy("ID_PERSONA").agg(F.min("mes").alias("cohorte"))
+    since = F.months_between("mes", "cohorte").cast("int").alias("meses")
+    bought = months.join(starts, "ID_PERSONA").groupBy("cohorte", since).agg(F.count(F.lit(1)).alias("personas"))
+    sizes = starts.groupBy("cohorte").agg(F.count(F.lit(1)).alias("_inicio"))
+    return bought.join(sizes, "cohorte").select("cohorte", "meses", "personas", (F.col("personas") / F.col("_inicio")).alias("retencion"))
+
+
+def persons_history(feed: DataFrame) -> DataFrame:
+    """One row per period in which a cardholder id kept its attributes.
+
+    Of rows received at the same moment the first by name, age and salary
+    counts. Changes are looked for month by month, each month starting from
+    what held at the end of the one before, so that an id that is active all
+    the time is not sorted in one task.
+    """
+    attributes = ["NOMBRE_PERSONA", "EDAD", "SALARIO"]
+    sent = feed.select("RECIBIDO", *[F.col(f"PERSONA.{c}").alias(c) for c in PERSON_COLUMNS]).filter("ID_PERSONA is not null")
+    rows = rules.dedup_by_key(sent, ["ID_PERSONA", "RECIBIDO"], attributes)
+    rows = rows.select("ID_PERSONA", "RECIBIDO", F.date_trunc("month", "RECIBIDO").alias("_mes"), F.struct(*attributes).alias("_now"))
+    by_month = Window.partitionBy("ID_PERSONA").orderBy("_mes")
+    month_ends = (
+        rows.groupBy("ID_PERSONA", "_mes").agg(F.max_by("_now", "RECIBIDO").alias("_end"))
+        .select("ID_PERSONA", "_mes", F.lag("_end").over(by_month).alias("_held"))
+    )
+    within = Window.partitionBy("ID_PERSONA", "_mes").orderBy("RECIBIDO")
+    before = F.coalesce(F.lag("_now").over(within), F.col("_held"))
+    starts = rows.join(month_ends, ["ID_PERSONA", "_mes"]).withColumn("_before", before)
+    # A struct is null only where nothing came before; its fields may be null.
+    starts = starts.filter(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_now")))
+    ends = F.lead("RECIBIDO").over(Window.partitionBy("ID_PERSONA").orderBy("RECIBIDO"))
+    return starts.select("ID_PERSONA", "_now.*", F.col("RECIBIDO").alias("desde"), ends.alias("hasta"))

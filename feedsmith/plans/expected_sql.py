@@ -372,3 +372,34 @@ r AS (SELECT count(*) AS stamps, sum(n) AS rows
       FROM s GROUP BY ID_EMPRESA, NOMBRE_EMPRESA, ID_PERSONA, NOMBRE_PERSONA, EDAD, SALARIO, FECHA, MONTO)
 SELECT 'copias_identicas' AS medida, CAST(coalesce(sum(rows - stamps), 0) AS BIGINT) AS valor FROM r
 UNION ALL SELECT 'reenvios', CAST(coalesce(sum(stamps - 1), 0) AS BIGINT) FROM r"""
+
+NULL_FLAG_SQL = f"""
+SELECT (ID_EMPRESA IS NULL)::INT, (NOMBRE_EMPRESA IS NULL)::INT, (ID_PERSONA IS NULL)::INT, (NOMBRE_PERSONA IS NULL)::INT,
+       (EDAD IS NULL)::INT, (SALARIO IS NULL)::INT, (FECHA IS NULL)::INT, (MONTO IS NULL)::INT, count(*)
+FROM ({FLATTEN_FEED_SQL}) GROUP BY ALL"""
+
+UNUSUAL_PURCHASES_SQL = f"""
+SELECT * EXCLUDE (lo, hi) FROM (
+    SELECT *, avg(MONTO) OVER w AS media, stddev_samp(MONTO) OVER w AS desviacion, min(MONTO) OVER w AS lo, max(MONTO) OVER w AS hi
+    FROM ({CLEAN_TRANSACTIONS_SQL}) WINDOW w AS (PARTITION BY ID_PERSONA))
+WHERE lo < hi AND MONTO > media + 3 * desviacion"""
+
+PERSONS_HISTORY_SQL = """
+WITH sent AS (
+    SELECT PERSONA.ID_PERSONA id, PERSONA.NOMBRE_PERSONA n, PERSONA.EDAD e, PERSONA.SALARIO s, RECIBIDO r
+    FROM bank_feed WHERE PERSONA.ID_PERSONA IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, r ORDER BY n NULLS LAST, e NULLS LAST, s NULLS LAST) = 1),
+changes AS (
+    SELECT * FROM sent WINDOW w AS (PARTITION BY id ORDER BY r)
+    QUALIFY row_number() OVER w = 1 OR n IS DISTINCT FROM lag(n) OVER w
+        OR e IS DISTINCT FROM lag(e) OVER w OR s IS DISTINCT FROM lag(s) OVER w)
+SELECT id, n, e, s, r, lead(r) OVER (PARTITION BY id ORDER BY r) FROM changes"""
+
+CARDHOLDER_RETENTION_SQL = f"""
+WITH months AS (
+    SELECT DISTINCT ID_PERSONA id, date_trunc('month', coalesce(
+        try_strptime(FECHA, '%Y-%m-%d'), try_strptime(FECHA, '%d/%m/%Y'), try_strptime(FECHA, '%Y%m%d'), try_strptime(FECHA, '%Y-%m-%dT%H:%M:%S')))::DATE m
+    FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE m IS NOT NULL),
+cohorts AS (SELECT *, min(m) OVER (PARTITION BY id) c FROM months)
+SELECT c, datediff('month', c, m)::INT k, count(*), count(*) / any_value(size)
+FROM cohorts JOIN (SELECT c, count(DISTINCT id) size FROM cohorts GROUP BY c) USING (c) GROUP BY c, k"""

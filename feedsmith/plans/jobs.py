@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsmith import functions
 from feedsmith.functions import parse_number
 from feedsmith.operators import approx, layout, model, profile, score
-from feedsmith.operators.joins import skew_join
+from feedsmith.operators.joins import join_dimension
 from feedsmith.plans import banking as bk
 from feedsmith.plans import pipelines
 from feedsmith.session import new_folder
 from feedsmith.sources import files, landed
+from feedsmith.sources.files import read_table
 
 
 # ------------------------------------------------------------------ inputs
@@ -138,10 +140,11 @@ def profile_risk(spark, data_dir):
     return bk.profile_risk(risk_table(spark, data_dir))
 
 
-def banking_quality_audit(spark, data_dir):
-    """The four profiles as one table; the duplicate lists are written alongside."""
+def banking_quality_audit(spark, data_dir, out: str | None = None):
+    """The four profiles as one table. They and both duplicate lists are written
+    to folders under ``out``, by default a new one in the shared work folder."""
     flat = flat_feed(spark, data_dir)
-    out = new_folder(spark, "auditoria")
+    out = out or new_folder(spark, "auditoria")
     pipelines.run_together(
         lambda: bk.duplicate_transactions(bk.model_transactions(flat)).write.parquet(f"{out}/duplicados_transacciones"),
         lambda: bk.duplicate_companies(bk.model_companies(flat)).write.parquet(f"{out}/duplicados_empresas"),
@@ -221,14 +224,14 @@ def weighted_risk_formula():
 
     Built inside a function so it travels to the executors by value.
     """
-    from decimal import ROUND_HALF_EVEN, Decimal
+    from decimal import ROUND_HALF_EVEN, Context, Decimal
     import math
 
     def formula(r1: float, r2: float, r3: float) -> float:
         s = (2.0 * r1 + 3.0 * r2 + 2.0 * r3) / 7.0
         if not math.isfinite(s):
             return s
-        return float(Decimal(repr(s)).quantize(Decimal("0.1"), rounding=ROUND_HALF_EVEN))
+        return float(Decimal(repr(s)).quantize(Decimal("0.1"), rounding=ROUND_HALF_EVEN, context=Context(prec=400)))
 
     return formula
 
@@ -251,19 +254,18 @@ def _entities(spark, data_dir):
 
 def join_person(spark, data_dir):
     flat, tx, persons, _ = _entities(spark, data_dir)
-    return bk.join_person(tx, persons, bk.HotKeys.of(flat))
+    return bk.join_person(tx, persons)
 
 
 def join_company(spark, data_dir):
     flat, tx, persons, companies = _entities(spark, data_dir)
-    hot = bk.HotKeys.of(flat)
-    return bk.join_company(bk.join_person(tx, persons, hot), companies, hot)
+    return bk.join_company(bk.join_person(tx, persons), companies)
 
 
 def join_risk(spark, data_dir):
     flat, tx, persons, companies = _entities(spark, data_dir)
     scored = bk.weighted_risk(risk_table(spark, data_dir))
-    return bk.wide_table(tx, persons, companies, scored, bk.HotKeys.of(flat))
+    return bk.wide_table(tx, persons, companies, scored)
 
 
 def filter_merchant_amount(spark, data_dir):
@@ -322,14 +324,13 @@ def segment_counts_all_merchants(spark, data_dir):
     the fact table shrinks to distinct pairs before any join on cardholder.
     """
     flat, tx, persons, companies = _entities(spark, data_dir)
-    hot = bk.HotKeys.of(flat)
     big = tx.filter(F.col("MONTO") > bk.REPORT_MIN_AMOUNT)
     pairs = big.groupBy("ID_EMPRESA", "ID_PERSONA").agg(F.count(F.lit(1)).alias("n"))
     segment = F.coalesce(*[F.when(bk.segment_condition(n), F.lit(n)) for n, *_ in bk.SEGMENTS])
     tagged = persons.select("ID_PERSONA", segment.alias("REPORTE")).filter(F.col("REPORTE").isNotNull())
     fanout = _risk_fanout(risk_table(spark, data_dir))
     rows = pairs.join(tagged, "ID_PERSONA").join(fanout, "ID_PERSONA")
-    named = skew_join(rows, companies, "ID_EMPRESA", hot=hot.merchants)
+    named = join_dimension(rows, companies, "ID_EMPRESA")
     return named.groupBy("ID_EMPRESA", "NOMBRE_EMPRESA", F.col("REPORTE").cast("int").alias("REPORTE")).agg(
         F.sum(F.col("n") * F.col("k")).cast("bigint").alias("filas")
     ).select("ID_EMPRESA", "NOMBRE_EMPRESA", "REPORTE", "filas")
@@ -344,8 +345,7 @@ def _joined_per_person(spark, data_dir):
     cardholder table row by row.
     """
     flat, tx, persons, companies = _entities(spark, data_dir)
-    hot = bk.HotKeys.of(flat)
-    with_company = skew_join(tx, companies.select("ID_EMPRESA"), "ID_EMPRESA", hot=hot.merchants)
+    with_company = join_dimension(tx, companies.select("ID_EMPRESA"), "ID_EMPRESA")
     per_person = with_company.groupBy("ID_PERSONA").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("MONTO").alias("spend")
     )
@@ -408,8 +408,7 @@ def step_row_counts(spark, data_dir):
     """
     flat, tx, persons, companies = _entities(spark, data_dir)
     risk = risk_table(spark, data_dir)
-    hot = bk.HotKeys.of(flat)
-    per_person = _report_counts_per_person(tx, companies, hot, ["ID_PERSONA"])
+    per_person = _report_counts_per_person(tx, companies, ["ID_PERSONA"])
     fanout = _risk_fanout(risk)
     people = per_person.join(persons.select("ID_PERSONA", "EDAD", "SALARIO"), "ID_PERSONA").join(
         fanout, "ID_PERSONA", "left"
@@ -439,12 +438,12 @@ def step_row_counts(spark, data_dir):
     return model.union_all(*parts)
 
 
-def _report_counts_per_person(tx, companies, hot, keys):
+def _report_counts_per_person(tx, companies, keys):
     """Clean transactions of known merchants counted per ``keys``: all of
     them (``n``) and those above the report amount at the report merchant
     (``n_report``)."""
     flagged = companies.select("ID_EMPRESA", (F.col("NOMBRE_EMPRESA") == bk.REPORT_MERCHANT).alias("report_merchant"))
-    with_company = skew_join(tx, flagged, "ID_EMPRESA", hot=hot.merchants)
+    with_company = join_dimension(tx, flagged, "ID_EMPRESA")
     is_report = (F.col("MONTO") > bk.REPORT_MIN_AMOUNT) & F.col("report_merchant")
     return with_company.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(is_report).alias("n_report")
@@ -458,12 +457,46 @@ def _risk_fanout(risk):
     ).agg(F.count(F.lit(1)).alias("k"))
 
 
+# ------------------------------------------------------- behaviour over time
+
+def null_flag(spark, data_dir):
+    """Feed rows per combination of missing fields."""
+    flags = [functions.null_flag(F.col(c)).alias(f"{c}_NULO") for c in bk.FLAT_COLUMNS]
+    flagged = flat_feed(spark, data_dir).select(*flags)
+    return flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("filas"))
+
+
+def unusual_purchases(spark, data_dir):
+    """Purchases more than three standard deviations above their cardholder's mean."""
+    return bk.unusual_purchases(clean_transactions(spark, data_dir))
+
+
+def cardholder_retention(spark, data_dir):
+    """Of the cardholders who started in a month, how many bought in each later month."""
+    return bk.cardholder_retention(clean_transactions(spark, data_dir))
+
+
+def persons_history(spark, data_dir):
+    """Which name, age and salary each cardholder id was sent with, from when to when."""
+    return bk.persons_history(read_table(spark, data_dir, "bank_feed"))
+
+
 # ------------------------------------------------------- layout and staging
 
 def resize_by_rows(spark, data_dir, rows_per_partition: int = 10_000):
     return layout.resize_by_rows(clean_transactions(spark, data_dir), rows_per_partition)
 
 
+def rebalance_table(spark, data_dir, partitions: int = 10):
+    """The flat feed dealt evenly over a number of partitions."""
+    return layout.rebalance_table(flat_feed(spark, data_dir), partitions)
+
+
+def compact_table(spark, data_dir, partitions: int = 5):
+    """Large purchases at the report merchant, written as few files and read back."""
+    return layout.stage_parquet(layout.compact_table(filter_merchant_amount(spark, data_dir), partitions), "compras_grandes")
+
+
 def stage_parquet(spark, data_dir):
     return layout.stage_parquet(clean_transactions(spark, data_dir), "transacciones_limpias")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.operators import layout
+from feedsmith.operators.joins import keep_listed
 from feedsmith.plans import banking as bk
 from feedsmith.session import committed_attempt, new_attempt
 from feedsmith.sources import files, landed
@@ -25,10 +26,12 @@ REPORT_FOLDERS = {n: f"reporte_{n}" for n, *_ in bk.SEGMENTS}
 @dataclass
 class JobResult:
     """What a banking job leaves behind: the reports (as a table with a
-    REPORTE column) plus the folders it wrote."""
+    REPORTE column), the folders it wrote, and by folder what went wrong
+    with audits, which never stop a job."""
 
     reports: DataFrame
     folders: dict[str, str] = field(default_factory=dict)
+    failures: dict[str, str] = field(default_factory=dict)
 
 
 def run_together(*actions: Callable[[], object]) -> list:
@@ -80,13 +83,28 @@ def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     return out
 
 
-def filtered_wide(flat: DataFrame, risk: DataFrame, hot: bk.HotKeys = bk.NO_HOT_KEYS) -> DataFrame:
-    """Clean, score, join and keep large purchases at the report merchant."""
-    tx = bk.clean_transactions(bk.model_transactions(flat))
-    persons = bk.clean_persons(bk.model_persons(flat))
+def filtered_wide(flat: DataFrame, risk: DataFrame) -> DataFrame:
+    """Clean, score, join and keep large purchases at the report merchant.
+
+    The merchant's ids are looked up first: purchases elsewhere can then be
+    dropped while scanning, before duplicates are sought. Both steps look at
+    one transaction row at a time, so the reports are the same.
+    """
     companies = bk.clean_companies(bk.model_companies(flat))
-    scored = bk.weighted_risk(risk)
-    return bk.filter_merchant_amount(bk.wide_table(tx, persons, companies, scored, hot))
+    wanted = companies.filter(F.col("NOMBRE_EMPRESA") == bk.REPORT_MERCHANT)
+    large = bk.model_transactions(flat).filter(F.col("MONTO") > bk.REPORT_MIN_AMOUNT)
+    tx = bk.clean_transactions(keep_listed(large, wanted.select("ID_EMPRESA"), "ID_EMPRESA").select(*bk.TX_COLUMNS))
+    persons = bk.clean_persons(bk.model_persons(flat))
+    return bk.filter_merchant_amount(bk.wide_table(tx, persons, wanted, bk.weighted_risk(risk)))
+
+
+def attempt(action: Callable[[], object]) -> str | None:
+    """Run an action that must not stop the job; the error's text if it failed."""
+    try:
+        action()
+    except Exception as error:
+        return f"{type(error).__name__}: {error}"
+    return None
 
 
 def run_basic(spark: SparkSession, feed: DataFrame, risk: DataFrame, out_dir: str) -> JobResult:
@@ -101,26 +119,20 @@ def run_basic(spark: SparkSession, feed: DataFrame, risk: DataFrame, out_dir: st
     flat = bk.flatten_feed(feed)
     filtered_path = f"{out_dir}/tablon_filtrado"
 
-    def build_filtered() -> None:
-        filtered_wide(flat, risk, bk.HotKeys.of(flat)).write.parquet(filtered_path)
-
-    run_together(
-        lambda: bk.quality_audit(flat, risk).write.parquet(f"{out_dir}/perfiles"),
-        lambda: bk.duplicate_transactions(bk.model_transactions(flat)).write.parquet(
-            f"{out_dir}/duplicados_transacciones"
-        ),
-        lambda: bk.duplicate_companies(bk.model_companies(flat)).write.parquet(f"{out_dir}/duplicados_empresas"),
-        build_filtered,
+    audits = {
+        "perfiles": lambda: bk.quality_audit(flat, risk),
+        "duplicados_transacciones": lambda: bk.duplicate_transactions(bk.model_transactions(flat)),
+        "duplicados_empresas": lambda: bk.duplicate_companies(bk.model_companies(flat)),
+    }
+    _, *errors = run_together(
+        lambda: filtered_wide(flat, risk).write.parquet(filtered_path),
+        *[lambda name=name, audit=audit: attempt(lambda: audit().write.parquet(f"{out_dir}/{name}")) for name, audit in audits.items()],
     )
+    failures = {name: error for name, error in zip(audits, errors, strict=True) if error}
     filtered = spark.read.parquet(filtered_path)
-    folders = write_reports(filtered, out_dir)
-    folders.update(
-        perfiles=f"{out_dir}/perfiles",
-        duplicados_transacciones=f"{out_dir}/duplicados_transacciones",
-        duplicados_empresas=f"{out_dir}/duplicados_empresas",
-        tablon_filtrado=filtered_path,
-    )
-    return JobResult(bk.reports_union(filtered), folders)
+    folders = write_reports(filtered, out_dir) | {"tablon_filtrado": filtered_path}
+    folders |= {name: f"{out_dir}/{name}" for name in audits if name not in failures}
+    return JobResult(bk.reports_union(filtered), folders, failures)
 
 
 STAGES = ("transacciones_limpias", "empresas_limpias", "personas_limpias", "riesgo", "tablon_filtrado")
@@ -168,20 +180,18 @@ def run_staged(
     # The laid-out feed is read by every entity stage: keep it (spilling to
     # disk when needed) while they build, so the repartition runs once.
     with layout.kept(flat, "memory_and_disk"):
-        hot, *results = run_together(
-            lambda: bk.HotKeys.of(bk.flatten_feed(feed), rows=rows),
-            *[(lambda name=name, build=build: stage(name, build())) for name, build in todo],
-        )
+        results = run_together(*[(lambda name=name, build=build: stage(name, build())) for name, build in todo])
     staged: dict[str, DataFrame] = {name: df for (name, _), df in zip(todo, results)}
     if len(todo) < len(plan):
         return None
-    tx = layout.resize_by_rows(staged["transacciones_limpias"], rows_per_partition)
+    tx = staged["transacciones_limpias"]
+    tx = layout.resize_by_rows(tx, rows_per_partition, rows=tx.count())
     scored = bk.weighted_risk(staged["riesgo"])
-    wide = bk.wide_table(tx, staged["personas_limpias"], staged["empresas_limpias"], scored, hot)
+    wide = bk.wide_table(tx, staged["personas_limpias"], staged["empresas_limpias"], scored)
     if steps is not None and steps <= len(plan):
         return None
     filtered = stage("tablon_filtrado", bk.filter_merchant_amount(wide))
-    filtered = layout.resize_by_rows(filtered, rows_per_partition)
+    filtered = layout.resize_by_rows(filtered, rows_per_partition, rows=filtered.count())
     folders = {REPORT_FOLDERS[n]: f"{out_dir}/{REPORT_FOLDERS[n]}" for n, *_ in bk.SEGMENTS}
 
     def write_report(n: int) -> None:
@@ -231,9 +241,8 @@ def run_from_files(spark: SparkSession, feed_lines: DataFrame, risk_lines: DataF
     )
     flat = parsed.select(*bk.FLAT_COLUMNS)
     risk = spark.read.parquet(risk_path).select(*bk.RISK_COLUMNS)
-    hot = bk.HotKeys.of(flat)
     filtered_path = f"{out_dir}/tablon_filtrado"
-    filtered_wide(flat, risk, hot).write.parquet(filtered_path)
+    filtered_wide(flat, risk).write.parquet(filtered_path)
     filtered = spark.read.parquet(filtered_path)
     folders = write_reports(filtered, out_dir)
     folders.update(lineas=f"{out_dir}/lineas", riesgo=risk_path, tablon_filtrado=filtered_path)

@@ -105,8 +105,11 @@ def sink_csv_report(
 def read_csv_report(
     spark: SparkSession, path: str, schema: T.StructType | str, sep: str = "|", encoding: str = "ISO-8859-1"
 ) -> DataFrame:
-    """Read a report written by ``sink_csv_report`` back with its column types."""
-    return spark.read.csv(path, schema=schema, header=True, sep=sep, encoding=encoding)
+    """Read a report written by ``sink_csv_report`` back with its column types.
+
+    Values may hold line breaks, so a report file is read as a whole.
+    """
+    return spark.read.csv(path, schema=schema, header=True, sep=sep, encoding=encoding, multiLine=True)
 
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

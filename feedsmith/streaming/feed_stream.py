@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsmith.operators import profile, rules
 from feedsmith.plans import banking as bk
-from feedsmith.session import new_attempt, path_exists
+from feedsmith.session import is_complete, new_attempt, path_exists
 
 LINES_SCHEMA = "line_no BIGINT, line STRING, file_name STRING"
 
@@ -48,18 +48,23 @@ def _run(writer, until_done: bool) -> StreamingQuery:
     return q
 
 
-def _one_attempt(table: DataFrame, keys: list[str], latest_only: bool) -> DataFrame:
-    """Rows of one attempt per ``keys`` group (the earliest attempt name);
-    with ``latest_only``, only of the greatest ``keys`` value."""
-    chosen = table.groupBy(*keys).agg(F.min("attempt").alias("attempt"))
-    if latest_only:
-        chosen = chosen.orderBy(*[F.col(k).desc() for k in keys]).limit(1)
-    return table.join(F.broadcast(chosen) if latest_only else chosen, [*keys, "attempt"]).drop(*keys, "attempt")
+def _committed(spark: SparkSession, folder: str, key: str, latest_only: bool = False) -> DataFrame:
+    """Rows of one finished attempt per ``key=N`` folder, or only of the newest
+    such folder that has one. What a stopped write left behind is not read."""
+    attempts = spark.read.parquet(folder).select(key, "attempt").distinct().collect()
+    chosen: dict[int, str] = {}
+    for number, attempt in sorted(attempts, key=lambda r: (-r[0], r[1])):
+        path = f"{folder}/{key}={number}/attempt={attempt}"
+        if number not in chosen and is_complete(spark, path):
+            chosen[number] = path
+            if latest_only:
+                break
+    return spark.read.option("basePath", folder).parquet(*chosen.values()).drop(key, "attempt")
 
 
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the newest ``version=N`` of a versioned table."""
-    return _one_attempt(spark.read.parquet(folder), ["version"], latest_only=True)
+    """The rows of the newest finished ``version=N`` of a versioned table."""
+    return _committed(spark, folder, "version", latest_only=True)
 
 
 def _version_path(folder: str, version: int) -> str:
@@ -371,11 +376,11 @@ def stream_feed_json_ingest(
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
     """Parsed feed rows written by ``stream_feed_json_ingest``."""
-    table = _one_attempt(spark.read.parquet(f"{out}/lineas"), ["batch"], latest_only=False)
+    table = _committed(spark, f"{out}/lineas", "batch")
     return table.filter(F.col("estado") == "ok").select("file_name", "line_no", *bk.FLAT_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
     """Malformed lines written by ``stream_feed_json_ingest``."""
-    table = _one_attempt(spark.read.parquet(f"{out}/lineas"), ["batch"], latest_only=False)
+    table = _committed(spark, f"{out}/lineas", "batch")
     return table.filter(F.col("estado") == "cuarentena").select("file_name", "line_no", "line")

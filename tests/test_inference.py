@@ -38,7 +38,7 @@ def _walk(obj, prefix, out):
 def _brute_force_schema(lines):
     kinds, corrupt = {}, False
     for line in lines:
-        if not line.strip(" "):
+        if not line.strip():
             continue
         try:
             obj = json.loads(line, parse_constant=_reject_constant)
@@ -60,14 +60,9 @@ def _brute_force_schema(lines):
             typed[path] = "double"
         else:
             typed[path] = "string"
-    kept = {
-        p: t
-        for p, t in typed.items()
-        if all(typed.get(".".join(p.split(".")[:i])) == "struct" for i in range(1, len(p.split("."))))
-    }
     if corrupt:
-        kept["_corrupt_record"] = "string"
-    return kept
+        typed["_corrupt_record"] = "string"
+    return typed
 
 
 def test_feed_schema_matches_brute_force(spark, data_root):

@@ -61,6 +61,11 @@ CASES = {
     "merchant_daily_amounts": (jobs.merchant_daily_amounts, sql.MERCHANT_DAILY_AMOUNTS_SQL),
     "person_spend_with_risk": (jobs.person_spend_with_risk, sql.PERSON_SPEND_WITH_RISK_SQL),
     "resize_by_rows": (jobs.resize_by_rows, sql.CLEAN_TRANSACTIONS_SQL),
+    "rebalance_table": (jobs.rebalance_table, sql.FLATTEN_FEED_SQL),
+    "compact_table": (jobs.compact_table, sql.FILTER_MERCHANT_AMOUNT_SQL),
+    "null_flag": (jobs.null_flag, sql.NULL_FLAG_SQL),
+    "persons_history": (jobs.persons_history, sql.PERSONS_HISTORY_SQL),
+    "cardholder_retention": (jobs.cardholder_retention, sql.CARDHOLDER_RETENTION_SQL),
     "stage_parquet": (jobs.stage_parquet, sql.CLEAN_TRANSACTIONS_SQL),
     "checkpoint_table": (jobs.checkpoint_table, sql.JOIN_COMPANY_SQL),
     "reuse_table_level": (jobs.reuse_table_level, sql.FILTER_MERCHANT_AMOUNT_SQL),
@@ -93,3 +98,14 @@ def test_job_columns_and_types(spark, data_root):
         ("ID_PERSONA", "bigint"), ("NOMBRE_PERSONA", "string"), ("EDAD", "int"), ("SALARIO", "double"),
     ]
     assert jobs.risk_csv_ingest(spark, data_dir).dtypes[2] == ("ID_CLIENTE", "int")
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_unusual_purchases_match_sql(spark, data_root, dataset):
+    data_dir = os.path.join(data_root, dataset)
+    key = lambda r: repr(tuple(r)[:4])
+    got = sorted(jobs.unusual_purchases(spark, data_dir).collect(), key=key)
+    expected = sorted(duck(data_dir).execute(sql.UNUSUAL_PURCHASES_SQL).fetchall(), key=key)
+    assert [tuple(r)[:4] for r in got] == [r[:4] for r in expected]
+    for r, e in zip(got, expected, strict=True):
+        assert tuple(r)[4:] == pytest.approx(e[4:])

@@ -34,15 +34,13 @@ def test_scan_reads_only_needed_leaves(spark, data_root):
     assert "PERSONA" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_salted_pipeline_gives_the_same_reports(spark, data_root):
+def test_reports_need_no_other_merchants(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
-    flat = jobs.flat_feed(spark, data_dir)
-    risk = jobs.risk_table(spark, data_dir)
-    hot = bk.HotKeys.of(flat, share=0.01, min_rows=1)
-    assert hot.persons and hot.merchants
-    salted = pipelines.filtered_wide(flat, risk, hot).collect()
-    plain = pipelines.filtered_wide(flat, risk).collect()
-    assert sorted(salted, key=repr) == sorted(plain, key=repr)
+    flat, risk = jobs.flat_feed(spark, data_dir), jobs.risk_table(spark, data_dir)
+    early = pipelines.filtered_wide(flat, risk)
+    late = jobs.filter_merchant_amount(spark, data_dir)
+    assert sorted(early.collect(), key=repr) == sorted(late.collect(), key=repr)
+    assert "In(EMPRESA.ID_EMPRESA" in _plan(early) or "EqualTo(EMPRESA.ID_EMPRESA" in _plan(early)
 
 
 def test_survivor_dedup_reduces_before_the_shuffle(spark, data_root):

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedsmith.functions import parse_number, truncate_to_int
-from feedsmith.operators import layout, model, profile, rules
-from feedsmith.operators.joins import hot_keys, skew_join
+from feedsmith.operators import joins, layout, model, profile, rules, score
 from feedsmith.operators.score import scalar_udf
 from feedsmith.plans import banking as bk
-from feedsmith.plans import jobs
+from feedsmith.plans import jobs, pipelines
+from feedsmith.sources import landed
+from feedsmith.sources.files import read_table
 
 PERSONS = "ID_PERSONA BIGINT, NOMBRE_PERSONA STRING, EDAD BIGINT, SALARIO DOUBLE"
 TX = "ID_PERSONA BIGINT, ID_EMPRESA BIGINT, FECHA STRING, MONTO DOUBLE"
@@ -178,15 +179,71 @@ def test_conform_schema_rejects_missing_column(spark):
         model.conform_schema(df, record)
 
 
-def test_skew_join_equals_plain_join(spark):
-    fact = spark.range(0, 5000).select((F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 50)).alias("k"), F.col("id").alias("v"))
-    dim = spark.createDataFrame([(k, f"n{k}") for k in range(0, 50, 2)] + [(7, "siete"), (7, "seven")], "k BIGINT, name STRING")
-    hot = hot_keys(fact, "k", 0.1, min_rows=100)
-    assert hot == [7]
-    assert hot_keys(fact, "k", 0.1) == []  # 5,000 rows fit one task: nothing to salt
-    salted = skew_join(fact, dim, "k", hot=hot, salts=8).select("k", "v", "name")
-    plain = fact.join(dim, "k").select("k", "v", "name")
-    assert sorted(salted.collect()) == sorted(plain.collect())
+def test_short_key_lists_filter_like_long_ones(spark, monkeypatch):
+    fact = spark.range(100).select((F.col("id") % 10).alias("k"), "id")
+    keys = spark.createDataFrame([(1,), (1,), (4,), (None,)], "k BIGINT")
+    listed = sorted(joins.keep_listed(fact, keys, "k").collect())
+    monkeypatch.setattr(joins, "LISTED_KEYS", 1)
+    assert listed == sorted(joins.keep_listed(fact, keys, "k").collect())
+    assert len(listed) == 20
+
+
+def test_text_after_an_object_and_blank_lines(spark):
+    good = ['{"a":1}', ' {"a":{"b":[1,{"c":2}]}} \t']
+    bad = ['{"a":1} {"a":2}', '{"a":1}, x}', '{"a":1},{"a":2}', '{"a":1}}', "[1]", "3", '{"a":1}], [{"a":1}', "null"]
+    blank = ["", " ", "\t", "\r", " \t\r"]
+    lines = spark.createDataFrame([(x,) for x in good + bad + blank], "line STRING")
+    parsed, quarantine = landed.parse_json_lines(lines, [("A", "a", "bigint")])
+    assert parsed.count() == len(good)
+    assert sorted(r.line for r in quarantine.collect()) == sorted(bad)
+
+
+def test_schema_lists_every_depth_and_mixed_parents(spark):
+    deep = '{"l1":' * 11 + "1" + "}" * 11
+    mixed = ['{"l1":' + deep[6:-1] + ',"b":{"c":1}}', '{"b":2}']
+    lines = spark.createDataFrame([(deep,), *[(m,) for m in mixed]], "line STRING")
+    found = {r.campo: r.tipo for r in landed.infer_json_schema(lines).collect()}
+    assert found[".".join(["l1"] * 11)] == "bigint"
+    assert found["b"] == "string" and found["b.c"] == "bigint" and len(found) == 13
+
+
+def test_a_stray_quote_stays_in_its_cell(spark):
+    lines = [(1, "id;a;b;c"), (2, '1;0.1;0.2;0."3'), (3, '2;"0.5";"x;y";'), (4, ';"a""b";" ;7'), (5, "\t")]
+    df = spark.createDataFrame(lines, "line_no BIGINT, line STRING")
+    got = {r.line_no: tuple(r)[1:] for r in landed.csv_text_cells(df, ["id", "a", "b", "c"]).collect()}
+    assert got[2] == ("1", "0.1", "0.2", '0."3')
+    assert got[3] == ("2", "0.5", "x;y", None)
+    assert got[4] == (None, 'a"b', '" ', "7")
+
+
+def test_user_function_equals_the_native_score(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [(1, None, 1.0, 1.0), (2, nan, 1.0, 1.0), (3, inf, 1.0, 1.0), (4, 1e30, 1.0, 1.0), (5, 0.25, 0.25, 0.25)]
+    risk = spark.createDataFrame(rows, "ID_CLIENTE BIGINT, RIESGO_CENTRAL_1 DOUBLE, RIESGO_CENTRAL_2 DOUBLE, RIESGO_CENTRAL_3 DOUBLE")
+    own = score.scalar_udf(risk, "RIESGO_PONDERADO", jobs.weighted_risk_formula(), risk.columns[1:])
+    native = {r.ID_CLIENTE: repr(r.RIESGO_PONDERADO) for r in bk.weighted_risk(risk).collect()}
+    assert {r.ID_CLIENTE: repr(r.RIESGO_PONDERADO) for r in own.collect()} == native
+
+
+def test_a_failed_audit_does_not_stop_the_reports(spark, data_root, monkeypatch, tmp_path):
+    def broken(*_):
+        raise RuntimeError("no profile")
+
+    monkeypatch.setattr(bk, "quality_audit", broken)
+    feed = read_table(spark, f"{data_root}/sf0.001", "bank_feed")
+    result = pipelines.run_basic(spark, feed, jobs.risk_table(spark, f"{data_root}/sf0.001"), str(tmp_path / "out"))
+    assert list(result.failures) == ["perfiles"] and "no profile" in result.failures["perfiles"]
+    assert pipelines.read_reports(spark, str(tmp_path / "out")).count() == result.reports.count() > 0
+
+
+def test_history_over_months_and_equal_moments(spark):
+    at = lambda m, d, name, age: ((f"2024-{m:02}-{d:02} 00:00:00"), (7, name, age, 1.0))
+    # Made up for the test: the attributes change within a month, over a month's end, and back.
+    rows = [at(1, 1, "A", 30), at(1, 1, "B", 30), at(1, 5, "A", None), at(2, 1, "A", None), at(4, 1, "A", 30), at(4, 2, "A", 30)]
+    kind = "t STRING, PERSONA STRUCT<ID_PERSONA: BIGINT, NOMBRE_PERSONA: STRING, EDAD: BIGINT, SALARIO: DOUBLE>"
+    feed = spark.createDataFrame(rows, kind).select(F.col("t").cast("timestamp").alias("RECIBIDO"), "PERSONA")
+    got = bk.persons_history(feed).select("EDAD", F.date_format("desde", "MMdd"), F.date_format("hasta", "MMdd")).orderBy("desde").collect()
+    assert [tuple(r) for r in got] == [(30, "0101", "0105"), (None, "0105", "0401"), (30, "0401", None)]
 
 
 def test_resize_by_rows_targets(spark):

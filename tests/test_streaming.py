@@ -97,3 +97,12 @@ def test_daily_totals_with_compaction_equal_batch_totals(spark):
     assert sorted(fs.current_daily_totals(spark, out).collect()) == want
     fs.compact_daily_totals(spark, out, upto_batch=0)
     assert sorted(fs.current_daily_totals(spark, out).collect()) == want
+
+
+def test_readers_skip_what_a_stopped_write_left(spark, tmp_path):
+    folder = str(tmp_path / "tabla")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(5).write.parquet(f"{folder}/version=1/attempt=b")
+    spark.range(1).write.options(**unmarked).parquet(f"{folder}/version=1/attempt=a")
+    spark.range(2).write.options(**unmarked).parquet(f"{folder}/version=2/attempt=a")
+    assert fs.latest_version(spark, folder).count() == 5
