@@ -50,5 +50,6 @@ def line_positions(
     )
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8_000_000))

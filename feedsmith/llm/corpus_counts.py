@@ -20,14 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.llm.common import stage
+from feedsmith.llm.common import bound_batches, stage
 from feedsmith.llm.perfect_hash import mix64
 from feedsmith.llm.tokens import text_slices
 
-CHUNK_BYTES = 10_000_000
+CHUNK_BYTES = 3_000_000
 CHUNKS = "chunk long, role int, ids array<long>, texts array<string>"
 # Text bytes whose distinct keys one task counts at a time.
-BYTES_PER_PART = 12_000_000
+BYTES_PER_PART = 8_000_000
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +48,7 @@ def follow(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def write_chunks(docs: DataFrame) -> DataFrame:
     """Write ``id, role, text`` as chunks, each of documents of one role."""
+    bound_batches(docs.sparkSession)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsmith.llm.common import line_positions, stage
+from feedsmith.llm.common import bound_batches, line_positions, stage
 from feedsmith.llm.tokens import encode_documents
 
 
@@ -140,6 +140,7 @@ def plan_short(counts: np.ndarray, rooms: dict[int, int], capacity: int) -> Shor
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, doc_id: str, text: str) -> DataFrame:
     """Encode documents and cut the long ones: ``doc_id, piece, start, length,
     ids_crc32, part`` and ``own``, the rank among pieces of that length in the part."""
+    bound_batches(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, part = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()

@@ -3,7 +3,8 @@
 A store is a folder of shards and an index:
 
 * ``<name>.ids``: the ids of the shard's documents, one after another, as
-  little-endian unsigned 32-bit numbers and nothing else;
+  little-endian unsigned numbers and nothing else, of 16 bits if the vocabulary
+  allows and else of 32;
 * ``<name>.docs``: one ``DOC`` record per document: key, whether it has one,
   and where its ids begin and how many there are;
 * ``<name>.index``: for the keys that hash to one bucket, a minimal perfect
@@ -31,9 +32,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsmith.llm.common import stage
+from feedsmith.llm.common import bound_batches, stage
 from feedsmith.llm.perfect_hash import PerfectHash, mix64
-from feedsmith.llm.tokens import encode_documents
+from feedsmith.llm.tokens import encode_documents, vocabulary_size
 from feedsmith.session import new_folder
 
 DOC = np.dtype([("key", "<i8"), ("keyed", "u1"), ("offset", "<u8"), ("n", "<u8")])
@@ -47,6 +48,7 @@ class TokenStore:
     shards: DataFrame  # shard, name, docs, tokens, start (ids in all shards before)
     index: DataFrame  # bucket, name
     buckets: int
+    width: int  # bytes of an id
 
 
 def _write(path: str, data: bytes) -> None:
@@ -70,9 +72,11 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id
     and are found together. An empty table gives a store without shards.
     """
     spark = docs.sparkSession
+    bound_batches(docs.sparkSession)
     folder = new_folder(spark, "token_store")
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
+    width = 2 if max(vocabulary_size(tokenizer), end_id + 1) <= 1 << 16 else 4
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     n_bytes, n_docs = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
 
@@ -88,7 +92,7 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id
                 part["offset"], part["n"] = at + np.cumsum(n) - n, n
                 records.append(part)
                 at += int(n.sum())
-                out.write(np.concatenate(ids).tobytes())
+                out.write(np.concatenate(ids).astype(f"<u{width}").tobytes())
         if records:
             _write(f"{folder}/{name}.docs", np.concatenate(records).tobytes())
             shard = TaskContext.get().partitionId()
@@ -127,7 +131,7 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id
         .select("key", "first.*", "copies", _bucket(buckets).alias("bucket"))
     )
     index = stage(first.groupBy("bucket").applyInArrow(build, "bucket long, name string"), "token_index")
-    return TokenStore(folder, shards, index, buckets)
+    return TokenStore(folder, shards, index, buckets, width)
 
 
 def _bucket(buckets: int):
@@ -137,11 +141,11 @@ def _bucket(buckets: int):
 def fetch(store: TokenStore, keys: DataFrame) -> DataFrame:
     """Look up ``keys`` (one column): ``key, start, n_tokens, ids``.
 
-    ``ids`` are the document's ids as stored, ``start`` counts the ids of all
+    ``ids`` are the document's ids as 32-bit numbers, ``start`` counts the ids of all
     documents before it. Keys that the store does not hold and null keys give
     no row; asking twice for a key gives its documents once.
     """
-    folder = store.folder
+    folder, width = store.folder, store.width
     wanted = keys.toDF("key").filter("key is not null").distinct().withColumn("bucket", _bucket(store.buckets))
 
     def locate(table: pa.Table) -> pa.Table:
@@ -174,8 +178,9 @@ def fetch(store: TokenStore, keys: DataFrame) -> DataFrame:
                 for r in records[place["row"] : place["row"] + place["copies"]]:
                     if r["key"] != place["key"]:  # a key that only shares the fingerprint
                         continue
-                    ids.seek(int(r["offset"]) * 4)
-                    rows.append((place["key"], place["start"] + int(r["offset"]), int(r["n"]), ids.read(int(r["n"]) * 4)))
+                    ids.seek(int(r["offset"]) * width)
+                    own = np.frombuffer(ids.read(int(r["n"]) * width), f"<u{width}").astype("<u4")
+                    rows.append((place["key"], place["start"] + int(r["offset"]), int(r["n"]), own.tobytes()))
                     held += int(r["n"]) * 4
                     if held > 16_000_000:
                         yield _batch(rows)

@@ -80,6 +80,10 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def vocabulary_size(path: str) -> int:
+    return word_encoder(path).tokenizer.get_vocab_size(with_added_tokens=True)
+
+
 def text_slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut a batch into runs of rows of about ``limit`` text bytes; null texts become empty."""
     texts = pc.fill_null(batch.column(text).cast(pa.string()), "")
