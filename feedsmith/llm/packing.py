@@ -68,7 +68,7 @@ def plan_long(counts: np.ndarray, capacity: int, shortest: int, groups: int) ->
     # Size and line range of each group: equal cardinality, rounded up to its longest piece.
     heads = [int(before[n]) for n in lengths]
     longest = [lengths[bisect_left(heads, end) - 1] for end in ends]
-    begin = [0, *ends[:-1]]
+    begin = [0, *ends][:-1]
     left: dict[int, list[list[int]]] = {}
     for size, lo, hi in zip(longest, begin, ends, strict=True):
         left.setdefault(size, []).append([lo, hi])

@@ -51,7 +51,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, wrote, quotes, depth = [], [], [], []
         for text in batch.column("text").to_pylist():
             parts = passages(text or "")
-            follows = [level for level, _ in parts[1:]] + [0]
+            follows = [level for level, _ in [*parts, (0, "")][1:]]
             kept = [p for (level, p), after in zip(parts, follows, strict=True) if level == 0 and not (after and ANNOUNCES.match(p))]
             own.append("\n\n".join(kept))
             wrote.append(sorted({passage_key(p) for p in kept}))
