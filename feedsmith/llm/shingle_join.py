@@ -35,7 +35,7 @@ WORDS = 5
 FANOUT = 8
 BITS = 2048
 # Shingles in one block of sets; each set counts as 1,000 more.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 400_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
