@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from feedsmith.llm.common import stage
 
+# Links that one task holds at a time.
+CHUNK = 500_000
+
 
 def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """For each of ``n`` nodes the smallest node that the links ``a - b`` connect it to."""
@@ -36,9 +39,27 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one link per node in every ``CHUNK`` links."""
+    held: list[pa.RecordBatch] = []
+
+    def thinned() -> pa.RecordBatch:
+        a, b = forest(*(np.concatenate([x.column(i).to_numpy() for x in held]) for i in (0, 1)))
+        return pa.RecordBatch.from_pydict({"a": a, "b": b})
+
     for batch in batches:
-        a, b = forest(batch.column(0).to_numpy(), batch.column(1).to_numpy())
-        yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+        held.append(batch)
+        if sum(map(len, held)) >= CHUNK:
+            yield thinned()
+            held = []
+    if held:
+        yield thinned()
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one other node that hangs on none."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("hangs")), F.struct(F.col("b").alias("node"), F.lit(0).alias("hangs")))).alias("x"))
+    nodes = ends.groupBy("x.node").agg(F.sum("x.hangs").alias("n"), F.min("x.hangs").alias("least"))
+    return nodes.agg(F.count_if((F.col("n") > 1) | ((F.col("n") == 1) & (F.col("least") == 0)))).first()[0] == 0
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -46,12 +67,11 @@ def connected(links: DataFrame) -> DataFrame:
     not the smallest of its component; ``root`` is the smallest.
 
     Alternates two steps that hang every node's neighbours on the smallest
-    neighbour, larger nodes first, until nothing changes. A node's links are
-    never gathered in one place.
+    neighbour, larger nodes first, until all hang on their root. A node's links
+    are never gathered in one place.
     """
     links = stage(links.toDF("a", "b").mapInArrow(_thin, "a long, b long"), "links")
-    before = None
-    while True:
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -59,7 +79,4 @@ def connected(links: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.explode(F.array(F.struct("b", "low"), F.struct(F.col("a").alias("b"), "low"))).alias("x"))
         links = stage(small.select(F.col("x.b").alias("a"), F.col("x.low").alias("b")).filter("a != b").distinct(), "links")
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
