@@ -558,13 +558,16 @@ def merchant_name_variants(companies: DataFrame) -> DataFrame:
     )
 
 
+def arrival_day() -> Column:
+    """The day of RECIBIDO in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("RECIBIDO") / F.lit(86400)).cast("int"))
+
+
 def late_arrivals(feed: DataFrame, days: int = 1) -> DataFrame:
     """Per arrival month: feed rows, rows that reached the landing zone more
     than ``days`` days after their purchase date, and the longest delay.
     Rows whose purchase date cannot be read count as rows only."""
-    # Arrival day in UTC, whatever the session time zone.
-    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds("RECIBIDO") / F.lit(86400)).cast("int"))
-    arrivals = feed.select(arrival_day.alias("dia_llegada"), F.col("TRANSACCION.FECHA").alias("FECHA"))
+    arrivals = feed.select(arrival_day().alias("dia_llegada"), F.col("TRANSACCION.FECHA").alias("FECHA"))
     return arrivals.select(
         F.trunc("dia_llegada", "month").alias("mes_llegada"),
         F.datediff("dia_llegada", purchase_date()).alias("retraso"),
@@ -575,6 +578,29 @@ def late_arrivals(feed: DataFrame, days: int = 1) -> DataFrame:
     )
 
 
+def merchant_affinity(tx: DataFrame) -> DataFrame:
+    """Pairs of merchants with cardholders in common: how many, and their share
+    of all who bought at either.
+
+    Purchases are first cut to one row per merchant and cardholder. Pairs are
+    counted where the join makes them, so what is shuffled grows with the
+    number of merchant pairs and not with the cardholders behind them.
+    """
+    customers = tx.select("ID_EMPRESA", "ID_PERSONA").distinct()
+    totals = customers.groupBy("ID_EMPRESA").agg(F.count(F.lit(1)).alias("personas"))
+    one, other = (customers.withColumnRenamed("ID_EMPRESA", f"ID_EMPRESA_{i}") for i in (1, 2))
+    pairs = (
+        one.join(other, "ID_PERSONA")
+        .filter("ID_EMPRESA_1 < ID_EMPRESA_2")
+        .groupBy("ID_EMPRESA_1", "ID_EMPRESA_2")
+        .agg(F.count(F.lit(1)).alias("personas_comunes"))
+    )
+    for i in (1, 2):
+        pairs = pairs.join(totals.toDF(f"ID_EMPRESA_{i}", f"personas_{i}"), f"ID_EMPRESA_{i}")
+    either = F.col("personas_1") + F.col("personas_2") - F.col("personas_comunes")
+    return pairs.select("ID_EMPRESA_1", "ID_EMPRESA_2", "personas_comunes", (F.col("personas_comunes") / either).alias("similitud"))
+
+
 def delivery_repeats(feed: DataFrame) -> DataFrame:
     """How often the feed repeats a record, as (medida, valor).
 

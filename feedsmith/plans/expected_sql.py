@@ -403,3 +403,22 @@ WITH months AS (
 cohorts AS (SELECT *, min(m) OVER (PARTITION BY id) c FROM months)
 SELECT c, datediff('month', c, m)::INT k, count(*), count(*) / any_value(size)
 FROM cohorts JOIN (SELECT c, count(DISTINCT id) size FROM cohorts GROUP BY c) USING (c) GROUP BY c, k"""
+
+MERCHANT_AFFINITY_SQL = f"""
+WITH c AS (SELECT DISTINCT ID_EMPRESA, ID_PERSONA FROM ({CLEAN_TRANSACTIONS_SQL})),
+     n AS (SELECT ID_EMPRESA, count(*) AS personas FROM c GROUP BY ID_EMPRESA),
+     p AS (SELECT a.ID_EMPRESA AS e1, b.ID_EMPRESA AS e2, count(*) AS comunes
+           FROM c a JOIN c b ON a.ID_PERSONA = b.ID_PERSONA AND a.ID_EMPRESA < b.ID_EMPRESA GROUP BY e1, e2)
+SELECT e1 AS ID_EMPRESA_1, e2 AS ID_EMPRESA_2, comunes AS personas_comunes,
+       comunes / (n1.personas + n2.personas - comunes) AS similitud
+FROM p JOIN n n1 ON n1.ID_EMPRESA = e1 JOIN n n2 ON n2.ID_EMPRESA = e2"""
+
+INCREMENTAL_RISK_UPSERT_SQL = f"""
+WITH good AS (
+    SELECT *, row_number() OVER (PARTITION BY ID_CLIENTE ORDER BY file_name DESC, line_no DESC) AS place
+    FROM ({RISK_CSV_INGEST_SQL}) ANTI JOIN ({RISK_CSV_BAD_LINES_SQL}) USING (file_name, line_no)
+    WHERE ID_CLIENTE IS NOT NULL)
+SELECT CAST(ID_CLIENTE AS BIGINT) AS ID_CLIENTE, RIESGO_CENTRAL_1, RIESGO_CENTRAL_2, RIESGO_CENTRAL_3 FROM good WHERE place = 1
+UNION ALL
+SELECT ID_CLIENTE, RIESGO_CENTRAL_1, RIESGO_CENTRAL_2, RIESGO_CENTRAL_3 FROM credit_risk
+WHERE ID_CLIENTE IS NULL OR ID_CLIENTE NOT IN (SELECT ID_CLIENTE FROM good)"""

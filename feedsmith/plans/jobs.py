@@ -476,6 +476,11 @@ def cardholder_retention(spark, data_dir):
     return bk.cardholder_retention(clean_transactions(spark, data_dir))
 
 
+def merchant_affinity(spark, data_dir):
+    """Which merchants share cardholders, and how large a part of them."""
+    return bk.merchant_affinity(bk.valid_transactions(model_transactions(spark, data_dir)))
+
+
 def persons_history(spark, data_dir):
     """Which name, age and salary each cardholder id was sent with, from when to when."""
     return bk.persons_history(read_table(spark, data_dir, "bank_feed"))
@@ -558,6 +563,12 @@ def risk_csv_ingest(spark, data_dir):
     return spark.read.parquet(pipelines.ingest_risk_lines(risk_lines(spark, data_dir), out))
 
 
+def incremental_risk_upsert(spark, data_dir):
+    """The bureau table brought up to date with the delivered files."""
+    out = new_folder(spark, "riesgo_al_dia")
+    return spark.read.parquet(pipelines.update_risk(risk_table(spark, data_dir), risk_lines(spark, data_dir), out))
+
+
 def risk_csv_bad_lines(spark, data_dir):
     return landed.csv_bad_lines(risk_lines(spark, data_dir), pipelines.RISK_CSV_COLUMNS)
 

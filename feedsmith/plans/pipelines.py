@@ -233,6 +233,26 @@ def ingest_risk_lines(lines: DataFrame, out_dir: str, mode: str = "errorifexists
     return f"{out_dir}/riesgo"
 
 
+def update_risk(risk: DataFrame, lines: DataFrame, out_dir: str) -> str:
+    """Apply delivered bureau files to the bureau table; returns the new table's path.
+
+    The last good line of a client, by file name and then line number, replaces
+    all that the table holds of the client. Lines without an id change nothing,
+    nor do bad lines, which are written to ``cuarentena``. Applying the same
+    files again changes nothing.
+    """
+    good = landed.parse_csv_lines(landed.csv_good_lines(lines, RISK_CSV_COLUMNS), RISK_CSV_COLUMNS)
+    last = F.max_by(F.struct(*bk.RISK_COLUMNS[1:]), F.struct("file_name", "line_no")).alias("r")
+    sent = good.filter("ID_CLIENTE is not null").groupBy(F.col("ID_CLIENTE").cast("bigint").alias("ID_CLIENTE")).agg(last)
+    kept = risk.withColumn("ID_CLIENTE", F.col("ID_CLIENTE").cast("bigint")).join(sent.select("ID_CLIENTE"), "ID_CLIENTE", "left_anti")
+    table = sent.select("ID_CLIENTE", "r.*").unionByName(kept.select(*bk.RISK_COLUMNS))
+    run_together(
+        lambda: table.write.parquet(f"{out_dir}/riesgo"),
+        lambda: landed.csv_bad_lines(lines, RISK_CSV_COLUMNS).write.parquet(f"{out_dir}/cuarentena"),
+    )
+    return f"{out_dir}/riesgo"
+
+
 def run_from_files(spark: SparkSession, feed_lines: DataFrame, risk_lines: DataFrame, out_dir: str) -> JobResult:
     """The reports straight from landed files: the JSON-lines feed (malformed
     lines quarantined) and the ``;`` bureau CSV, then the plain job's rules."""

@@ -169,6 +169,20 @@ def compact_daily_totals(spark: SparkSession, out: str, upto_batch: int) -> str:
     return path
 
 
+def _dated(feed: DataFrame) -> DataFrame:
+    """Flat feed rows with a readable purchase date, and whether it lies more
+    than a day after the row's arrival, which no real purchase does."""
+    flat = feed.select("RECIBIDO", *[F.col(p) for p in bk.FLAT_PATHS]).withColumn("event_time", F.to_timestamp(bk.purchase_date()))
+    ahead = F.coalesce(F.col("event_time") > F.col("RECIBIDO") + F.expr("INTERVAL 1 DAY"), F.lit(True))
+    return flat.filter("event_time is not null").withColumn("adelantada", ahead)
+
+
+def stream_future_dated(feed: DataFrame, out: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
+    """Set aside the purchases that ``windowed_merchant_totals`` leaves out as dated after their arrival."""
+    rejects = _dated(feed).filter("adelantada").drop("event_time", "adelantada")
+    return _run(rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out), until_done)
+
+
 def windowed_merchant_totals(
     feed: DataFrame,
     out: str,
@@ -181,14 +195,13 @@ def windowed_merchant_totals(
     Event time is the purchase date. The watermark trails the latest
     purchase date seen by ``lateness``; a day's totals are emitted once,
     when the watermark passes the end of the day, and records for a day
-    already closed are dropped. Copies of a transaction within the allowance
+    already closed are dropped. A purchase dated after its arrival would close
+    all days before it, so such rows stay out (``stream_future_dated`` keeps
+    them). Copies of a transaction within the allowance
     count once. State stays bounded by the allowance, unlike the
     never-closing totals of ``stream_merchant_daily_totals``.
     """
-    flat = bk.flatten_feed(feed)
-    tx = bk.valid_transactions(bk.model_transactions(flat)).withColumn(
-        "event_time", F.to_timestamp(bk.purchase_date())
-    ).filter(F.col("event_time").isNotNull())
+    tx = bk.valid_transactions(_dated(feed).filter("not adelantada")).select(*bk.TX_COLUMNS, "event_time")
     deduped = tx.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(bk.TX_COLUMNS)
     daily = deduped.groupBy(F.window("event_time", "1 day"), "ID_EMPRESA").agg(
         F.count(F.lit(1)).alias("transacciones"), F.sum("MONTO").alias("monto_total")

@@ -65,6 +65,8 @@ CASES = {
     "compact_table": (jobs.compact_table, sql.FILTER_MERCHANT_AMOUNT_SQL),
     "null_flag": (jobs.null_flag, sql.NULL_FLAG_SQL),
     "persons_history": (jobs.persons_history, sql.PERSONS_HISTORY_SQL),
+    "merchant_affinity": (jobs.merchant_affinity, sql.MERCHANT_AFFINITY_SQL),
+    "incremental_risk_upsert": (jobs.incremental_risk_upsert, sql.INCREMENTAL_RISK_UPSERT_SQL),
     "cardholder_retention": (jobs.cardholder_retention, sql.CARDHOLDER_RETENTION_SQL),
     "stage_parquet": (jobs.stage_parquet, sql.CLEAN_TRANSACTIONS_SQL),
     "checkpoint_table": (jobs.checkpoint_table, sql.JOIN_COMPANY_SQL),

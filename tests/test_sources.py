@@ -51,6 +51,16 @@ def test_whole_file_lines_keep_numbers_and_breaks(spark, tmp_path):
     assert got == [("a.jsonl", 1, "uno"), ("a.jsonl", 2, "dos"), ("a.jsonl", 3, ""), ("a.jsonl", 4, "tres"), ("b.jsonl", 1, "solo")]
 
 
+def test_lines_of_a_file_read_in_blocks_are_numbered_on(spark, tmp_path):
+    lines = [f"linea {i} " + "x" * (i % 7) for i in range(300)]
+    _write(tmp_path / "txt", "grande.txt", "\n".join(lines))
+    _write(tmp_path / "txt", "vacio.txt", "")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    got = sorted(tuple(r) for r in landed.read_landed_text(spark, str(tmp_path / "txt")).collect())
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [("grande.txt", i + 1, line) for i, line in enumerate(lines)]
+
+
 def test_report_round_trip_keeps_numbers_and_types(spark, tmp_path):
     rows = [(1, "Ana  ", 30, 1000.0, None, 7, "Amazon", "2024-01-01", 1.0e7)]
     df = spark.createDataFrame(rows, bk.REPORT_SCHEMA)

@@ -106,3 +106,14 @@ def test_readers_skip_what_a_stopped_write_left(spark, tmp_path):
     spark.range(1).write.options(**unmarked).parquet(f"{folder}/version=1/attempt=a")
     spark.range(2).write.options(**unmarked).parquet(f"{folder}/version=2/attempt=a")
     assert fs.latest_version(spark, folder).count() == 5
+
+
+def test_a_date_far_ahead_closes_no_day(spark):
+    landing, out = new_folder(spark, "llegadas_prueba"), new_folder(spark, "ventana_prueba")
+    batches = [[_record(1, 1, 10, "2024-01-01", 600.0), _record(1, 1, 11, "2124-01-01", 5.0)], [_record(2, 1, 12, "2024-01-02", 70.0)], [_record(20, 1, 13, "2024-01-20", 1.0)]]
+    for batch in batches:
+        spark.createDataFrame(batch, bk.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    fs.windowed_merchant_totals(fs.read_feed_stream(spark, landing), f"{out}/t", f"{out}/c")
+    fs.stream_future_dated(fs.read_feed_stream(spark, landing), f"{out}/r", f"{out}/rc")
+    assert sorted((str(r.dia), r.monto_total) for r in spark.read.parquet(f"{out}/t").collect()) == [("2024-01-01", 600.0), ("2024-01-02", 70.0)]
+    assert [r.ID_PERSONA for r in spark.read.parquet(f"{out}/r").collect()] == [11]
