@@ -68,7 +68,7 @@ def connected(links: DataFrame) -> DataFrame:
 
     Alternates two steps that hang every node's neighbours on the smallest
     neighbour, larger nodes first, until all hang on their root. A node's links
-    are never gathered in one place.
+    are joined as a stream and never held together in memory.
     """
     links = stage(links.toDF("a", "b").mapInArrow(_thin, "a long, b long"), "links")
     while not _settled(links):
