@@ -3,7 +3,8 @@
 A reply often repeats what it answers, each line behind one more ``>``. Quoted
 passages are hashed without their markers, white space and case, and joined to
 the message that wrote them. That gives every reply its parent, and the quotes
-can go: what remains is each message's own text, in reply order.
+can go: what remains is each message's own text, in reply order. Where several
+messages wrote the same words, the deeper quote beside them tells which is meant.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from feedsmith.llm.components import connected
 MARKS = re.compile(r"^(?:[ \t]*>)*[ \t]?")
 # A line such as "On 3 May, Ana wrote:" that announces a quote.
 ANNOUNCES = re.compile(r"^On .*wrote:\s*$")
+QUOTE = ("passage", "key", "size")
 
 
 def passages(text: str) -> list[tuple[int, str]]:
@@ -41,9 +43,21 @@ def passages(text: str) -> list[tuple[int, str]]:
     return [(level, "\n".join(lines)) for level, lines in found]
 
 
-def passage_key(passage: str) -> int:
+def passage_key(*passages: str) -> int:
     """Equal for passages that differ only in white space and case."""
-    return xxhash.xxh3_64_intdigest(" ".join(passage.lower().split())) - 2**63
+    return xxhash.xxh3_64_intdigest("\n".join(" ".join(p.lower().split()) for p in passages)) - 2**63
+
+
+def keys_at(parts: list[tuple[int, str]], level: int) -> set[tuple[int, int, int]]:
+    """Passage, key and size of every passage at ``level``: once by its words
+    alone, and once with each passage beside it that is quoted one level deeper."""
+    found = set()
+    for i, (own, passage) in enumerate(parts):
+        if own == level:
+            answered = [q for deeper, q in parts[max(i - 1, 0) : i + 2] if deeper == level + 1]
+            alone = passage_key(passage)
+            found |= {(alone, key, len(passage)) for key in (alone, *(passage_key(passage, q) for q in answered))}
+    return found
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,14 +66,14 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text").to_pylist():
             parts = passages(text or "")
             follows = [level for level, _ in [*parts, (0, "")][1:]]
-            kept = [p for (level, p), after in zip(parts, follows, strict=True) if level == 0 and not (after and ANNOUNCES.match(p))]
-            own.append("\n\n".join(kept))
-            wrote.append(sorted({passage_key(p) for p in kept}))
-            quotes.append(sorted({(passage_key(p), len(p)) for level, p in parts if level == 1}))
+            parts = [(level, p) for (level, p), after in zip(parts, follows, strict=True) if not (after > level and ANNOUNCES.match(p))]
+            own.append("\n\n".join(p for level, p in parts if level == 0))
+            wrote.append(sorted({key for _, key, _ in keys_at(parts, 0)}))
+            quotes.append(sorted(keys_at(parts, 1)))
             depth.append(max((level for level, _ in parts), default=0))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("sent"), pa.array(own, pa.string()), pa.array(wrote, pa.list_(pa.int64())),
-             pa.array([[{"key": k, "size": n} for k, n in q] for q in quotes], pa.list_(pa.struct([("key", pa.int64()), ("size", pa.int64())]))),
+             pa.array([[dict(zip(QUOTE, q, strict=True)) for q in found] for found in quotes], pa.list_(pa.struct([(c, pa.int64()) for c in QUOTE]))),
              pa.array(depth, pa.int32())],
             ["id", "sent", "own", "wrote", "quotes", "depth"],
         )
@@ -73,20 +87,22 @@ def build_conversations(messages: DataFrame, message_id: str = "message_id", sen
     0, and the text without quotes. ``message_id`` and ``sent`` are whole
     numbers; a message can only answer an earlier one. Of several messages
     quoted, the parent is the one quoted most, by characters, then the latest.
-    A passage that more than one message wrote tells nothing about which was
-    meant and links none. A null text is empty. Rows that repeat an id count
-    as one message, and rows without an id or time are left out: they have no
-    place in an order.
+    A passage that more than one message wrote links to the one that wrote it
+    beside the same deeper quote, and to none if that leaves several. A null
+    text is empty. Rows that repeat an id count as one message, and rows without
+    an id or time are left out: they have no place in an order.
     """
     rows = messages.select(F.col(message_id).cast("long").alias("id"), F.col(sent).cast("long").alias("sent"), F.col(text).alias("text"))
     once = rows.filter("id is not null and sent is not null").groupBy("id").agg(F.min(F.struct("sent", "text")).alias("m")).select("id", "m.*")
-    schema = "id long, sent long, own string, wrote array<long>, quotes array<struct<key: long, size: long>>, depth int"
+    schema = "id long, sent long, own string, wrote array<long>, quotes array<struct<passage: long, key: long, size: long>>, depth int"
     parsed = stage(once.mapInArrow(_parse, schema), "messages")
 
     wrote = parsed.select(F.explode("wrote").alias("key"), "id", "sent")
     authors = wrote.groupBy("key").agg(F.min(F.struct("sent", "id")).alias("by"), F.count(F.lit(1)).alias("n")).filter("n = 1").select("key", "by")
     quoted = parsed.select("id", "sent", F.explode("quotes").alias("q")).select("id", "sent", "q.*")
-    votes = quoted.join(authors, "key").filter("by.sent < sent").groupBy("id", "by").agg(F.sum("size").alias("size"))
+    # A passage found by several keys counts once.
+    size = F.aggregate(F.collect_set(F.struct("passage", "size")), F.lit(0).cast("long"), lambda a, x: a + x["size"])
+    votes = quoted.join(authors, "key").filter("by.sent < sent").groupBy("id", "by").agg(size.alias("size"))
     parents = stage(votes.groupBy("id").agg(F.max(F.struct("size", "by"))["by"]["id"].alias("parent_id")), "parents")
 
     roots = connected(parents.select("id", "parent_id")).withColumnRenamed("node", "id")

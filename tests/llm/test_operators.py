@@ -223,10 +223,12 @@ def test_replies_follow_what_they_quote(spark):
         (5, 1, "Shall we meet?\nOn Monday perhaps."), (7, 2, "Monday is fine.\n\nOn 3 May, Ana wrote:\n> Shall we  meet?\n> On monday perhaps."),
         (6, 3, "> Monday is fine.\n>\n> > Shall we meet? On Monday perhaps.\nGood."), (8, 4, "Thanks"), (9, 5, "Thanks"), (10, 6, "> Thanks\nWelcome"),
         (11, 0, "> Good."), (12, 7, None), (None, 8, "lost"), (12, 7, None),
+        (13, 8, "> Good.\nThanks"), (14, 9, "> Thanks\n> > Good.\nYou are welcome"),
     ]
     got = _by_id(build_conversations(spark.createDataFrame(rows, "message_id BIGINT, sent BIGINT, text STRING")), "message_id", "conversation_id", "position", "parent_id", "text")
     assert got[5][:3] == (5, 0, None) and got[7] == (5, 1, 5, "Monday is fine.") and got[6] == (5, 2, 7, "Good.")
-    assert got[10][:3] == (10, 0, None) and got[11] == (11, 0, None, "") and got[12] == (12, 0, None, "") and len(got) == 8
+    assert got[10][:3] == (10, 0, None) and got[11] == (11, 0, None, "") and got[12] == (12, 0, None, "") and len(got) == 10
+    assert got[13] == (5, 3, 6, "Thanks") and got[14] == (5, 4, 13, "You are welcome")
 
 
 def test_empty_tables_give_empty_results(docs, spark):
