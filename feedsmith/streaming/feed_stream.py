@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsmith.operators import profile, rules
+from feedsmith.operators.layout import stage_parquet
 from feedsmith.plans import banking as bk
 from feedsmith.session import is_complete, new_attempt, path_exists
 
@@ -220,15 +221,9 @@ def windowed_merchant_totals(
 
 # ------------------------------------------------------ merged dimensions
 
-def upsert_batch(
-    spark: SparkSession,
-    batch_flat: DataFrame,
-    state: str,
-    version: int,
-    entity: str,
-) -> DataFrame:
+def upsert_batch(batch_flat: DataFrame, state: str, version: int, entity: str) -> None:
     """Merge one arrival batch into the cardholder or merchant table kept
-    under ``state`` and return the current clean table.
+    under ``state``; ``current_table`` reads it.
 
     The batch's own first row per id is appended to the change log
     (``cambios``, one attempt folder per batch); taking the first is
@@ -241,7 +236,6 @@ def upsert_batch(
     first = rules.first_row_struct(cols, [key], order)
     batch_best = batch_flat.select(*cols).groupBy(key).agg(F.min(first).alias("_best"))
     batch_best.write.parquet(new_attempt(f"{state}/cambios/batch={version}"))
-    return current_table(spark, state, entity)
 
 
 def _entity(entity: str) -> tuple[list[str], str, list[str]]:
@@ -298,11 +292,14 @@ def _log_since_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return snapshot.unionByName(later)
 
 
-def current_table(spark: SparkSession, out: str, entity: str, clean: bool = True) -> DataFrame:
+def current_table(spark: SparkSession, out: str, entity: str, clean: bool = True, only: DataFrame | None = None) -> DataFrame:
     """The table maintained by ``stream_upsert``: one survivor per id, then
-    (with ``clean``) validated like the batch cleaning rules."""
+    (with ``clean``) validated like the batch cleaning rules. ``only`` names the
+    ids wanted, in a column called like the key."""
     cols, key, _ = _entity(entity)
     log = _log_since_snapshot(spark, out)
+    if only is not None:
+        log = log.join(only, key, "left_semi")
     best = log.groupBy(key).agg(F.min("_best").alias("_best"))
     survivors = rules.unpack_first_row(best, "_best", cols, [key])
     if not clean:
@@ -335,33 +332,57 @@ def stream_segment_reports(
     """Keep the three segment reports current as records arrive.
 
     Per batch: cardholder and merchant survivors are merged through their
-    change logs (see ``upsert_batch``); transactions that can reach a report
-    (valid, MONTO above the report minimum) are appended as a batch part;
-    then the reports are rebuilt from those tables and the fixed bureau
-    table and written as a new version. A later record can change or remove
-    earlier report rows, because it can change a survivor.
+    change logs (see ``upsert_batch``), and purchases that can reach a report
+    (valid, MONTO above the report minimum) are appended. A later record can
+    change or remove earlier report rows, because it can change a survivor. So
+    the report rows are worked out again for the cardholders in the batch and
+    for those with purchases at a merchant that gained or lost the report's
+    name, and appended as their newest state; nobody else's are touched.
+    ``current_reports`` reads the reports.
     """
     spark = feed.sparkSession
     scored = bk.weighted_risk(risk)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         flat = bk.flatten_feed(batch)
-        persons = upsert_batch(spark, flat, f"{state}/personas", batch_id, "persons")
-        companies = upsert_batch(spark, flat, f"{state}/empresas", batch_id, "companies")
-        candidates = bk.valid_transactions(bk.model_transactions(flat)).filter(
-            F.col("MONTO") > bk.REPORT_MIN_AMOUNT
-        )
-        candidates.write.parquet(new_attempt(f"{state}/transacciones/batch={batch_id}"))
-        tx_all = spark.read.parquet(f"{state}/transacciones").filter(F.col("batch") <= batch_id)
+        upsert_batch(flat, f"{state}/personas", batch_id, "persons")
+        upsert_batch(flat, f"{state}/empresas", batch_id, "companies")
+        candidates = bk.valid_transactions(bk.model_transactions(flat)).filter(F.col("MONTO") > bk.REPORT_MIN_AMOUNT)
+        candidates.dropDuplicates().write.parquet(new_attempt(f"{state}/transacciones/batch={batch_id}"))
+        purchases = spark.read.parquet(f"{state}/transacciones").filter(F.col("batch") <= batch_id).select(*bk.TX_COLUMNS)
+
+        renamed = purchases.join(_renamed(spark, f"{state}/empresas", batch_id), "ID_EMPRESA", "left_semi")
+        touched = flat.select("ID_PERSONA").union(renamed.select("ID_PERSONA")).filter("ID_PERSONA is not null").distinct()
+        touched = stage_parquet(touched, "tocados", state)
+        persons = current_table(spark, f"{state}/personas", "persons", only=touched)
+        companies = current_table(spark, f"{state}/empresas", "companies").filter(F.col("NOMBRE_EMPRESA") == bk.REPORT_MERCHANT)
         # Copies from a replayed batch's attempts fall away with the duplicates.
-        tx = tx_all.select(*bk.TX_COLUMNS).dropDuplicates()
-        filtered = bk.filter_merchant_amount(bk.wide_table(tx, persons, companies, scored))
-        bk.reports_union(filtered).write.parquet(_version_path(f"{state}/reportes", batch_id))
+        tx = purchases.join(touched, "ID_PERSONA", "left_semi").join(companies, "ID_EMPRESA", "left_semi").dropDuplicates()
+        rows = bk.reports_union(bk.filter_merchant_amount(bk.wide_table(tx, persons, companies, scored)))
+        # A cardholder without report rows leaves one without a report, which replaces earlier ones.
+        newest = touched.join(rows, "ID_PERSONA", "left").withColumn("lote", F.lit(batch_id))
+        newest.write.parquet(new_attempt(f"{state}/reportes/batch={batch_id}"))
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     return _run(writer, until_done)
 
 
+def _renamed(spark: SparkSession, companies: str, batch_id: int) -> DataFrame:
+    """Merchants that batch ``batch_id`` gave the report's name or took it from."""
+    log = _log_since_snapshot(spark, companies)
+    named = lambda best: F.coalesce(best["v_NOMBRE_EMPRESA"] == bk.REPORT_MERCHANT, F.lit(False))
+    before = F.min(F.when(F.col("batch") < batch_id, F.col("_best")))
+    both = log.groupBy("ID_EMPRESA").agg(before.alias("before"), F.min("_best").alias("after"))
+    return both.filter(named(F.col("before")) != named(F.col("after"))).select("ID_EMPRESA")
+
+
+def current_reports(spark: SparkSession, state: str) -> DataFrame:
+    """The report rows kept by ``stream_segment_reports``: each cardholder's newest."""
+    log = _committed(spark, f"{state}/reportes", "batch")
+    newest = log.groupBy("ID_PERSONA").agg(F.max("lote").alias("lote"))
+    return log.filter("REPORTE is not null").join(newest, ["ID_PERSONA", "lote"], "left_semi").select("REPORTE", *bk.WIDE_COLUMNS)
+
+
 # ------------------------------------------------------- landed JSON lines
 
 def stream_feed_json_ingest(

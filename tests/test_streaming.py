@@ -73,10 +73,27 @@ def test_live_reports_follow_survivor_changes(spark):
     out = new_folder(spark, "reportes_prueba")
     risk = spark.createDataFrame([(10, 0.5, 0.5, 0.5), (12, 0.1, 0.1, 0.1)], bk.RISK_SCHEMA)
     fs.stream_segment_reports(fs.read_feed_stream(spark, landing), risk, out, f"{out}/c")
-    got = fs.latest_version(spark, f"{out}/reportes").select("REPORTE", "ID_PERSONA", "MONTO").collect()
+    got = fs.current_reports(spark, out).select("REPORTE", "ID_PERSONA", "MONTO").collect()
     assert sorted(got) == [(1, 10, 600.0)]
 
 
+def test_a_renamed_merchant_changes_reports_of_cardholders_outside_the_batch(spark):
+    out, landing = new_folder(spark, "reportes_prueba"), new_folder(spark, "llegadas_prueba")
+    risk = spark.createDataFrame([(p, 0.5, 0.5, 0.5) for p in (10, 11, 12)], bk.RISK_SCHEMA)
+    named = lambda name, r: (r[0], (r[1][0], name), *r[2:])
+    batches = [
+        [_record(1, 1, 10, "2024-01-01", 600.0), named("Zeta", _record(1, 3, 11, "2024-01-01", 900.0))],
+        [named("Amazon", _record(2, 3, 12, "2024-01-02", 5.0))],  # names cardholder 11's merchant
+        [named("AAA", _record(3, 1, 12, "2024-01-03", 5.0))],  # takes the name from cardholder 10's
+    ]
+    seen = []
+    for batch in batches:
+        spark.createDataFrame(batch, bk.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        fs.stream_segment_reports(fs.read_feed_stream(spark, landing), risk, out, f"{out}/c")
+        seen.append(sorted(r.ID_PERSONA for r in fs.current_reports(spark, out).collect()))
+    assert seen == [[10], [10, 11], [11]]
+
+
 def test_compacted_survivor_log_reads_the_same(spark):
     landing = _land(spark)
     out = new_folder(spark, "compacta_prueba")
