@@ -141,11 +141,11 @@ class SignatureTree:
             keep = (100 * high[a] >= percent * low[b]) & (100 * high[b] >= percent * low[a])
             a, b = a[keep], b[keep]
             keep = np.zeros(len(a), bool)
-            for at in range(0, len(a), 65536):
-                x, y = a[at : at + 65536], b[at : at + 65536]
+            for at in range(0, len(a), 8192):
+                x, y = a[at : at + 8192], b[at : at + 8192]
                 most = np.bitwise_count(maps[x] & maps[y]).sum(1) + np.minimum(hidden[x], hidden[y])
                 most = np.minimum(most, np.minimum(high[x], high[y]))
-                keep[at : at + 65536] = most * (100 + percent) >= percent * (low[x] + low[y])
+                keep[at : at + 8192] = most * (100 + percent) >= percent * (low[x] + low[y])
             a, b = a[keep], b[keep]
         return a[a < b], b[a < b]
 
