@@ -1,12 +1,15 @@
 """Quality rules whose cutoffs keep good documents with a stated guarantee.
 
-A rule rejects documents whose measure lies above a cutoff. Cutoffs are not
-set by hand: labelled documents are halved by a hash of their id. Quantiles of
-one half propose cutoffs; on the other half, per stratum, an exact binomial
-test must show that a cutoff wrongly rejects at most ``max_loss`` of the good
-documents. The tests share one error probability (Bonferroni), so with
-probability ``1 - error`` all chosen cutoffs hold at once. A stratum with too
-few labelled documents proves nothing, and its rules then reject nothing.
+A rule rejects documents in which any measure lies above its cutoff. Cutoffs
+are not set by hand: a quarter of the labelled good documents, picked by a hash
+of their id, proposes cutoffs for all measures together, in steps from loose to
+strict. On the others, per stratum, an exact binomial test must show that a step
+wrongly rejects at most ``max_loss`` of the good documents. A step loses all that
+looser ones lose, so testing them in order costs no error, and only the strata
+share it (Bonferroni): with probability ``1 - error`` all rules hold at once.
+
+A stratum with too few labels to prove a rule takes one that is proven on all
+strata together, loosened to what its own good documents need.
 """
 
 from __future__ import annotations
@@ -29,7 +32,12 @@ MEASURES = {
     "repeated_line_share": "n_dup_lines / n_lines",
     "mean_word_length": "word_chars / n_words",
 }
-QUANTILES = (0.5, 0.7, 0.8, 0.85, 0.9, 0.925, 0.95, 0.96, 0.97, 0.98, 0.985, 0.99, 0.995)
+# How long words are depends on the language, so this measure's cutoffs hold only where they were proven.
+OF_THE_STRATUM = "mean_word_length"
+# Steps from loose to strict: first above the highest good value, by parts of its distance
+# from the median, then at quantiles that lose these parts of the allowed loss.
+ABOVE = (1.0, 0.5, 0.25, 0.1)
+LOST = (0.0, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8, 1.0)
 
 
 def bound(value: Column, use) -> Column:
@@ -113,44 +121,55 @@ def binomial_tail(k: Column, n: Column, p: float, terms: int = 20_000) -> Column
     return F.least(F.lit(1.0), F.exp(log_top) * F.aggregate(steps, zero, add, rest))
 
 
-def _long(measured: DataFrame, *keep: str) -> DataFrame:
-    """One row per document and measure; measures that do not apply are left out."""
-    named = F.map_from_arrays(
-        F.array(*[F.lit(m) for m in MEASURES]), F.array(*[F.try_divide(*map(F.col, e.split(" / "))) for e in MEASURES.values()])
-    )
-    return measured.select(*keep, F.explode(named).alias("measure", "value")).filter("value is not null")
+def _values() -> dict[str, Column]:
+    """The measures of a document; null where one does not apply."""
+    return {name: F.try_divide(*map(F.col, ratio.split(" / "))) for name, ratio in MEASURES.items()}
+
+
+def _steps(value: Column, max_loss: float) -> Column:
+    """Cutoffs for ``value``, from loose to strict."""
+    found = F.percentile_approx(value, [0.5, *(1 - max_loss * x for x in LOST)], 10_000)
+    above = lambda q: F.array(*[q[1] + (q[1] - q[0]) * x for x in ABOVE])
+    return bound(found, lambda q: F.concat(above(q), F.slice(q, 2, len(LOST))))
 
 
-def safe_cutoffs(labelled: DataFrame, max_loss: float, error: float) -> DataFrame:
-    """``stratum, measure, cutoff``: the strictest cutoffs proven safe.
+def safe_cutoffs(good: DataFrame, max_loss: float, error: float) -> DataFrame:
+    """``pooled, stratum, cutoffs, needed``: the strictest cutoffs proven safe, by measure.
 
-    ``labelled`` holds measured documents with ``doc_id``, ``stratum`` and
-    ``good``. The allowed loss is shared equally by the measures, so all rules
-    together keep it too.
+    ``good`` holds measured good documents with ``doc_id`` and ``stratum``. One
+    row is ``pooled``, for all strata together. ``cutoffs`` is null where none is
+    proven, and ``needed`` has the values that ``1 - max_loss`` of the stratum's good
+    documents do not exceed.
     """
-    values = _long(labelled, "stratum", "good", (F.pmod(F.xxhash64("doc_id", F.lit("holdout")), F.lit(2)) == 0).alias("held"))
-    proposed = (
-        values.filter("not held")
-        .groupBy("stratum", "measure")
-        .agg(F.percentile_approx("value", list(QUANTILES), 10_000).alias("cutoffs"))
-        .select("stratum", "measure", F.array_distinct("cutoffs").alias("cutoffs"))
+    scopes = F.array(F.struct(F.lit(False).alias("pooled"), "stratum"), F.struct(F.lit(True).alias("pooled"), F.lit(None).alias("stratum")))
+    tested = F.pmod(F.xxhash64("doc_id", F.lit("holdout")), F.lit(4)) > 0
+    values = good.select("stratum", tested.alias("tested"), *[v.alias(name) for name, v in _values().items()])
+    values = stage(values.withColumn("scope", F.explode(scopes)).drop("stratum"), "quality_labels")
+    proposed = values.groupBy("scope").agg(
+        *[_steps(F.when(~F.col("tested"), F.col(name)), max_loss).alias(f"{name}_steps") for name in MEASURES],
+        F.create_map(*[x for name in MEASURES for x in (F.lit(name), F.percentile_approx(name, 1 - max_loss, 10_000))]).alias("needed"),
     )
-    loss = max_loss / len(MEASURES)
-    # A row adds one to each cutoff below its value: at most as many sums as there are quantiles.
-    held = values.filter("held and good").join(
-        proposed.withColumnRenamed("stratum", "_stratum").withColumnRenamed("measure", "_measure"),
-        F.col("stratum").eqNullSafe(F.col("_stratum")) & (F.col("measure") == F.col("_measure")),
+    proposed = stage(proposed.withColumn(f"{OF_THE_STRATUM}_steps", F.when(~F.col("scope.pooled"), F.col(f"{OF_THE_STRATUM}_steps"))), "quality_steps")
+
+    steps = len(ABOVE) + len(LOST)
+    passed = lambda name: F.coalesce(F.size(F.filter(f"{name}_steps", lambda cutoff: cutoff >= F.col(name))), F.lit(steps))
+    held = values.filter("tested").join(F.broadcast(proposed.drop("needed").withColumnRenamed("scope", "_scope")), F.col("scope").eqNullSafe(F.col("_scope")))
+    held = held.select("scope", F.least(*[F.when(F.col(name).isNotNull() & F.col(f"{name}_steps").isNotNull(), passed(name)).otherwise(steps) for name in MEASURES]).alias("passed"))
+    lost = F.array(*[F.count_if(F.col("passed") <= i) for i in range(steps)])
+    tests = held.groupBy("scope").agg(F.count(F.lit(1)).alias("n"), lost.alias("lost"))
+    # Strata in which even a rule that loses nothing would prove nothing are not tested and take no share of the error.
+    tests = tests.filter(F.col("n") * math.log1p(-max_loss) <= math.log(error)).withColumn("tests", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))))
+    proven = (
+        tests.select("scope", "n", "tests", F.posexplode("lost").alias("step", "k"))
+        .filter(F.col("k") <= F.col("n") * max_loss)
+        .filter(binomial_tail(F.col("k"), F.col("n"), max_loss) <= F.lit(error) / F.col("tests"))
+        .groupBy("scope")
+        .agg(F.max("step").alias("step"))
+        .withColumnRenamed("scope", "_scope")
     )
-    lost = [F.sum(F.when(F.col("value") > F.get("cutoffs", F.lit(i)), 1).otherwise(0)).alias(f"k{i}") for i in range(len(QUANTILES))]
-    tests = held.groupBy("stratum", "measure", "cutoffs").agg(F.count(F.lit(1)).alias("n"), F.array(*[x for x in lost]).alias("lost"))
-    each = tests.select("stratum", "measure", "n", F.explode(F.arrays_zip("cutoffs", "lost")).alias("t")).filter("t.cutoffs is not null")
-    n_tests = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
-    return (
-        each.select("stratum", "measure", "n", F.col("t.cutoffs").alias("cutoff"), F.col("t.lost").alias("k"), n_tests.alias("tests"))
-        .filter(F.col("k") <= F.col("n") * loss)
-        .filter(binomial_tail(F.col("k"), F.col("n"), loss) <= F.lit(error) / F.col("tests"))
-        .groupBy("stratum", "measure")
-        .agg(F.min("cutoff").alias("cutoff"))
+    cutoffs = F.create_map(*[x for name in MEASURES for x in (F.lit(name), F.get(f"{name}_steps", F.col("step")))])
+    return proposed.join(proven, F.col("scope").eqNullSafe(F.col("_scope")), "left").select(
+        "scope.*", F.when(F.col("step").isNotNull(), cutoffs).alias("cutoffs"), "needed"
     )
 
 
@@ -170,26 +189,30 @@ def judge_quality(
     it failed. ``base_failed`` means fewer than 10 words or more than 20% of
     them repeated. A null text has no words and fails. A null stratum is one
     of its own. ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad);
-    rows with a null in either are not used, and without labels only the base
-    rules reject. Repeated rows are judged alike.
+    rows with a null in either are not used. A stratum that can't prove a rule
+    of its own, or has no labels, takes the one proven on all strata together,
+    whose loss is bounded over all of them and not in each; if there are too few
+    labels for that too, only the base rules reject. Repeated rows are judged alike.
     """
     m = docs.select(F.col(doc_id).alias("doc_id"), F.col(stratum).alias("stratum"), measure(F.col(text)).alias("m"))
     measured = stage(m.select("doc_id", "stratum", "m.of_words.*", "m.of_lines.*", "m.n_symbols"), "quality_measures")
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     good = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    labelled = measured.filter(~base_failed).join(good, "doc_id")
-    rules = safe_cutoffs(labelled, max_loss, error).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
-    rules = rules.withColumnRenamed("stratum", "_stratum")
-    failed = F.array_compact(
-        F.array(
-            *[
-                F.when(F.try_divide(*map(F.col, e.split(" / "))) > F.element_at("cutoffs", F.lit(name)), F.lit(name))
-                for name, e in MEASURES.items()
-            ]
-        )
-    )
+    labelled = measured.filter(~base_failed).join(good.filter("good"), "doc_id")
+    rules = stage(safe_cutoffs(labelled, max_loss, error), "quality_rules")
+    own = rules.filter("not pooled").select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("own"), "needed")
+    # One row, also without labels.
+    pooled = rules.filter("pooled").agg(F.first("cutoffs").alias("shared"))
+
+    def cutoff(name: str) -> Column:
+        of = lambda column: F.element_at(column, F.lit(name))
+        loosened = F.when(of("shared").isNotNull(), F.greatest(of("shared"), of("needed")))
+        return F.when(F.col("own").isNotNull(), of("own")).otherwise(loosened)
+
+    failed = F.array_compact(F.array(*[F.when(value > cutoff(name), F.lit(name)) for name, value in _values().items()]))
     return (
-        measured.join(rules, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
+        measured.join(own, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
+        .crossJoin(F.broadcast(pooled))
         .withColumns({"base_failed": base_failed, "failed": failed})
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

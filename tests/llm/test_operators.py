@@ -174,6 +174,22 @@ def test_quality_counts_match_plain_loops(docs, texts, spark):
         assert got[i] == (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", t)), len(lines) - len(set(lines)), repeated, failed, not failed), i
 
 
+def test_few_labels_still_reject_junk(spark):
+    """One stratum proves its own rule, two are too small for that and one has no labels."""
+    rows = []
+    for i in range(1500):
+        lang = "en" if i < 1100 else "fr" if i < 1300 else "math" if i < 1400 else None
+        junk = i % 10 == 0
+        signs = "#$%#$%#$%" if junk else "<" if lang == "math" else ""
+        rows.append((i, " ".join(f"w{(i + 1) * k}" for k in range(1, 20)) + signs, lang, None if lang is None else int(not junk)))
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, quality INT")
+    got = _by_id(judge_quality(docs, docs.select("doc_id", "quality")), "doc_id", "base_failed", "kept")
+    kept = {lang: Counter((i % 10 == 0, got[i][1]) for i, _, of, _ in rows if of == lang) for lang in ("en", "fr", "math", None)}
+    assert not any(base for base, _ in got.values())
+    for lang, found in kept.items():
+        assert found[True, True] == 0 and found[False, False] <= 0.01 * found[False, True], lang
+
+
 def test_binomial_tail(spark):
     cases = [(0, 40), (1, 200), (3, 700), (20, 2500), (90, 10_000)]
     rows = spark.createDataFrame(cases, "k BIGINT, n BIGINT").select("k", "n", binomial_tail(F.col("k"), F.col("n"), 0.01).alias("p")).collect()
