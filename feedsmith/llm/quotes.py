@@ -4,7 +4,8 @@ A reply often repeats what it answers, each line behind one more ``>``. Quoted
 passages are hashed without their markers, white space and case, and joined to
 the message that wrote them. That gives every reply its parent, and the quotes
 can go: what remains is each message's own text, in reply order. Where several
-messages wrote the same words, the deeper quote beside them tells which is meant.
+messages wrote the same words, the deeper quote beside them tells which is meant,
+and if that leaves several too, the latest before the reply is taken.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsmith.llm.common import line_positions, stage
@@ -79,6 +80,29 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def earlier_writers(wrote: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``key, sent, first, latest`` for every key and time in ``quoted``: who wrote the key before that time.
+
+    ``wrote`` holds ``key``, ``sent`` and ``by``, which orders as ``sent`` does. Writers
+    are never paired with those who quote them: each key's times are laid in order
+    and cut into parts, as in ``line_positions``, so that common words need no large task.
+    """
+    nobody = F.lit(None).cast(wrote.schema["by"].dataType)
+    both = wrote.select("key", "sent", "by", F.lit(False).alias("asked")).unionByName(quoted.select("key", "sent", nobody.alias("by"), F.lit(True).alias("asked")))
+    times = both.groupBy("key", "sent").agg(F.min("by").alias("first"), F.max("by").alias("latest"), F.max("asked").alias("asked"))
+    times = stage(times.repartitionByRange("sent", "key").withColumn("part", F.spark_partition_id()), "passage_times")
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    parts, within = before(Window.partitionBy("key").orderBy("part")), before(Window.partitionBy("key", "part").orderBy("sent"))
+    totals = times.groupBy("key", "part").agg(F.min("first").alias("first"), F.max("latest").alias("latest"))
+    totals = totals.select("key", "part", F.min("first").over(parts).alias("_first"), F.max("latest").over(parts).alias("_latest"))
+    here = times.withColumns({"first": F.min("first").over(within), "latest": F.max("latest").over(within)})
+    return (
+        here.filter("asked").join(totals, ["key", "part"])
+        .select("key", "sent", F.coalesce("_first", "first").alias("first"), F.coalesce("latest", "_latest").alias("latest"))
+        .filter("latest is not null")
+    )
+
+
 def build_conversations(messages: DataFrame, message_id: str = "message_id", sent: str = "sent", text: str = "text") -> DataFrame:
     """Link replies to what they quote and order each conversation.
 
@@ -87,8 +111,9 @@ def build_conversations(messages: DataFrame, message_id: str = "message_id", sen
     0, and the text without quotes. ``message_id`` and ``sent`` are whole
     numbers; a message can only answer an earlier one. Of several messages
     quoted, the parent is the one quoted most, by characters, then the latest.
-    A passage that more than one message wrote links to the one that wrote it
-    beside the same deeper quote, and to none if that leaves several. A null
+    A passage that more than one earlier message wrote links to the one that wrote
+    it beside the same deeper quote, or else to the latest of them; passages with a
+    single earlier writer decide first, then those with the same deeper quote. A null
     text is empty. Rows that repeat an id count as one message, and rows without
     an id or time are left out: they have no place in an order.
     """
@@ -97,13 +122,14 @@ def build_conversations(messages: DataFrame, message_id: str = "message_id", sen
     schema = "id long, sent long, own string, wrote array<long>, quotes array<struct<passage: long, key: long, size: long>>, depth int"
     parsed = stage(once.mapInArrow(_parse, schema), "messages")
 
-    wrote = parsed.select(F.explode("wrote").alias("key"), "id", "sent")
-    authors = wrote.groupBy("key").agg(F.min(F.struct("sent", "id")).alias("by"), F.count(F.lit(1)).alias("n")).filter("n = 1").select("key", "by")
+    wrote = parsed.select(F.explode("wrote").alias("key"), "sent", F.struct("sent", "id").alias("by"))
     quoted = parsed.select("id", "sent", F.explode("quotes").alias("q")).select("id", "sent", "q.*")
-    # A passage found by several keys counts once.
-    size = F.aggregate(F.collect_set(F.struct("passage", "size")), F.lit(0).cast("long"), lambda a, x: a + x["size"])
-    votes = quoted.join(authors, "key").filter("by.sent < sent").groupBy("id", "by").agg(size.alias("size"))
-    parents = stage(votes.groupBy("id").agg(F.max(F.struct("size", "by"))["by"]["id"].alias("parent_id")), "parents")
+    clear = F.when(F.col("first") == F.col("latest"), 2).when(F.col("key") != F.col("passage"), 1).otherwise(0)
+    # A passage found by several keys counts once, for the clearest.
+    found = quoted.join(earlier_writers(wrote, quoted), ["key", "sent"]).groupBy("id", "passage", "size").agg(F.max(F.struct(clear.alias("clear"), F.col("latest").alias("by"))).alias("of"))
+    size = lambda least: F.sum(F.when(F.col("of.clear") >= least, F.col("size")).otherwise(0))
+    votes = found.groupBy("id", F.col("of.by").alias("by")).agg(F.array(size(2), size(1), size(0)).alias("sizes"))
+    parents = stage(votes.groupBy("id").agg(F.max(F.struct("sizes", "by"))["by"]["id"].alias("parent_id")), "parents")
 
     roots = connected(parents.select("id", "parent_id")).withColumnRenamed("node", "id")
     placed = (
@@ -111,8 +137,8 @@ def build_conversations(messages: DataFrame, message_id: str = "message_id", sen
         .withColumn("conversation_id", F.coalesce("root", "id"))
         .select("conversation_id", "id", "sent", "parent_id", "depth", "own")
     )
-    # Parts hold ranges of time, so that a long conversation is ordered in many tasks.
-    in_time = stage(placed.repartitionByRange("sent").withColumn("part", F.spark_partition_id()), "conversation_parts")
+    # Parts hold ranges of time, so that a long conversation is ordered in many tasks, also if much of it was sent at once.
+    in_time = stage(placed.repartitionByRange("sent", "id").withColumn("part", F.spark_partition_id()), "conversation_parts")
     ordered = line_positions(in_time, ["conversation_id"], F.col("part"), ["sent", "id"], F.lit(1), "position")
     return ordered.select(
         "conversation_id", "position", F.col("id").alias("message_id"), "parent_id", F.col("depth").alias("quote_depth"), F.col("own").alias("text")

@@ -243,10 +243,23 @@ def test_replies_follow_what_they_quote(spark):
     ]
     got = _by_id(build_conversations(spark.createDataFrame(rows, "message_id BIGINT, sent BIGINT, text STRING")), "message_id", "conversation_id", "position", "parent_id", "text")
     assert got[5][:3] == (5, 0, None) and got[7] == (5, 1, 5, "Monday is fine.") and got[6] == (5, 2, 7, "Good.")
-    assert got[10][:3] == (10, 0, None) and got[11] == (11, 0, None, "") and got[12] == (12, 0, None, "") and len(got) == 10
+    assert got[10] == (9, 1, 9, "Welcome") and got[11] == (11, 0, None, "") and got[12] == (12, 0, None, "") and len(got) == 10
     assert got[13] == (5, 3, 6, "Thanks") and got[14] == (5, 4, 13, "You are welcome")
 
 
+def test_repeated_words_keep_their_replies(spark):
+    """A conversation that occurs twice, and a signature that says less than the words above it."""
+    talk = ["Is it open?", "> Is it open?\nFrom nine.", "> From nine.\n> > Is it open?\nThanks"]
+    rows = [(10 * copy + i, 10 * copy + i, t) for copy in (1, 2) for i, t in enumerate(talk)]
+    signed = "\n\nAna of the long and winding road"
+    rows += [(30, 30, "Lunch?" + signed), (31, 31, "Rain." + signed), (32, 32, "> Lunch?\n>\n> Ana of the long and winding road\nYes")]
+    rows += [(40, 40, "Hello"), (41, 40, "Hello"), (42, 41, "> Hello\nOne"), (43, 41, "> Hello\nTwo")]
+    got = _by_id(build_conversations(spark.createDataFrame(rows, "message_id BIGINT, sent BIGINT, text STRING")), "message_id", "conversation_id", "position", "parent_id")
+    assert {i: got[i] for i in range(10, 13)} == {10: (10, 0, None), 11: (10, 1, 10), 12: (10, 2, 11)}
+    assert {i: got[i] for i in range(20, 23)} == {20: (20, 0, None), 21: (20, 1, 20), 22: (20, 2, 21)}
+    assert got[32] == (30, 1, 30) and got[42] == (41, 1, 41) and got[43] == (41, 2, 41)
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none, labels = docs.filter("doc_id < 0"), spark.createDataFrame([], "doc_id BIGINT, quality INT")
     store = write_store(none, tokenizer_file(), end_id=2)
