@@ -5,7 +5,8 @@ into equal blocks. Slot ``n`` of the mix takes the fractional part of ``n``
 times the golden ratio, a sequence that fills the unit interval evenly at
 every length, and the source whose share of the interval holds that point
 supplies the slot's next block, starting over when its line ends. Any stretch
-of the mix therefore holds the sources close to their targets.
+of the mix therefore holds the sources close to their targets. Slots that the
+sequence leaves a small source short of follow at the end.
 """
 
 from __future__ import annotations
@@ -77,13 +78,21 @@ def schedule(sources: DataFrame, block_words: int, max_repeats: int) -> DataFram
         "cell", F.explode(F.sequence(F.floor(F.col("lo") * CELLS), F.least(F.floor(F.col("hi") * CELLS), F.lit(CELLS - 1))))
     )
     total = wanted.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
-    # A few more slots than needed, so that sources the sequence serves late still get theirs.
-    points = sources.sparkSession.range(total + total // 64 + 64 if total else 0).select(
+    # A few more slots than needed, so that most sources the sequence serves late still get theirs in turn.
+    length = total + total // 64 + 64 if total else 0
+    points = sources.sparkSession.range(length).select(
         F.col("id").alias("slot"), _point(F.col("id")).alias("u")
     )
     drawn = points.withColumn("cell", F.floor(F.col("u") * CELLS)).join(cells, "cell").filter("u >= lo and u < hi")
     ranked = line_positions(drawn, ["source_no"], F.floor(F.col("slot") / 4096), ["slot"], F.lit(1), "rank")
-    return ranked.filter("rank < slots").select("slot", "source_no", (F.col("rank") % F.col("blocks")).alias("block"))
+    served = drawn.groupBy("source_no").agg(F.count(F.lit(1)).alias("served"))
+    short = spans.join(served, "source_no", "left").withColumn("served", F.coalesce("served", F.lit(0))).filter("served < slots")
+    at = F.lit(length) + F.sum(F.col("slots") - F.col("served")).over(line) - F.col("slots")
+    late = short.withColumn("at", at).withColumn("rank", F.explode(F.sequence("served", F.col("slots") - 1)))
+    every = ranked.filter("rank < slots").select("slot", "source_no", "rank", "blocks").unionByName(
+        late.select((F.col("at") + F.col("rank")).alias("slot"), "source_no", "rank", "blocks")
+    )
+    return every.select("slot", "source_no", (F.col("rank") % F.col("blocks")).alias("block"))
 
 
 def mix_sources(

@@ -19,7 +19,7 @@ from feedsmith.llm import shingle_join
 from feedsmith.llm.components import connected
 from feedsmith.llm.jobs import tokenizer_file
 from feedsmith.llm.language_model import ESTIMATES, HELD_OUT, WEIGHTS, score_texts
-from feedsmith.llm.mixing import mix_sources
+from feedsmith.llm.mixing import mix_sources, schedule
 from feedsmith.llm.packing import pack_documents
 from feedsmith.llm.perfect_hash import PerfectHash
 from feedsmith.llm.quality import binomial_tail, judge_quality
@@ -211,6 +211,13 @@ def test_mix_meets_targets(spark):
         assert t <= 3 * size[s] and taken[s] == pytest.approx(t, rel=0.08)
 
 
+def test_small_sources_get_all_their_slots(spark):
+    rows = [(i, 300_000 if i <= 3 else 100, 300_000.0 if i <= 3 else 300.0, 2344 if i <= 3 else 1) for i in range(1, 54)]
+    got = schedule(spark.createDataFrame(rows, "source_no INT, source_size BIGINT, target DOUBLE, blocks BIGINT"), 128, 3).collect()
+    assert Counter(r.source_no for r in got) == {i: 2344 if i <= 3 else 3 for i in range(1, 54)}
+    assert len({r.slot for r in got}) == len(got)
+
+
 def test_a_new_shard_only_takes_rows(docs):
     rows = assign_shards(docs.unionByName(docs.limit(3)), "doc_id", even_tree(8), even_tree(9)).collect()
     slots = defaultdict(list)
