@@ -25,8 +25,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
-    return _keep(docs, join_similar(docs).filter("doc_id <=> component_id").select("doc_id"))
+    """One document, that of the smallest id, of each group of near copies.
+
+    Rows are told apart by id and text, so that rows which share an id are
+    judged each by its text, and of equal rows one stays.
+    """
+    row = F.xxhash64("doc_id", F.col("text").isNull(), "text")
+    keyed = docs.withColumn("_row", row)
+    groups = join_similar(keyed, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    ids = keyed.select("_row", "doc_id").join(groups.distinct(), "_row")
+    first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from feedsmith.llm import shingle_join
 from feedsmith.llm.components import connected
 from feedsmith.llm.jobs import tokenizer_file
@@ -267,6 +268,13 @@ def test_repeated_words_keep_their_replies(spark):
     assert got[32] == (30, 1, 30) and got[42] == (41, 1, 41) and got[43] == (41, 2, 41)
 
 
+def test_near_copies_leave_one_row(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, a), (1, a), (2, a + " more"), (3, b), (3, a + " again"), (4, None), (4, None), (5, None), (None, b), (3, "quite different words")]
+    left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, a), (3, b), (4, None), (5, None), (3, "quite different words")], key=str)
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none, labels = docs.filter("doc_id < 0"), spark.createDataFrame([], "doc_id BIGINT, quality INT")
     store = write_store(none, tokenizer_file(), end_id=2)
