@@ -8,12 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsmith.llm.decontamination import find_benchmark
 from feedsmith.llm.language_model import ESTIMATES, HELD_OUT, WEIGHTS, score_texts
 from feedsmith.llm.mixing import mix_sources
 from feedsmith.llm.packing import pack_documents
 from feedsmith.llm.quality import judge_quality
 from feedsmith.llm.sharding import assign_shards, even_tree
 from feedsmith.llm.shingle_join import join_similar
+from feedsmith.llm.token_alignment import align_tokens
 from feedsmith.llm.token_store import fetch, write_store
 from feedsmith.llm.vectors import near_vectors
 from feedsmith.llm.warc import read_archives, write_archives
@@ -21,9 +23,9 @@ from feedsmith.session import new_folder
 from feedsmith.sources.files import read_table
 
 
-def tokenizer_file() -> str:
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     """The tokenizer that the jobs encode with, in the folder TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,18 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return join_similar(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer's tokens line up in every document."""
+    return align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat ten words of a benchmark item, and the items concerned."""
+    found = find_benchmark(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_hit = F.size("hits").cast("long")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
