@@ -1,8 +1,8 @@
 """Grouping spelling variants of a vocabulary.
 
 Two spellings are near if one inserted, deleted or replaced letter turns one
-into the other. Such an edit changes the counts of letters by two at most, so
-near spellings lie close together in a space with one axis per letter:
+into the other. Such an edit adds one letter at most and takes one off at most, so near
+spellings lie within two steps in a space with one axis per letter:
 
 1. For each word length, a k-d tree cuts that space into cells of similar
    numbers of words. Every word goes to its own cell and, as a question, to all
@@ -51,48 +51,59 @@ class KdTree:
     """A tree over points whose nodes halve them at the median of the axis on which they differ most."""
 
     def __init__(self, points: np.ndarray, leaf: int):
-        low, high = np.zeros(AXES, np.int16), np.full(AXES, 255, np.int16)
-        self.boxes, self.children, self.leaves = [(low, high)], [(-1, -1)], [np.arange(len(points))]
-        todo = [0] if len(points) > leaf else []
+        # Per node: the box of counts it covers, the axis it is cut along, its children and its points.
+        boxes, axes, children, members = [(np.zeros(AXES, np.int16), np.full(AXES, 255, np.int16))], [0], [(-1, -1)], [np.arange(len(points))]
+        todo = [0]
         while todo:
             node = todo.pop()
-            rows = self.leaves[node]
+            rows = members[node]
+            if len(rows) <= leaf:
+                continue
             axis = int(points[rows].var(0).argmax())
             values = points[rows, axis]
             if values.min() == values.max():
-                continue  # all the same: no axis tells them apart
+                continue  # no axis tells these points apart
             border = max(int(np.median(values)), int(values.min()) + 1)
-            low, high = self.boxes[node]
+            low, high = boxes[node]
             below, above = high.copy(), low.copy()
             below[axis], above[axis] = border - 1, border
-            self.children[node] = (len(self.boxes), len(self.boxes) + 1)
-            self.leaves[node] = None
-            for box, part in (((low, below), rows[values < border]), ((above, high), rows[values >= border])):
-                if len(part) > leaf:
-                    todo.append(len(self.boxes))
-                self.boxes.append(box)
-                self.children.append((-1, -1))
-                self.leaves.append(part)
-        self.low, self.high = (np.stack(b) for b in zip(*self.boxes, strict=True))
-        self.below, self.above = np.array(self.children).T
-
-    def within(self, points: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a point and a leaf whose box is no farther away than ``distance``, axis by axis."""
+            axes[node], children[node], members[node] = axis, (len(boxes), len(boxes) + 1), rows[:0]
+            todo += children[node]
+            boxes += [(low, below), (above, high)]
+            axes += [0, 0]
+            children += [(-1, -1)] * 2
+            members += [rows[values < border], rows[values >= border]]
+        self.low, self.high = (np.stack(b) for b in zip(*boxes, strict=True))
+        self.axis, self.children = np.array(axes), np.array(children)
+        self.sizes = np.array([len(m) for m in members])
+        self.starts, self.members = np.cumsum(self.sizes) - self.sizes, np.concatenate(members)
+
+    def within(self, points: np.ndarray, up: int, down: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a leaf whose box the point reaches by adding up to ``up`` and taking off up to ``down``."""
         found = []
-        for start in range(0, len(points), 8192):
-            point = np.arange(start, min(start + 8192, len(points)))
-            node = np.zeros(len(point), np.int64)
-            while len(point):
-                here = points[point]
-                off = np.maximum(self.low[node] - here, 0) + np.maximum(here - self.high[node], 0)
-                near = off.sum(1) <= distance
-                point, node = point[near], node[near]
-                leaf = self.below[node] < 0
-                found.append((point[leaf], node[leaf]))
-                point, node = point[~leaf], node[~leaf]
-                point, node = np.tile(point, 2), np.concatenate([self.below[node], self.above[node]])
+        point = np.arange(len(points))
+        node, added, taken = (np.zeros(len(point), np.int64) for _ in range(3))
+        while len(point):
+            leaf = self.children[node, 0] < 0
+            found.append((point[leaf], node[leaf]))
+            point, node, added, taken = (x[~leaf] for x in (point, node, added, taken))
+            axis = self.axis[node]
+            value = points[point, axis]
+            next_ = []
+            for child in self.children[node].T:
+                # Only the cut axis asks for more than it did in the node above.
+                more = added + np.maximum(self.low[child, axis] - value, 0) - np.maximum(self.low[node, axis] - value, 0)
+                less = taken + np.maximum(value - self.high[child, axis], 0) - np.maximum(value - self.high[node, axis], 0)
+                near = (more <= up) & (less <= down)
+                next_.append((point[near], child[near], more[near], less[near]))
+            point, node, added, taken = (np.concatenate(x) for x in zip(*next_, strict=True))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
 
+    def points_in(self, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The points of each leaf, one leaf after another, and how many each has."""
+        n = self.sizes[leaf]
+        return self.members[np.repeat(self.starts[leaf] - (np.cumsum(n) - n), n) + np.arange(n.sum())], n
+
 
 def one_letter_apart(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """Whether rows of equal length differ in exactly one letter, or those of ``long``, one letter longer, have one added."""
@@ -125,8 +136,9 @@ def _send(batches: Iterator[pa.RecordBatch], trees: dict[int, KdTree]) -> Iterat
         words, n = batch.column("word").to_pandas(), batch.column("n").to_numpy()
         for size, own in words.groupby(words.str.len()):
             counts = letter_counts(letter_matrix(own.tolist()))
-            for length, distance, asks in ((size, 0, False), (size, 2, True), (size + 1, 1, True)):
-                row, leaf = trees[length].within(counts, distance) if length in trees else (np.arange(len(own)), np.zeros(len(own), np.int64))
+            # A replaced letter adds one and takes one off; a word with a letter more has one added.
+            for length, up, down, asks in ((size, 0, 0, False), (size, 1, 1, True), (size + 1, 1, 0, True)):
+                row, leaf = trees[length].within(counts, up, down) if length in trees else (np.arange(len(own)), np.zeros(len(own), np.int64))
                 at = own.index.to_numpy()[row]
                 yield pa.RecordBatch.from_pydict({
                     "length": pa.array(np.full(len(at), length), pa.int32()), "cell": pa.array(leaf), "asks": pa.array(np.full(len(at), asks)),
@@ -151,10 +163,9 @@ def _near_in_cell(cell: pd.DataFrame) -> pd.DataFrame:
         counts = letter_counts(questions)
         step = max(1, 2048 * 16 // length)
         for start in range(0, len(asking), step):
-            point, leaf = tree.within(counts[start : start + step], 2 if size == length else 1)
-            sizes = np.array([len(tree.leaves[k]) for k in leaf], np.int64)
+            point, leaf = tree.within(counts[start : start + step], 1, int(size == length))
+            other, sizes = tree.points_in(leaf)
             one = np.repeat(point + start, sizes)
-            other = np.concatenate([tree.leaves[k] for k in leaf]) if len(leaf) else np.zeros(0, np.int64)
             near = one_letter_apart(questions[one], letters[other])
             a, b = asking[one[near]], held[other[near]]
             # Words of equal length ask about each other, so each hears of the other by itself.
