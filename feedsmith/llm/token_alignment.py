@@ -32,9 +32,11 @@ from feedsmith.llm.common import bound_batches, stage
 from feedsmith.llm.perfect_hash import mix64
 from feedsmith.llm.tokens import text_slices
 
-CHUNK_BYTES = 3_000_000
+CHUNK_BYTES = 2_000_000
 # Words and windows that a worker process remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+# The tokenizer's own results take far more memory than the ids read from them.
+ENCODED_AT_ONCE = 10_000
 # A pair of ids is one number: A's id times this, plus B's.
 PAIR = 1 << 32
 SPACE = ord(" ")
@@ -66,7 +68,8 @@ class ByteTokenizer:
             self.bytes[i] = bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode()
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
+        parts = (words[k : k + ENCODED_AT_ONCE] for k in range(0, len(words), ENCODED_AT_ONCE))
+        return [e.ids for part in parts for e in self.model.encode_batch_fast(part, add_special_tokens=False)]
 
 
 class PieceTokenizer:
