@@ -426,17 +426,21 @@ def duplicate_person_total(persons: DataFrame) -> DataFrame:
 
 
 def profile_persons(persons: DataFrame) -> DataFrame:
-    """Nine labelled text metrics of the uncleaned cardholder rows.
+    """Nine labelled text metrics of the uncleaned cardholder rows, in one scan.
 
-    The duplicate total needs a grouping by id; the other eight share one
-    global aggregate. Both read only the cardholder columns.
+    Rows are summed up per id first, which shows the repeated ids; all metrics
+    follow from these sums.
     """
-    aggs, values = _person_metrics()
-    main = _metric_rows(persons.agg(*aggs), PERSON_PROFILE_LABELS[:-1], values)
-    dup = duplicate_person_total(persons).select(
-        F.lit(PERSON_PROFILE_LABELS[-1]).alias("Metrica"), F.col("Total_Registros_Duplicados").cast("string").alias("Valor")
+    extremes = {"pe_min_salary": (F.min, "SALARIO"), "pe_max_salary": (F.max, "SALARIO"), "pe_min_age": (F.min, "EDAD"), "pe_max_age": (F.max, "EDAD")}
+    per_id = persons.groupBy("ID_PERSONA").agg(F.count(F.lit(1)).alias("n"), *[f(c).alias(name) for name, (f, c) in extremes.items()])
+    rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    row = per_id.agg(
+        rows(F.lit(True)).alias("pe_rows"),
+        rows(F.col("ID_PERSONA").isNull()).alias("pe_null_person"),
+        rows(F.col("n") > 1).alias("pe_repeated"),
+        *[f(name).alias(name) for name, (f, _) in extremes.items()],
     )
-    return main.unionByName(dup)
+    return _metric_rows(row, PERSON_PROFILE_LABELS, [*_person_metrics()[1], F.col("pe_repeated")])
 
 
 def profile_risk(risk: DataFrame) -> DataFrame:
@@ -649,6 +653,23 @@ def cardholder_retention(tx: DataFrame) -> DataFrame:
     return bought.join(sizes, "cohorte").select("cohorte", "meses", "personas", (F.col("personas") / F.col("_inicio")).alias("retencion"))
 
 
+def monthly_merchant_ranking(tx: DataFrame, companies: DataFrame) -> DataFrame:
+    """Merchants by the money spent there each calendar month, with their place
+    in the month before. Purchases without a readable date drop out.
+
+    Amounts are summed exactly, so that equal totals share a place on every run.
+    """
+    month = F.trunc(purchase_date(), "month").alias("mes")
+    total = F.round(F.sum(F.col("MONTO").cast("decimal(18,6)")), 2).cast("double").alias("monto_total")
+    totals = tx.select(month, "ID_EMPRESA", "MONTO").filter("mes is not null").groupBy("mes", "ID_EMPRESA").agg(total)
+    ranked = totals.withColumn("puesto", F.rank().over(Window.partitionBy("mes").orderBy(F.desc("monto_total"))).cast("bigint"))
+    by_month = Window.partitionBy("ID_EMPRESA").orderBy("mes")
+    before = F.when(F.lag("mes").over(by_month) == F.add_months("mes", -1), F.lag("puesto").over(by_month))
+    return ranked.withColumn("puesto_anterior", before).join(companies, "ID_EMPRESA").select(
+        "mes", "ID_EMPRESA", "NOMBRE_EMPRESA", "monto_total", "puesto", "puesto_anterior"
+    )
+
+
 def persons_history(feed: DataFrame) -> DataFrame:
     """One row per period in which a cardholder id kept its attributes.
 

@@ -20,6 +20,9 @@ FLAT_SELECT = """
   FROM bank_feed"""
 FLAT = "\nflat AS (" + FLAT_SELECT + ")"
 
+_SCORE = """CAST(round_even(TRY_CAST(CAST((2.0 * RIESGO_CENTRAL_1 + 3.0 * RIESGO_CENTRAL_2 + 2.0 * RIESGO_CENTRAL_3) / 7.0
+              AS VARCHAR) AS DECIMAL(38, 17)), 1) AS DOUBLE)"""
+
 _CLEAN_RULES = """,
 tx AS (
   SELECT DISTINCT ID_PERSONA, ID_EMPRESA, FECHA, MONTO FROM flat
@@ -38,8 +41,7 @@ companies AS (
     FROM flat) WHERE rn = 1 AND ID_EMPRESA IS NOT NULL),
 scored AS (
   SELECT CAST(ID_CLIENTE AS BIGINT) AS ID_CLIENTE,
-         CAST(round_even(TRY_CAST(CAST((2.0 * RIESGO_CENTRAL_1 + 3.0 * RIESGO_CENTRAL_2 + 2.0 * RIESGO_CENTRAL_3) / 7.0
-              AS VARCHAR) AS DECIMAL(38, 17)), 1) AS DOUBLE) AS RIESGO_PONDERADO
+         """ + _SCORE + """ AS RIESGO_PONDERADO
   FROM risk),
 jp AS (
   SELECT t.ID_PERSONA, p.NOMBRE_PERSONA, p.EDAD, p.SALARIO, t.ID_EMPRESA, t.FECHA, t.MONTO
@@ -422,3 +424,79 @@ SELECT CAST(ID_CLIENTE AS BIGINT) AS ID_CLIENTE, RIESGO_CENTRAL_1, RIESGO_CENTRA
 UNION ALL
 SELECT ID_CLIENTE, RIESGO_CENTRAL_1, RIESGO_CENTRAL_2, RIESGO_CENTRAL_3 FROM credit_risk
 WHERE ID_CLIENTE IS NULL OR ID_CLIENTE NOT IN (SELECT ID_CLIENTE FROM good)"""
+
+
+RISK_AT_PURCHASE_SQL = "WITH " + CLEAN + f""",
+good AS (
+    SELECT CAST(ID_CLIENTE AS BIGINT) AS ID_CLIENTE, RIESGO_CENTRAL_1, RIESGO_CENTRAL_2, RIESGO_CENTRAL_3, mes,
+           row_number() OVER (PARTITION BY ID_CLIENTE, mes ORDER BY file_name DESC, line_no DESC) AS place
+    FROM (SELECT *, CAST(try_strptime(regexp_extract(file_name, '[0-9]{{6}}') || '01', '%Y%m%d') AS DATE) AS mes
+          FROM ({RISK_CSV_INGEST_SQL}) ANTI JOIN ({RISK_CSV_BAD_LINES_SQL}) USING (file_name, line_no))
+    WHERE ID_CLIENTE IS NOT NULL AND mes IS NOT NULL),
+buys AS (SELECT * FROM (SELECT *, row_number() OVER () AS n, {_PURCHASE_DATE.format(f="FECHA")} AS dia FROM tx) WHERE dia IS NOT NULL),
+newest AS (SELECT n, max(mes) AS mes FROM buys JOIN good ON ID_CLIENTE = ID_PERSONA AND mes <= dia GROUP BY n),
+held AS (
+    SELECT b.*, g.* EXCLUDE (mes, place) FROM buys b JOIN newest USING (n) JOIN good g ON g.ID_CLIENTE = b.ID_PERSONA AND g.mes = newest.mes AND place = 1
+    UNION ALL
+    SELECT b.*, r.ID_CLIENTE, r.RIESGO_CENTRAL_1, r.RIESGO_CENTRAL_2, r.RIESGO_CENTRAL_3
+    FROM (SELECT * FROM buys ANTI JOIN newest USING (n)) b LEFT JOIN credit_risk r ON r.ID_CLIENTE = b.ID_PERSONA)
+SELECT ID_PERSONA, ID_EMPRESA, FECHA, MONTO, dia, {_SCORE} AS RIESGO_PONDERADO FROM held"""
+
+MONTHLY_MERCHANT_RANKING_SQL = "WITH " + CLEAN + f""",
+totals AS (
+    SELECT CAST(date_trunc('month', {_PURCHASE_DATE.format(f="FECHA")}) AS DATE) AS mes, ID_EMPRESA, round(sum(CAST(MONTO AS DECIMAL(18, 6))), 2)::DOUBLE AS monto_total
+    FROM tx WHERE {_PURCHASE_DATE.format(f="FECHA")} IS NOT NULL GROUP BY 1, 2),
+places AS (SELECT *, rank() OVER (PARTITION BY mes ORDER BY monto_total DESC) AS puesto FROM totals)
+SELECT p.mes, p.ID_EMPRESA, c.NOMBRE_EMPRESA, p.monto_total, p.puesto, q.puesto AS puesto_anterior
+FROM places p JOIN companies c ON c.ID_EMPRESA = p.ID_EMPRESA
+LEFT JOIN places q ON q.ID_EMPRESA = p.ID_EMPRESA AND q.mes + INTERVAL 1 MONTH = p.mes"""
+
+FEED_DRIFT_SQL = "WITH values_sent AS (" + """
+    UNPIVOT (SELECT CAST(date_trunc('month', timezone('UTC', RECIBIDO)) AS DATE) AS mes, coalesce(TRANSACCION.MONTO, 'nan') AS MONTO,
+                    coalesce(PERSONA.EDAD::DOUBLE, 'nan') AS EDAD, coalesce(PERSONA.SALARIO, 'nan') AS SALARIO FROM bank_feed)
+    ON MONTO, EDAD, SALARIO INTO NAME columna VALUE x),
+months AS (SELECT mes, columna, count(*) FILTER (NOT isnan(x)) AS valores, avg(isnan(x)::INT) AS nulos FROM values_sent GROUP BY ALL),
+pairs AS (SELECT m.*, b.mes AS antes, b.valores AS valores_antes FROM months m JOIN months b ON b.columna = m.columna AND b.mes + INTERVAL 1 MONTH = m.mes),
+steps AS (
+    SELECT p.mes, p.columna, x, sum((v.mes = p.mes)::INT) / max(p.valores) - sum((v.mes = p.antes)::INT) / max(p.valores_antes) AS step
+    FROM pairs p JOIN values_sent v ON v.columna = p.columna AND v.mes IN (p.mes, p.antes) AND NOT isnan(x)
+    WHERE p.valores > 0 AND p.valores_antes > 0 GROUP BY ALL),
+apart AS (SELECT mes, columna, abs(sum(step) OVER (PARTITION BY mes, columna ORDER BY x)) AS d FROM steps)
+SELECT p.mes, p.columna, p.valores, p.nulos, max(d) AS distancia FROM pairs p LEFT JOIN apart USING (mes, columna) GROUP BY ALL"""
+
+REPORT_CHANGES_SQL = f"""
+WITH antes AS (WITH bank_feed AS (SELECT * FROM main.bank_feed WHERE RECIBIDO < TIMESTAMPTZ '2025-07-01 00:00:00+00') {BANKING_REPORTS_SQL.replace("WITH", ",", 1)})
+SELECT * EXCLUDE (ahora), count(*) FILTER (NOT ahora) AS veces_antes, count(*) FILTER (ahora) AS veces_ahora
+FROM (SELECT *, false AS ahora FROM antes UNION ALL SELECT *, true FROM ({BANKING_REPORTS_SQL}))
+GROUP BY ALL HAVING veces_antes != veces_ahora"""
+
+LINKED_CARDHOLDERS_SQL = "WITH " + CLEAN + """,
+plain AS (
+    SELECT *, list_sort(list_filter(regexp_split_to_array(lower(strip_accents(NOMBRE_PERSONA)), '\\s+'), lambda w: w != '')) AS w
+    FROM dedup_p WHERE ID_PERSONA IS NOT NULL AND SALARIO > 0 AND NOT isnan(SALARIO)),
+pairs AS (
+    SELECT a.ID_PERSONA AS a, b.ID_PERSONA AS b, a.NOMBRE_PERSONA AS one, b.NOMBRE_PERSONA AS other, a.w AS v, b.w AS w
+    FROM plain a JOIN plain b ON a.ID_PERSONA < b.ID_PERSONA AND abs(a.EDAD - b.EDAD) <= 1 AND len(a.w) = len(b.w) AND len(a.w) > 0
+    WHERE 5 * least(a.SALARIO, b.SALARIO) >= 4 * greatest(a.SALARIO, b.SALARIO)),
+spots AS (SELECT *, unnest(range(1, len(v) + 1)) AS i FROM pairs WHERE v != w),
+tries AS (SELECT *, unnest(range(1, len(w) + 1)) AS j FROM spots)
+SELECT a, b, one, other, 0 AS letras FROM pairs WHERE v = w
+UNION ALL
+SELECT DISTINCT a, b, one, other, 1 FROM tries
+WHERE list_concat(v[:i - 1], v[i + 1:]) = list_concat(w[:j - 1], w[j + 1:]) AND levenshtein(v[i], w[j]) = 1"""
+
+EVENT_VISITS_SQL = """
+WITH seen AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= INTERVAL 30 MINUTES, true)::INT AS starts FROM seen),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT user_id, min(ts) AS inicio, max(ts) AS fin, count(*) AS eventos FROM numbered GROUP BY user_id, visit"""
+
+PURCHASE_BURSTS_SQL = "WITH " + """
+valid AS (
+    SELECT DISTINCT PERSONA.ID_PERSONA AS p, RECIBIDO AS t, EMPRESA.ID_EMPRESA AS e, TRANSACCION.FECHA AS f, TRANSACCION.MONTO AS m
+    FROM bank_feed WHERE p IS NOT NULL AND e IS NOT NULL AND m BETWEEN 0 AND 100000),
+around AS (
+    SELECT DISTINCT now.p, now.t, v.e, v.f, v.m FROM (SELECT DISTINCT p, t FROM valid) now
+    JOIN valid v ON v.p = now.p AND v.t > now.t - INTERVAL 30 MINUTES AND v.t <= now.t)
+SELECT p AS ID_PERSONA, t AS RECIBIDO, count(*) AS compras, count(DISTINCT e) AS comercios, sum(m) AS monto_total
+FROM around GROUP BY ALL HAVING compras >= 3"""

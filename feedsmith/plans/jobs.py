@@ -8,15 +8,19 @@ folder under the session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith import functions
 from feedsmith.functions import parse_number
 from feedsmith.operators import approx, layout, model, profile, score
+from feedsmith.operators.drift import monthly_drift
 from feedsmith.operators.joins import join_dimension
+from feedsmith.operators.visits import join_visits
 from feedsmith.plans import banking as bk
-from feedsmith.plans import pipelines
+from feedsmith.plans import cardholders, pipelines, risk
 from feedsmith.session import new_folder
 from feedsmith.sources import files, landed
 from feedsmith.sources.files import read_table
@@ -269,7 +273,7 @@ def join_risk(spark, data_dir):
 
 
 def filter_merchant_amount(spark, data_dir):
-    return bk.filter_merchant_amount(join_risk(spark, data_dir))
+    return pipelines.filtered_wide(flat_feed(spark, data_dir), risk_table(spark, data_dir))
 
 
 def report_segment_1(spark, data_dir):
@@ -627,3 +631,46 @@ def late_arrivals(spark, data_dir):
 
 def delivery_repeats(spark, data_dir):
     return bk.delivery_repeats(feed(spark, data_dir))
+
+
+# ---------------------------------------------------- risk and behaviour
+
+def risk_at_purchase(spark, data_dir):
+    """Each purchase with the credit risk known on its day."""
+    return risk.risk_at_purchase(clean_transactions(spark, data_dir), risk_table(spark, data_dir), risk_lines(spark, data_dir))
+
+
+def estimated_risk(spark, data_dir):
+    """Credit risk of cardholders whom the bureaus don't score."""
+    return risk.estimate_risk(clean_transactions(spark, data_dir), weighted_risk(spark, data_dir))
+
+
+def report_changes(spark, data_dir, since: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc)):
+    """Report rows that appeared, vanished or changed in number since an earlier run."""
+    return pipelines.report_changes(feed(spark, data_dir), risk_table(spark, data_dir), since)
+
+
+def monthly_merchant_ranking(spark, data_dir):
+    return bk.monthly_merchant_ranking(clean_transactions(spark, data_dir), clean_companies(spark, data_dir))
+
+
+def feed_drift(spark, data_dir):
+    """How far amounts, ages and salaries move from one month of arrival to the next."""
+    columns = {"MONTO": "TRANSACCION.MONTO", "EDAD": "PERSONA.EDAD", "SALARIO": "PERSONA.SALARIO"}
+    rows = feed(spark, data_dir).select("RECIBIDO", *[F.col(path).alias(name) for name, path in columns.items()])
+    return monthly_drift(rows, F.trunc(bk.arrival_day(), "month"), list(columns))
+
+
+def linked_cardholders(spark, data_dir):
+    """People who are probably recorded under several cardholder ids."""
+    return cardholders.linked_cardholders(dedup_persons(spark, data_dir))
+
+
+def cardholder_groups(spark, data_dir):
+    """Cardholders in five groups that are alike, for targeted offers."""
+    return cardholders.group_cardholders(join_person(spark, data_dir))
+
+
+def event_visits(spark, data_dir):
+    """The visits that each user's events form."""
+    return join_visits(files.read_table(spark, data_dir, "events").distinct(), "user_id", "ts")

@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.operators import layout
@@ -98,6 +99,20 @@ def filtered_wide(flat: DataFrame, risk: DataFrame) -> DataFrame:
     return bk.filter_merchant_amount(bk.wide_table(tx, persons, wanted, bk.weighted_risk(risk)))
 
 
+def report_changes(feed: DataFrame, risk: DataFrame, since: datetime) -> DataFrame:
+    """Report rows that occur more or less often than they did before ``since``.
+
+    The reports are worked out over the records received before that moment
+    and over all; ``veces_antes`` and ``veces_ahora`` count each distinct row.
+    """
+    before = feed.filter(F.col("RECIBIDO") < F.lit(since))
+    runs = [bk.reports_union(filtered_wide(bk.flatten_feed(f), risk)).withColumn("_now", F.lit(now)) for f, now in ((before, False), (feed, True))]
+    counts = runs[0].unionByName(runs[1]).groupBy("REPORTE", *bk.WIDE_COLUMNS).agg(
+        F.count_if(~F.col("_now")).alias("veces_antes"), F.count_if("_now").alias("veces_ahora")
+    )
+    return counts.filter("veces_antes != veces_ahora")
+
+
 def attempt(action: Callable[[], object]) -> str | None:
     """Run an action that must not stop the job; the error's text if it failed."""
     try:
@@ -212,8 +227,10 @@ def ingest_feed_lines(lines: DataFrame, out_dir: str, mode: str = "errorifexists
     spark = lines.sparkSession
     fields = list(zip(bk.FLAT_COLUMNS, bk.FLAT_PATHS, bk.FLAT_TYPES))
     keys = [c for c in lines.columns if c != "line"]
-    landed.sort_json_lines(lines, fields).write.mode(mode).partitionBy("estado").parquet(f"{out_dir}/lineas")
-    table = spark.read.parquet(f"{out_dir}/lineas")
+    tagged = landed.sort_json_lines(lines, fields)
+    tagged.write.mode(mode).partitionBy("estado").parquet(f"{out_dir}/lineas")
+    # Blank input leaves no file to read the columns from.
+    table = spark.read.schema(tagged.schema).parquet(f"{out_dir}/lineas")
     parsed = table.filter(F.col("estado") == landed.ACCEPTED).select(*keys, *bk.FLAT_COLUMNS)
     quarantine = table.filter(F.col("estado") == landed.QUARANTINED).select(*keys, "line")
     return parsed, quarantine
@@ -233,6 +250,16 @@ def ingest_risk_lines(lines: DataFrame, out_dir: str, mode: str = "errorifexists
     return f"{out_dir}/riesgo"
 
 
+def delivered_scores(lines: DataFrame, *per: Column) -> DataFrame:
+    """What delivered bureau files say of each client, for each value of ``per``:
+    the last good line by file name and then line number. Lines without an id
+    and bad lines are left out."""
+    good = landed.parse_csv_lines(landed.csv_good_lines(lines, RISK_CSV_COLUMNS), RISK_CSV_COLUMNS)
+    last = F.max_by(F.struct(*bk.RISK_COLUMNS[1:]), F.struct("file_name", "line_no")).alias("_last")
+    sent = good.filter("ID_CLIENTE is not null").groupBy(F.col("ID_CLIENTE").cast("bigint").alias("ID_CLIENTE"), *per).agg(last)
+    return sent.select("*", "_last.*").drop("_last")
+
+
 def update_risk(risk: DataFrame, lines: DataFrame, out_dir: str) -> str:
     """Apply delivered bureau files to the bureau table; returns the new table's path.
 
@@ -241,11 +268,9 @@ def update_risk(risk: DataFrame, lines: DataFrame, out_dir: str) -> str:
     nor do bad lines, which are written to ``cuarentena``. Applying the same
     files again changes nothing.
     """
-    good = landed.parse_csv_lines(landed.csv_good_lines(lines, RISK_CSV_COLUMNS), RISK_CSV_COLUMNS)
-    last = F.max_by(F.struct(*bk.RISK_COLUMNS[1:]), F.struct("file_name", "line_no")).alias("r")
-    sent = good.filter("ID_CLIENTE is not null").groupBy(F.col("ID_CLIENTE").cast("bigint").alias("ID_CLIENTE")).agg(last)
+    sent = delivered_scores(lines)
     kept = risk.withColumn("ID_CLIENTE", F.col("ID_CLIENTE").cast("bigint")).join(sent.select("ID_CLIENTE"), "ID_CLIENTE", "left_anti")
-    table = sent.select("ID_CLIENTE", "r.*").unionByName(kept.select(*bk.RISK_COLUMNS))
+    table = sent.unionByName(kept.select(*bk.RISK_COLUMNS))
     run_together(
         lambda: table.write.parquet(f"{out_dir}/riesgo"),
         lambda: landed.csv_bad_lines(lines, RISK_CSV_COLUMNS).write.parquet(f"{out_dir}/cuarentena"),

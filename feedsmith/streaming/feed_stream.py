@@ -49,10 +49,12 @@ def _run(writer, until_done: bool) -> StreamingQuery:
     return q
 
 
-def _committed(spark: SparkSession, folder: str, key: str, latest_only: bool = False) -> DataFrame:
+def _committed(spark: SparkSession, folder: str, key: str, latest_only: bool = False, schema: str | None = None) -> DataFrame:
     """Rows of one finished attempt per ``key=N`` folder, or only of the newest
-    such folder that has one. What a stopped write left behind is not read."""
-    attempts = spark.read.parquet(folder).select(key, "attempt").distinct().collect()
+    such folder that has one. What a stopped write left behind is not read.
+    With a ``schema``, a table without any rows is empty and not an error."""
+    reader = spark.read.schema(f"{schema}, {key} INT, attempt STRING") if schema else spark.read
+    attempts = reader.parquet(folder).select(key, "attempt").distinct().collect()
     chosen: dict[int, str] = {}
     for number, attempt in sorted(attempts, key=lambda r: (-r[0], r[1])):
         path = f"{folder}/{key}={number}/attempt={attempt}"
@@ -60,6 +62,8 @@ def _committed(spark: SparkSession, folder: str, key: str, latest_only: bool = F
             chosen[number] = path
             if latest_only:
                 break
+    if schema and not chosen:
+        return spark.createDataFrame([], schema)
     return spark.read.option("basePath", folder).parquet(*chosen.values()).drop(key, "attempt")
 
 
@@ -408,13 +412,16 @@ def stream_feed_json_ingest(
     return _run(writer, until_done)
 
 
+INGESTED = ", ".join(["file_name STRING, line_no BIGINT, line STRING, estado STRING", *map(" ".join, zip(bk.FLAT_COLUMNS, bk.FLAT_TYPES))])
+
+
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
     """Parsed feed rows written by ``stream_feed_json_ingest``."""
-    table = _committed(spark, f"{out}/lineas", "batch")
+    table = _committed(spark, f"{out}/lineas", "batch", schema=INGESTED)
     return table.filter(F.col("estado") == "ok").select("file_name", "line_no", *bk.FLAT_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
     """Malformed lines written by ``stream_feed_json_ingest``."""
-    table = _committed(spark, f"{out}/lineas", "batch")
+    table = _committed(spark, f"{out}/lineas", "batch", schema=INGESTED)
     return table.filter(F.col("estado") == "cuarentena").select("file_name", "line_no", "line")

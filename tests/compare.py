@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ["bank_feed", "credit_risk", "feed_json_lines", "risk_csv_lines", "ventas_producto"]
+TABLES = ["bank_feed", "credit_risk", "feed_json_lines", "risk_csv_lines", "ventas_producto", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -75,6 +75,12 @@ CASES = {
     "merchant_name_variants": (jobs.merchant_name_variants, sql.MERCHANT_NAME_VARIANTS_SQL),
     "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL),
     "delivery_repeats": (jobs.delivery_repeats, sql.DELIVERY_REPEATS_SQL),
+    "risk_at_purchase": (jobs.risk_at_purchase, sql.RISK_AT_PURCHASE_SQL),
+    "monthly_merchant_ranking": (jobs.monthly_merchant_ranking, sql.MONTHLY_MERCHANT_RANKING_SQL),
+    "feed_drift": (jobs.feed_drift, sql.FEED_DRIFT_SQL),
+    "report_changes": (jobs.report_changes, sql.REPORT_CHANGES_SQL),
+    "linked_cardholders": (jobs.linked_cardholders, sql.LINKED_CARDHOLDERS_SQL),
+    "event_visits": (jobs.event_visits, sql.EVENT_VISITS_SQL),
 }
 
 DATASETS = ["sf0.001", "odd"]

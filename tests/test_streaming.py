@@ -1,12 +1,15 @@
 """Streaming jobs over small made-up arrival batches, against the batch rules."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedsmith.plans import banking as bk
 from feedsmith.session import new_folder
 from feedsmith.streaming import feed_stream as fs
+from feedsmith.streaming.bursts import current_bursts, stream_purchase_bursts
 
 
 def _record(day, company, person, fecha, monto, name="Ana", age=35, salary=2000.0):
@@ -134,3 +137,40 @@ def test_a_date_far_ahead_closes_no_day(spark):
     fs.stream_future_dated(fs.read_feed_stream(spark, landing), f"{out}/r", f"{out}/rc")
     assert sorted((str(r.dia), r.monto_total) for r in spark.read.parquet(f"{out}/t").collect()) == [("2024-01-01", 600.0), ("2024-01-02", 70.0)]
     assert [r.ID_PERSONA for r in spark.read.parquet(f"{out}/r").collect()] == [11]
+
+
+def _purchases() -> list[tuple]:
+    """Purchases of two cardholders within a few hours, made up for the test: some
+    sent again, some at the same moment, one cardholder far busier."""
+    pick, start = random.Random(5), dt.datetime(2024, 3, 1, 23, 0)
+    rows = []
+    for _ in range(160):
+        at = start + dt.timedelta(minutes=pick.choice([5, 7.5, 10]) * pick.randrange(40))
+        person = pick.choice([1, 1, 1, 2, None])
+        rows.append((at, (pick.choice([7, 8, None]), "M"), (person, "Ana", 30, 1.0), (pick.choice(["2024-03-01", None]), pick.choice([0.1, 0.2, 5.0, -1.0]))))
+    return sorted(rows, key=lambda r: r[0])
+
+
+@pytest.mark.parametrize("size", [160, 13])
+def test_bursts_do_not_depend_on_batches(spark, size):
+    rows = _purchases()
+    landing, out = new_folder(spark, "compras_prueba"), new_folder(spark, "alertas_prueba")
+    for k in range(0, len(rows), size):
+        spark.createDataFrame(rows[k : k + size], bk.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):  # a restart adds nothing
+        stream_purchase_bursts(fs.read_feed_stream(spark, landing), f"{out}/t", f"{out}/c")
+    found = {tuple(r)[:4]: r.monto_total for r in current_bursts(spark, f"{out}/t").collect()}
+    valid = [(at, p[0], e[0], *t) for at, e, p, t in rows if p[0] and e[0] and t[1] >= 0]
+    expected = {}
+    for now, person in {r[:2] for r in valid}:
+        bought = {r[2:] for r in valid if r[1] == person and now - dt.timedelta(minutes=30) < r[0] <= now}
+        if len(bought) >= 3:
+            expected[person, now, len(bought), len({b[0] for b in bought})] = pytest.approx(sum(b[2] for b in bought))
+    assert found == expected and len(expected) > 20
+
+
+def test_stream_of_blank_lines_gives_no_rows(spark):
+    landing, out = new_folder(spark, "lineas_en_blanco"), new_folder(spark, "ingesta_en_blanco")
+    spark.createDataFrame([(1, " ", "a.json")], fs.LINES_SCHEMA).write.partitionBy("file_name").parquet(landing)
+    fs.stream_feed_json_ingest(fs.read_lines_stream(spark, landing), out, f"{out}/c")
+    assert fs.ingested_rows(spark, out).count() == fs.quarantined_lines(spark, out).count() == 0
