@@ -68,7 +68,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page written to archives, repeated bodies as revisits, and read back."""
     folder = new_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    number = lambda c: F.substring_index(c, ":", -1).cast("long")
+    # A page without an id has a name instead of a number.
+    number = lambda c: F.substring_index(c, ":", -1).try_cast("long")
     return read_archives(spark, folder).select(
         number("record_id").alias("page_id"),
         F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_near_copies
 from feedsmith.llm import shingle_join
 from feedsmith.llm.components import connected
-from feedsmith.llm.jobs import tokenizer_file
+from feedsmith.llm.jobs import archived_pages, tokenizer_file
 from feedsmith.llm.language_model import ESTIMATES, HELD_OUT, WEIGHTS, score_texts
 from feedsmith.llm.mixing import mix_sources, schedule
 from feedsmith.llm.packing import pack_documents
@@ -30,6 +30,7 @@ from feedsmith.llm.token_store import fetch, write_store
 from feedsmith.llm.tokens import WordEncoder
 from feedsmith.llm.vectors import near_vectors
 from feedsmith.llm.warc import read_archives, write_archives
+from feedsmith.session import new_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -285,3 +286,30 @@ def test_empty_tables_give_empty_results(docs, spark):
         build_conversations(spark.createDataFrame([], "message_id BIGINT, sent BIGINT, text STRING")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_every_stretch_of_the_mix_is_near_the_targets(spark):
+    sizes = {1: 40_000, 2: 25_000, 3: 15_000, 4: 5_000}
+    sources = spark.createDataFrame([(i, n, float(n), n // 100) for i, n in sizes.items()], "source_no INT, source_size BIGINT, target DOUBLE, blocks BIGINT")
+    order = [r.source_no for r in sorted(schedule(sources, 100, 3).collect())]
+    for start in range(0, len(order) - 100, 10):
+        held = Counter(order[start : start + 100])
+        assert all(abs(held[i] - 100 * n / sum(sizes.values())) <= 4 for i, n in sizes.items())
+
+
+def test_documents_appear_in_balance(spark):
+    """Three sources of equal size and weight, each document taken once."""
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat('w ', 100) text", "cast(id % 3 as string) source")
+    rows = [r for r in mix_sources(docs, weights=(1,)).collect() if r.first_slot is not None]
+    assert len(rows) > 2900
+    for upto in (200, 600, 1200, 1800):
+        seen = Counter(r.doc_id % 3 for r in rows if r.first_slot < upto)
+        assert max(seen.values()) - min(seen.values()) <= 8
+
+
+def test_pages_without_an_id_are_archived(spark):
+    folder = new_folder(spark, "pages_job")
+    rows = [(1, "http://a", "same"), (2, "http://b", "same"), (None, "http://c", "other"), (3, None, None)]
+    spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING").write.parquet(f"{folder}/pages.parquet")
+    got = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in archived_pages(spark, folder).collect()), key=str)
+    assert got == [(1, 4, "response", None), (2, 4, "revisit", 1), (3, 0, "response", None), (None, 5, "response", None)]
