@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedsmith.session import committed_attempt, new_attempt, work_dir
 
@@ -90,6 +91,27 @@ def stage_parquet(df: DataFrame, stage: str, root: str | None = None) -> DataFra
     return spark.read.parquet(folder)
 
 
+def store_for_lookups(df: DataFrame, folder: str, period: str, key: str, files: int = 64) -> DataFrame:
+    """Store ``df`` so that lookups by ``period``, by ``key`` or by both skip most files.
+
+    Rows are cut into slices of about equal size by ``period``, about as many
+    as the square root of ``files``, and each slice into files by ``key``. A
+    file thus spans a small range of both columns, and the smallest and
+    largest values in its footer rule it out for most lookups. A key with more rows than
+    a file holds is divided further by ``period`` and then by a hash of the row, so files
+    stay about equal however frequent one key is. ``period`` is a number, date or
+    timestamp. Rows without a period lie in the first slice. Returns the stored table.
+    """
+    slices = round(_at_least_one(files) ** 0.5)
+    edges = df.agg(F.percentile_approx(period, [i / slices for i in range(1, slices)], 10_000)).first()[0] if slices > 1 else None
+    place = F.lit(0)
+    if edges:
+        place = F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge < F.col(period)))
+    dealt = df.withColumn("_slice", place).repartitionByRange(files, "_slice", key, period, F.xxhash64(*df.columns))
+    dealt.sortWithinPartitions("_slice", key, period).drop("_slice").write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def stage_once(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Stage ``df`` under ``folder`` unless a committed copy is already there.
 

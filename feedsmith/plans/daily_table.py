@@ -26,7 +26,10 @@ def load_days(feed: DataFrame, table: str) -> None:
     Rows are dealt by day and large days are split, so a day is one file or a
     few. Loads are ordered by the clock of the machine that starts them.
     """
-    rows = feed.select("RECIBIDO", *[F.col(p) for p in bk.FLAT_PATHS], bk.arrival_day().alias("dia"))
+    _load(feed.select("RECIBIDO", *[F.col(p) for p in bk.FLAT_PATHS], bk.arrival_day().alias("dia")), table)
+
+
+def _load(rows: DataFrame, table: str) -> None:
     # The letter keeps the name text when Spark infers partition value types.
     load = f"c{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
     rows.hint("rebalance", F.col("dia")).write.partitionBy("dia").parquet(f"{table}/carga={load}")
@@ -47,3 +50,24 @@ def read_days(spark: SparkSession, table: str) -> DataFrame:
         return spark.createDataFrame([], COLUMNS)
     days = [f"{table}/carga={load}/dia={day}" for day, load in newest.items()]
     return spark.read.option("basePath", table).parquet(*days).drop("carga")
+
+
+def expire_personal_data(spark: SparkSession, table: str, expired: str, days: int = 365) -> DataFrame:
+    """Write ``table`` to the new table ``expired`` without the personal data of inactive cardholders.
+
+    A cardholder is inactive once all rows with the id were received more than
+    ``days`` days before the table's latest row. All of the cardholder's rows then lose id, name,
+    age and salary, and so do rows without an id that are as old; purchases
+    stay as they are. Expiring the result again changes nothing.
+
+    ``table`` itself is left as it is and still holds the personal data. Its owner
+    deletes it once readers have moved to ``expired``.
+    """
+    rows = read_days(spark, table)
+    newest = rows.agg(F.max(F.unix_micros("RECIBIDO"))).first()[0] or 0
+    recent = F.unix_micros("RECIBIDO") >= F.lit(newest - days * 86_400_000_000)
+    active = rows.filter(recent & F.col("ID_PERSONA").isNotNull()).select(F.col("ID_PERSONA").alias("_activo")).distinct()
+    stays = F.col("_activo").isNotNull() | (F.col("ID_PERSONA").isNull() & recent)
+    personal = {c: F.when(stays, F.col(c)) for c in bk.PERSON_COLUMNS}
+    _load(rows.join(active, F.col("ID_PERSONA") == F.col("_activo"), "left").withColumns(personal).drop("_activo"), expired)
+    return read_days(spark, expired)

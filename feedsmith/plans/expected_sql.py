@@ -500,3 +500,16 @@ around AS (
     JOIN valid v ON v.p = now.p AND v.t > now.t - INTERVAL 30 MINUTES AND v.t <= now.t)
 SELECT p AS ID_PERSONA, t AS RECIBIDO, count(*) AS compras, count(DISTINCT e) AS comercios, sum(m) AS monto_total
 FROM around GROUP BY ALL HAVING compras >= 3"""
+
+FEED_BY_MERCHANT_AND_DATE_SQL = f"SELECT *, {_PURCHASE_DATE.format(f='FECHA')} AS dia FROM ({FLATTEN_FEED_SQL})"
+
+EXPIRE_PERSONAL_DATA_SQL = """
+WITH f AS (
+  SELECT RECIBIDO, timezone('UTC', RECIBIDO) AS llegada, EMPRESA.ID_EMPRESA, EMPRESA.NOMBRE_EMPRESA, PERSONA.ID_PERSONA AS id,
+         PERSONA.NOMBRE_PERSONA AS nombre, PERSONA.EDAD AS edad, PERSONA.SALARIO AS salario, TRANSACCION.FECHA, TRANSACCION.MONTO
+  FROM bank_feed),
+g AS (SELECT *, max(llegada) OVER (PARTITION BY id) AS ultima, max(llegada) OVER () - INTERVAL 365 DAY AS limite FROM f),
+h AS (SELECT *, CASE WHEN id IS NULL THEN llegada ELSE ultima END >= limite AS activo FROM g)
+SELECT RECIBIDO, ID_EMPRESA, NOMBRE_EMPRESA, CASE WHEN activo THEN id END, CASE WHEN activo THEN nombre END,
+       CASE WHEN activo THEN edad END, CASE WHEN activo THEN salario END, FECHA, MONTO, CAST(llegada AS DATE)
+FROM h"""

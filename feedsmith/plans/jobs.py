@@ -20,7 +20,7 @@ from feedsmith.operators.drift import monthly_drift
 from feedsmith.operators.joins import join_dimension
 from feedsmith.operators.visits import join_visits
 from feedsmith.plans import banking as bk
-from feedsmith.plans import cardholders, pipelines, risk
+from feedsmith.plans import cardholders, daily_table, pipelines, risk
 from feedsmith.session import new_folder
 from feedsmith.sources import files, landed
 from feedsmith.sources.files import read_table
@@ -674,3 +674,18 @@ def cardholder_groups(spark, data_dir):
 def event_visits(spark, data_dir):
     """The visits that each user's events form."""
     return join_visits(files.read_table(spark, data_dir, "events").distinct(), "user_id", "ts")
+
+
+# ------------------------------------------------------------ stored feed
+
+def feed_by_merchant_and_date(spark, data_dir, files: int = 64):
+    """The flat feed stored so that lookups by merchant, purchase date or both skip most files."""
+    dated = flat_feed(spark, data_dir).withColumn("dia", bk.purchase_date())
+    return layout.store_for_lookups(dated, new_folder(spark, "feed_consultas"), "dia", "ID_EMPRESA", files)
+
+
+def expire_personal_data(spark, data_dir, days: int = 365):
+    """The daily feed table, rewritten without the personal data of cardholders inactive for a year."""
+    loaded = new_folder(spark, "feed_diario")
+    daily_table.load_days(feed(spark, data_dir), loaded)
+    return daily_table.expire_personal_data(spark, loaded, new_folder(spark, "feed_sin_datos_personales"), days)

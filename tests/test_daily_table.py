@@ -3,7 +3,7 @@
 import datetime as dt
 
 from feedsmith.plans import banking as bk
-from feedsmith.plans.daily_table import load_days, read_days
+from feedsmith.plans.daily_table import expire_personal_data, load_days, read_days
 
 
 def _feed(spark, rows):
@@ -24,3 +24,14 @@ def test_a_day_loaded_again_is_replaced_alone(spark, tmp_path):
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     read_days(spark, table).filter("ID_PERSONA = 10").write.options(**unmarked).partitionBy("dia").parquet(f"{table}/carga=z")
     assert held() == [(1, 10), (1, 10), (2, 21), (2, 22), (3, 30)]
+
+
+def test_personal_data_of_inactive_cardholders_expires(spark, tmp_path):
+    table, once, twice = (str(tmp_path / name) for name in ("feed", "once", "twice"))
+    assert expire_personal_data(spark, table, str(tmp_path / "none")).count() == 0
+    load_days(_feed(spark, [(1, 10), (1, 20), (1, 20), (1, None), (5, None), (5, 30), (11, 10)]), table)
+    held = lambda df: sorted(((r.dia.day, r.ID_PERSONA, r.NOMBRE_PERSONA, r.EDAD, r.SALARIO, r.MONTO) for r in df.collect()), key=repr)
+    person, nobody = ("Ana", 30, 1.0, 5.0), (None, None, None, None, 5.0)
+    expected = [(1, 10, *person), (1, *nobody), (1, *nobody), (1, *nobody), (5, None, *person), (5, 30, *person), (11, 10, *person)]
+    assert held(expire_personal_data(spark, table, once, days=6)) == sorted(expected, key=repr)
+    assert held(expire_personal_data(spark, once, twice, days=6)) == sorted(expected, key=repr)

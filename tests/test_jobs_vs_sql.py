@@ -81,6 +81,8 @@ CASES = {
     "report_changes": (jobs.report_changes, sql.REPORT_CHANGES_SQL),
     "linked_cardholders": (jobs.linked_cardholders, sql.LINKED_CARDHOLDERS_SQL),
     "event_visits": (jobs.event_visits, sql.EVENT_VISITS_SQL),
+    "feed_by_merchant_and_date": (jobs.feed_by_merchant_and_date, sql.FEED_BY_MERCHANT_AND_DATE_SQL),
+    "expire_personal_data": (jobs.expire_personal_data, sql.EXPIRE_PERSONAL_DATA_SQL),
 }
 
 DATASETS = ["sf0.001", "odd"]
