@@ -39,11 +39,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, to the nearest whole number."""
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
-    times = taken.select(F.col("doc_id").alias("_id"), F.round(F.try_divide("taken", "size")).cast("int").alias("_times")).filter("_times > 0")
+    """Documents as often as the mix takes them, to the nearest whole number, in the order of the mix.
+
+    The first copy stands where the mix first takes the document, further ones
+    at even distances up to where it last does.
+    """
+    taken = mix_sources(docs).groupBy("doc_id").agg(F.sum("taken"), F.sum("size"), F.min("first_slot"), F.max("last_slot")).toDF("_id", "taken", "size", "_first", "_last")
+    times = taken.select("_id", "_first", "_last", F.round(F.try_divide("taken", "size")).cast("int").alias("_times")).filter("_times > 0")
     repeated = docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return repeated.select(*docs.columns)
+    step = F.coalesce(F.try_divide(F.col("_last") - F.col("_first"), F.col("_times") - 1), F.lit(0))
+    return repeated.orderBy(F.col("_first") + (F.col("_copy") - 1) * step, "doc_id").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

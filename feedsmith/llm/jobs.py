@@ -16,7 +16,7 @@ from feedsmith.llm.quality import judge_quality
 from feedsmith.llm.sharding import assign_shards, even_tree
 from feedsmith.llm.shingle_join import join_similar
 from feedsmith.llm.token_alignment import align_tokens
-from feedsmith.llm.token_store import fetch, write_store
+from feedsmith.llm.token_store import fetch, fetch_unkeyed, write_store
 from feedsmith.llm.vectors import near_vectors
 from feedsmith.llm.warc import read_archives, write_archives
 from feedsmith.session import new_folder
@@ -29,10 +29,10 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document written as token ids and looked up again by its id."""
+    """Every document written as token ids and looked up again by its id, if it has one."""
     docs = read_table(spark, data_dir, "documents")
     store = write_store(docs, tokenizer_file(), end_id=2)
-    found = fetch(store, docs.select("doc_id"))
+    found = fetch(store, docs.select("doc_id")).unionByName(fetch_unkeyed(store))
     return found.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

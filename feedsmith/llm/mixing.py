@@ -106,10 +106,10 @@ def mix_sources(
 ) -> DataFrame:
     """How much of each document the mix takes.
 
-    Returns ``doc_id, size, source_size, target, taken, first_slot``: words in the
-    document (null text: 0), in its source, the source's target, the words
-    of the document in the mix, repeats counted, and the slot of the mix in which
-    the document first appears (null if it doesn't). Read in the order of
+    Returns ``doc_id, size, source_size, target, taken, first_slot, last_slot``:
+    words in the document (null text: 0), in its source, the source's target, the
+    words of the document in the mix, repeats counted, and the slots of the mix in
+    which the document first and last appears (null if it doesn't). Read in the order of
     ``first_slot``, every stretch holds the sources close to their targets. A document of no words takes
     part with 0; null is a source like any other. Repeated rows count each for
     itself. No document is taken more than ``max_repeats`` times. Reruns give
@@ -126,7 +126,7 @@ def mix_sources(
     )
     blocks = F.greatest(F.lit(1), F.round(F.col("source_size") / block_words)).cast("long")
     sources = stage(source_targets(sized, weights, max_repeats).withColumn("blocks", blocks), "mix_sources")
-    times = schedule(sources, block_words, max_repeats).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"), F.min("slot").alias("slot"))
+    times = schedule(sources, block_words, max_repeats).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"), F.min("slot").alias("first"), F.max("slot").alias("last"))
 
     known = sized.withColumnRenamed("source", "_source").join(sources, F.col("_source").eqNullSafe(F.col("source")))
     shuffled = F.xxhash64("doc_id", "crc", F.lit("mix"))
@@ -146,7 +146,8 @@ def mix_sources(
     taken = (
         pieces.join(times, ["source_no", "block"], "left")
         .groupBy("source_no", "start", *columns)
-        .agg(F.sum(F.col("words") * F.coalesce("times", F.lit(0))).cast("long").alias("taken"), F.min("slot").alias("first_slot"))
+        .agg(F.sum(F.col("words") * F.coalesce("times", F.lit(0))).cast("long").alias("taken"), F.min("first").alias("first_slot"), F.max("last").alias("last_slot"))
     )
-    wordless = known.filter("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"), F.lit(None).cast("long").alias("first_slot"))
-    return taken.select(*columns, "taken", "first_slot").unionByName(wordless)
+    nowhere = [F.lit(None).cast("long").alias(c) for c in ("first_slot", "last_slot")]
+    wordless = known.filter("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"), *nowhere)
+    return taken.select(*columns, "taken", "first_slot", "last_slot").unionByName(wordless)

@@ -185,8 +185,9 @@ def judge_quality(
     """Measure every document and say whether it is kept.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept`` and ``failed``, the names of the rules
-    it failed. ``base_failed`` means fewer than 10 words or more than 20% of
+    n_repeat_words, base_failed, kept``, ``failed``, the names of the rules it
+    failed, and ``rule``, whose cutoffs judged it: ``own`` of its stratum, those
+    ``shared`` by all strata, or ``none``. ``base_failed`` means fewer than 10 words or more than 20% of
     them repeated. A null text has no words and fails. A null stratum is one
     of its own. ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad);
     rows with a null in either are not used. A stratum that can't prove a rule
@@ -217,5 +218,6 @@ def judge_quality(
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
             (~F.col("base_failed") & (F.size("failed") == 0)).alias("kept"), "failed",
+            F.when(F.col("own").isNotNull(), "own").when(F.col("shared").isNotNull(), "shared").otherwise("none").alias("rule"),
         )
     )

@@ -40,12 +40,14 @@ from feedsmith.session import new_folder
 DOC = np.dtype([("key", "<i8"), ("keyed", "u1"), ("offset", "<u8"), ("n", "<u8")])
 PLACE = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("row", "<u8"), ("copies", "<u8")])
 KEYS_PER_BUCKET = 1 << 18
+# Documents without a key are read back this many at a time.
+SPAN = 4096
 
 
 @dataclass
 class TokenStore:
     folder: str
-    shards: DataFrame  # shard, name, docs, tokens, start (ids in all shards before)
+    shards: DataFrame  # shard, name, docs, unkeyed (documents without a key), tokens, start (ids in all shards before)
     index: DataFrame  # bucket, name
     buckets: int
     width: int  # bytes of an id
@@ -68,7 +70,7 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id
 
     ``tokenizer`` is a tokenizer file that every executor can read. A null
     text is empty; every document ends with ``end_id``. Rows without a key are
-    stored first and cannot be looked up. Rows that share a key lie together
+    stored first; ``fetch_unkeyed`` gives them back. Rows that share a key lie together
     and are found together. An empty table gives a store without shards.
     """
     spark = docs.sparkSession
@@ -96,10 +98,13 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id
         if records:
             _write(f"{folder}/{name}.docs", np.concatenate(records).tobytes())
             shard = TaskContext.get().partitionId()
-            yield pa.RecordBatch.from_pydict({"shard": [shard], "name": [name], "docs": [sum(map(len, records))], "tokens": [at]})
+            yield pa.RecordBatch.from_pydict({"shard": [shard], "name": [name], "docs": [sum(map(len, records))], "unkeyed": [sum(int((r["keyed"] == 0).sum()) for r in records)], "tokens": [at]})
 
-    in_order = docs.repartitionByRange(max(1, -(-n_bytes // shard_bytes)), "key").sortWithinPartitions("key")
-    written = stage(in_order.mapInArrow(write, "shard long, name string, docs long, tokens long"), "token_shards")
+    n_shards = max(1, -(-(n_bytes + DOC.itemsize * n_docs) // shard_bytes))
+    # Rows of one key stay together; those without one spread over shards.
+    spread = F.when(F.col("key").isNull(), F.xxhash64("text"))
+    in_order = docs.repartitionByRange(n_shards, "key", spread).sortWithinPartitions("key")
+    written = stage(in_order.mapInArrow(write, "shard long, name string, docs long, unkeyed long, tokens long"), "token_shards")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = written.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
     buckets = max(1, -(-n_docs // KEYS_PER_BUCKET))
@@ -145,7 +150,7 @@ def fetch(store: TokenStore, keys: DataFrame) -> DataFrame:
     documents before it. Keys that the store does not hold and null keys give
     no row; asking twice for a key gives its documents once.
     """
-    folder, width = store.folder, store.width
+    folder = store.folder
     wanted = keys.toDF("key").filter("key is not null").distinct().withColumn("bucket", _bucket(store.buckets))
 
     def locate(table: pa.Table) -> pa.Table:
@@ -163,6 +168,19 @@ def fetch(store: TokenStore, keys: DataFrame) -> DataFrame:
         .applyInArrow(locate, "key long, shard long, row long, copies long")
         .join(store.shards.select("shard", "name", "start"), "shard")
     )
+    return _read_places(store, places)
+
+
+def fetch_unkeyed(store: TokenStore) -> DataFrame:
+    """The documents stored without a key, in the columns of ``fetch``; ``key`` is null."""
+    row = F.explode(F.sequence(F.lit(0).cast("long"), F.col("unkeyed") - 1, F.lit(SPAN).cast("long")))
+    spans = store.shards.filter("unkeyed > 0").withColumn("row", row).withColumn("key", F.lit(None).cast("long"))
+    return _read_places(store, spans.withColumn("copies", F.least(F.lit(SPAN), F.col("unkeyed") - F.col("row"))))
+
+
+def _read_places(store: TokenStore, places: DataFrame) -> DataFrame:
+    """Read ``copies`` documents from each ``row`` of a shard on, leaving out those of another key."""
+    folder, width = store.folder, store.width
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, ids, records = None, None, None
@@ -176,7 +194,7 @@ def fetch(store: TokenStore, keys: DataFrame) -> DataFrame:
                     ids = system.open_input_file(path)
                     records = np.frombuffer(_read(f"{folder}/{name}.docs"), DOC)
                 for r in records[place["row"] : place["row"] + place["copies"]]:
-                    if r["key"] != place["key"]:  # a key that only shares the fingerprint
+                    if place["key"] is not None and r["key"] != place["key"]:  # a key that only shares the fingerprint
                         continue
                     ids.seek(int(r["offset"]) * width)
                     own = np.frombuffer(ids.read(int(r["n"]) * width), f"<u{width}").astype("<u4")
@@ -189,7 +207,7 @@ def fetch(store: TokenStore, keys: DataFrame) -> DataFrame:
                 yield _batch(rows)
 
     tasks = max(1, places.sparkSession.sparkContext.defaultParallelism * 2, store.buckets * 4)
-    in_order = places.repartitionByRange(tasks, "shard", "row").sortWithinPartitions("shard", "row")
+    in_order = places.select("key", "shard", "row", "copies", "name", "start").repartitionByRange(tasks, "shard", "row").sortWithinPartitions("shard", "row")
     return in_order.mapInArrow(read, "key long, start long, n_tokens long, ids binary")
 
 

@@ -165,7 +165,7 @@ def test_vectors_link_as_brute_force_says(spark):
 
 def test_quality_counts_match_plain_loops(docs, texts, spark):
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id BIGINT, quality INT")
-    got = _by_id(judge_quality(docs, none), "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    got = _by_id(judge_quality(docs, none), "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
     for i, t in texts.items():
         w = WORD.findall(t)
         windows = [tuple(w[k : k + 5]) for k in range(len(w) - 4)]
@@ -173,7 +173,7 @@ def test_quality_counts_match_plain_loops(docs, texts, spark):
         repeated = len({k + j for k, x in enumerate(windows) if twice[x] > 1 for j in range(5)})
         lines = [x for x in t.split("\n") if WORD.search(x)]
         failed = len(w) < 10 or 100 * repeated > 20 * len(w)
-        assert got[i] == (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", t)), len(lines) - len(set(lines)), repeated, failed, not failed), i
+        assert got[i] == (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", t)), len(lines) - len(set(lines)), repeated, failed, not failed, "none"), i
 
 
 def test_few_labels_still_reject_junk(spark):
@@ -185,9 +185,12 @@ def test_few_labels_still_reject_junk(spark):
         signs = "#$%#$%#$%" if junk else "<" if lang == "math" else ""
         rows.append((i, " ".join(f"w{(i + 1) * k}" for k in range(1, 20)) + signs, lang, None if lang is None else int(not junk)))
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, quality INT")
-    got = _by_id(judge_quality(docs, docs.select("doc_id", "quality")), "doc_id", "base_failed", "kept")
+    got = _by_id(judge_quality(docs, docs.select("doc_id", "quality")), "doc_id", "base_failed", "kept", "rule")
+    assert {lang: {got[i][2] for i, _, of, _ in rows if of == lang} for lang in ("en", "fr", "math", None)} == {
+        "en": {"own"}, "fr": {"shared"}, "math": {"shared"}, None: {"shared"}
+    }
     kept = {lang: Counter((i % 10 == 0, got[i][1]) for i, _, of, _ in rows if of == lang) for lang in ("en", "fr", "math", None)}
-    assert not any(base for base, _ in got.values())
+    assert not any(base for base, *_ in got.values())
     for lang, found in kept.items():
         assert found[True, True] == 0 and found[False, False] <= 0.01 * found[False, True], lang
 
