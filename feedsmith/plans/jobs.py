@@ -18,6 +18,7 @@ from feedsmith.functions import parse_number
 from feedsmith.operators import approx, layout, model, profile, score
 from feedsmith.operators.drift import monthly_drift
 from feedsmith.operators.joins import join_dimension
+from feedsmith.operators.overlap import shared_members
 from feedsmith.operators.visits import join_visits
 from feedsmith.plans import banking as bk
 from feedsmith.plans import cardholders, daily_table, pipelines, risk
@@ -676,6 +677,13 @@ def event_visits(spark, data_dir):
     return join_visits(files.read_table(spark, data_dir, "events").distinct(), "user_id", "ts")
 
 
+def shared_cardholders(spark, data_dir, merchant: str = bk.REPORT_MERCHANT):
+    """Each merchant's cardholders, and how many of them also buy at ``merchant``, estimated."""
+    named = join_dimension(clean_transactions(spark, data_dir), clean_companies(spark, data_dir), "ID_EMPRESA")
+    found = shared_members(named, "ID_EMPRESA", "ID_PERSONA", F.col("NOMBRE_EMPRESA") == merchant)
+    return join_dimension(found, clean_companies(spark, data_dir), "ID_EMPRESA").select("ID_EMPRESA", "NOMBRE_EMPRESA", "miembros", "compartidos")
+
+
 # ------------------------------------------------------------ stored feed
 
 def feed_by_merchant_and_date(spark, data_dir, files: int = 64):
