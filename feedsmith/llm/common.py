@@ -13,15 +13,22 @@ from feedsmith.session import new_folder
 # tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Spark reads up to thousands of rows of a row group at once, and a row may hold
+# many values. Sizes are therefore checked from the first row on.
+SMALL_ROW_GROUPS = {"parquet.block.size": 16_000_000, "parquet.page.size.row.check.min": 1}
+# For rows of megabytes, whose size on disk tells little of that in memory.
+FEW_ROWS = {"parquet.block.row.count.limit": 4}
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+
+def stage(df: DataFrame, name: str, long_rows: bool = False) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared work folder and read it back.
 
     Later steps then start from files that survive lost executors, and an
-    expensive step runs once however many steps follow.
+    expensive step runs once however many steps follow. ``long_rows`` tells that
+    a row may take megabytes, of which readers then hold a few at a time.
     """
     folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.options(**SMALL_ROW_GROUPS, **(FEW_ROWS if long_rows else {})).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -76,7 +76,7 @@ def write_chunks(docs: DataFrame) -> DataFrame:
             yield flush(role)
 
     rows = docs.select(F.col("id").cast("long").alias("id"), F.col("role").cast("int").alias("role"), "text")
-    return stage(rows.mapInArrow(chunks, CHUNKS), "chunks")
+    return stage(rows.mapInArrow(chunks, CHUNKS), "chunks", long_rows=True)
 
 
 def _pack(values: np.ndarray) -> bytes:

@@ -5,8 +5,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.dataset as ds
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from feedsmith.llm.corpus_counts import write_chunks
 from feedsmith.llm.jobs import token_files, tokenizer_file
 from feedsmith.llm.tokens import WordEncoder
 from feedsmith.session import new_folder
@@ -32,6 +35,15 @@ def test_token_files_hold_documents_with_and_without_ids(spark):
     assert [r.start for r in got] == [sum(r.n_tokens for r in got[:k]) for k in range(len(got))]
 
 
+def test_chunks_of_texts_are_read_a_few_at_a_time(spark):
+    """Readers hold a row group at a time, which must not grow with the number of chunks."""
+    docs = spark.range(0, 12, 1, 1).select("id", F.lit(0).alias("role"), F.repeat(F.lit("word "), 700_000).alias("text"))
+    files = [p.removeprefix("file://") for p in write_chunks(docs).inputFiles()]
+    groups = [g.num_rows for f in ds.dataset(files).get_fragments() for g in f.row_groups]
+    assert sum(groups) == 12
+    assert max(groups) <= 4
+
+
 def test_the_mixing_stage_keeps_the_order_of_the_mix(spark):
     """Source c is a twelfth of the words and is taken three times, spread over the whole mix."""
     rows = [(i, f"w{i} " * 128, "c" if i % 12 == 0 else "ab"[i % 2]) for i in range(2400)]
