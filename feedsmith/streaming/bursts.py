@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedsmith.plans import banking as bk
+from feedsmith.streaming.feed_stream import run_stream
 
 ALERTS = "ID_PERSONA BIGINT, RECIBIDO TIMESTAMP, compras BIGINT, comercios BIGINT, monto_total DOUBLE"
 SEEN = "persona ARRAY<BIGINT>, micros ARRAY<BIGINT>, empresa ARRAY<BIGINT>, fecha ARRAY<STRING>, monto ARRAY<DOUBLE>"
@@ -103,10 +104,7 @@ def stream_purchase_bursts(
 
     alerts = rows.groupBy("share", "stretch").applyInPandasWithState(follow, ALERTS, SEEN, "append", GroupStateTimeout.EventTimeTimeout)
     writer = alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", out)
-    query = writer.trigger(availableNow=True).start() if until_done else writer.start()
-    if until_done:
-        query.awaitTermination()
-    return query
+    return run_stream(writer, until_done, stateful=True)
 
 
 def current_bursts(spark: SparkSession, out: str) -> DataFrame:

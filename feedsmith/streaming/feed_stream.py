@@ -9,8 +9,7 @@ either is Spark's exactly-once file sink or writes per batch id into a new
 attempt; readers take one attempt per batch. Results are read back from
 the sinks.
 
-State lives in Spark's state store (for scale, configure the RocksDB state
-store provider). Tables maintained by merging (cardholders, merchants) are
+State lives in Spark's RocksDB state store. Tables maintained by merging (cardholders, merchants) are
 change logs of per-id survivors appended per batch; the current table is
 the first row per id over the log.
 """
@@ -19,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedsmith.operators import profile, rules
 from feedsmith.operators.layout import stage_parquet
@@ -40,13 +39,34 @@ def read_lines_stream(spark: SparkSession, landing: str, files_per_batch: int =
     return spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _run(writer, until_done: bool) -> StreamingQuery:
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_stream(writer: DataStreamWriter, until_done: bool, stateful: bool = False) -> StreamingQuery:
+    """Start a stream; with ``until_done`` process all that has landed and wait for it.
+
+    Each part of a state is saved after every batch, however little changed, so a
+    ``stateful`` stream gets no more parts than the cluster has cores. They are kept
+    in RocksDB, on disk, as they may outgrow memory. A checkpoint keeps the number
+    and the store that it started with.
+    """
     if until_done:
         writer = writer.trigger(availableNow=True)
-    q = writer.start()
+    spark = SparkSession.active()
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(2, spark.sparkContext.defaultParallelism))
+    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.streaming.stateStore.providerClass": ROCKSDB} if stateful else {}
+    before = {name: spark.conf.get(name) for name in settings}
+    # A stream takes the settings of the moment it starts.
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        query = writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
     if until_done:
-        q.awaitTermination()
-    return q
+        query.awaitTermination()
+    return query
 
 
 def _committed(spark: SparkSession, folder: str, key: str, latest_only: bool = False, schema: str | None = None) -> DataFrame:
@@ -97,7 +117,7 @@ def stream_clean_transactions(
         .option("checkpointLocation", checkpoint)
         .option("path", out)
     )
-    return _run(writer, until_done)
+    return run_stream(writer, until_done, stateful=True)
 
 
 # ---------------------------------------------------------- profile stream
@@ -124,7 +144,7 @@ def stream_profile_transactions(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
-    return _run(writer, until_done)
+    return run_stream(writer, until_done, stateful=True)
 
 
 # ------------------------------------------------- merchant daily totals
@@ -150,7 +170,7 @@ def stream_merchant_daily_totals(
         batch.write.parquet(new_attempt(f"{out}/cambios/batch={batch_id}"))
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, until_done)
+    return run_stream(writer, until_done, stateful=True)
 
 
 def _newest_totals(log: DataFrame) -> DataFrame:
@@ -185,7 +205,7 @@ def _dated(feed: DataFrame) -> DataFrame:
 def stream_future_dated(feed: DataFrame, out: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Set aside the purchases that ``windowed_merchant_totals`` leaves out as dated after their arrival."""
     rejects = _dated(feed).filter("adelantada").drop("event_time", "adelantada")
-    return _run(rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out), until_done)
+    return run_stream(rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out), until_done)
 
 
 def windowed_merchant_totals(
@@ -220,7 +240,7 @@ def windowed_merchant_totals(
         .option("checkpointLocation", checkpoint)
         .option("path", out)
     )
-    return _run(writer, until_done)
+    return run_stream(writer, until_done, stateful=True)
 
 
 # ------------------------------------------------------ merged dimensions
@@ -272,7 +292,7 @@ def stream_upsert(
         batch.write.parquet(new_attempt(f"{out}/cambios/batch={batch_id}"))
 
     writer = survivors.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, until_done)
+    return run_stream(writer, until_done, stateful=True)
 
 
 def _log_since_snapshot(spark: SparkSession, out: str) -> DataFrame:
@@ -368,7 +388,7 @@ def stream_segment_reports(
         newest.write.parquet(new_attempt(f"{state}/reportes/batch={batch_id}"))
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
-    return _run(writer, until_done)
+    return run_stream(writer, until_done)
 
 
 def _renamed(spark: SparkSession, companies: str, batch_id: int) -> DataFrame:
@@ -409,7 +429,7 @@ def stream_feed_json_ingest(
         tagged.write.partitionBy("estado").parquet(new_attempt(f"{out}/lineas/batch={batch_id}"))
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
-    return _run(writer, until_done)
+    return run_stream(writer, until_done)
 
 
 INGESTED = ", ".join(["file_name STRING, line_no BIGINT, line STRING, estado STRING", *map(" ".join, zip(bk.FLAT_COLUMNS, bk.FLAT_TYPES))])

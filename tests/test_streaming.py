@@ -52,6 +52,20 @@ def test_stream_clean_transactions_equals_batch(spark):
     assert sorted(spark.read.parquet(f"{out}/t").collect()) == want
 
 
+def test_state_has_no_more_parts_than_the_cluster_has_cores(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "90")
+    try:
+        out = new_folder(spark, "partes_prueba")
+        fs.stream_clean_transactions(fs.read_feed_stream(spark, _land(spark)), f"{out}/t", f"{out}/c")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "90"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{out}/c/state/0")
+    parts = {r[0] for r in files.select(F.regexp_extract("path", "/state/0/([0-9]+)/", 1)).distinct().collect()} - {""}
+    assert 0 < len(parts) <= max(2, spark.sparkContext.defaultParallelism)
+
+
 def test_upsert_drops_cardholder_whose_new_survivor_is_invalid(spark):
     landing = _land(spark)
     out = new_folder(spark, "upsert_prueba")
