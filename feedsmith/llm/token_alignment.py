@@ -362,7 +362,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, doc_id: str =
     """
     bound_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    chunks = stage(rows.mapInArrow(lambda batches: _chunks(batches, byte_file, piece_file), CHUNKS), "aligned")
+    chunks = stage(rows.mapInArrow(lambda batches: _chunks(batches, byte_file, piece_file), CHUNKS), "aligned", long_rows=True)
     asked = chunks.select("chunk", F.explode(F.arrays_zip("pairs", "linked")).alias("x")).select("chunk", "x.pairs", "x.linked")
     counts = stage(asked.groupBy(F.col("pairs").alias("pair")).agg(F.sum("linked").alias("texts")), "pair_counts")
     # One row per id of A's vocabulary at most.

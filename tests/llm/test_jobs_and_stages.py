@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from feedsmith.llm.corpus_counts import write_chunks
 from feedsmith.llm.jobs import token_files, tokenizer_file
+from feedsmith.llm.token_alignment import align_tokens
 from feedsmith.llm.tokens import WordEncoder
 from feedsmith.session import new_folder
 
@@ -44,6 +45,15 @@ def test_chunks_of_texts_are_read_a_few_at_a_time(spark):
     assert max(groups) <= 4
 
 
+def test_aligned_chunks_are_read_a_few_at_a_time(spark):
+    docs = spark.range(0, 6, 1, 1).select("id", F.repeat(F.lit("word "), 450_000).alias("text"))
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), "id")
+    files = [p.removeprefix("file://") for p in aligned.inputFiles() if "/aligned-" in p]
+    groups = [g.num_rows for f in ds.dataset(files).get_fragments() for g in f.row_groups]
+    assert sum(groups) == 6
+    assert max(groups) <= 4
+
+
 def test_the_mixing_stage_keeps_the_order_of_the_mix(spark):
     """Source c is a twelfth of the words and is taken three times, spread over the whole mix."""
     rows = [(i, f"w{i} " * 128, "c" if i % 12 == 0 else "ab"[i % 2]) for i in range(2400)]
