@@ -6,7 +6,8 @@ up distances to codes in tables and reranks what may lie near by exact cosine.
 
 Nothing near is missed: a vector is searched for in every cell that a vector
 within the distance could fall in, and a code is only ruled out if its distance
-exceeds the threshold by more than its own coding error.
+exceeds the threshold by more than its own coding error. Vectors travel in large
+blocks and are dealt to cells where two blocks meet.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from pyspark.sql import functions as F
 from feedsmith.llm.common import stage
 from feedsmith.llm.components import connected, forest
 
-BLOCK = 1024
+# Vectors compared at a time.
+CHUNK = 1024
+# Numbers in the vectors of one block.
+BLOCK_NUMBERS = 1_000_000
 
 
 def _squares(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -81,8 +85,66 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
+def _meetings(kinds: DataFrame, size: int) -> DataFrame:
+    """Cut every group into blocks of about ``size`` vectors and let each two blocks meet
+    once, as ``low`` and ``high``; ``second`` marks the vectors of the higher one.
+
+    A vector is thus sent once per block of its group, in however many cells it is searched for.
+    """
+    # Few groups have several blocks, so these are few rows however many groups there are.
+    large = kinds.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / size).alias("blocks")).filter("blocks > 1")
+    cut = kinds.join(F.broadcast(large), "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    own = F.pmod(F.col("kind"), F.col("blocks"))
+    each = cut.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
+    return each.select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("second"), "kind", "copies", "v")
+
+
+def _links(met: list[pa.RecordBatch], alone: bool, book: Codebook, width: int, threshold: float) -> pa.RecordBatch:
+    """Links between two blocks, or within one that is ``alone``: rows ``a, n`` count the links
+    of a vector, copies included, and rows ``a, b`` connect what the links connect."""
+    reach = math.sqrt(2 - 2 * threshold) + 1e-6
+    x = np.concatenate([_matrix(b.column("v"), width) for b in met])
+    kind, copies = (np.concatenate([b.column(c).to_numpy() for b in met]) for c in ("kind", "copies"))
+    second = np.concatenate([b.column("second").to_numpy(zero_copy_only=False) for b in met])
+    listed = np.flatnonzero(~second)
+    asked = listed if alone else np.flatnonzero(second)
+    own = np.concatenate([_squares(x[listed[k : k + CHUNK]], book.cells).argmin(1) for k in range(0, len(listed), CHUNK)] or [np.zeros(0, np.int64)])
+    order = np.argsort(own, kind="stable")
+    listed, own = listed[order], own[order]
+    codes, errors = book.encode(x[listed], own)
+    starts = np.searchsorted(own, np.arange(len(book.cells) + 1))
+    n, a, b = np.zeros(len(x), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for at in range(0, len(asked), CHUNK):
+        row, cell = book.probes(x[asked[at : at + CHUNK]], reach)
+        by = np.argsort(cell, kind="stable")
+        row, cuts = asked[at + row[by]], np.searchsorted(cell[by], np.arange(len(book.cells) + 1))
+        for c in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(starts) > 0)).tolist():
+            q = row[cuts[c] : cuts[c + 1]]
+            for k in range(starts[c], starts[c + 1], CHUNK):
+                there = slice(k, min(k + CHUNK, starts[c + 1]))
+                i, j = np.nonzero(book.distances(x[q], c, codes[there]) <= reach + errors[there])
+                i, j = q[i], listed[there][j]
+                i, j = i[i != j], j[i != j]
+                exact = np.concatenate([np.einsum("ij,ij->i", x[i[m : m + 65536]], x[j[m : m + 65536]]) for m in range(0, len(i), 65536)] or [np.zeros(0)])
+                i, j = i[exact >= threshold], j[exact >= threshold]
+                if not len(i):
+                    continue
+                np.add.at(n, i, copies[j])
+                if not alone:
+                    np.add.at(n, j, copies[i])
+                a, b = np.concatenate([a, i]), np.concatenate([b, j])
+                if len(a) > 4 * len(x):
+                    a, b = forest(a, b)
+    a, b = forest(a, b)
+    hit = np.flatnonzero(n)
+    return pa.RecordBatch.from_pydict({
+        "a": np.concatenate([kind[hit], kind[a]]), "b": pa.array(np.concatenate([kind[hit], kind[b]]), mask=np.arange(len(hit) + len(a)) < len(hit)),
+        "n": np.concatenate([n[hit], np.zeros(len(a), np.int64)]),
+    })
+
+
 def near_vectors(
-    df: DataFrame, threshold: float = 0.98, sample: int = 16_384, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label"
+    df: DataFrame, threshold: float = 0.98, sample: int = 16_384, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label", block: int = BLOCK_NUMBERS
 ) -> DataFrame:
     """Link vectors of equal label whose cosine reaches ``threshold``.
 
@@ -98,7 +160,8 @@ def near_vectors(
     usable = v.isNotNull() & F.col("label").isNotNull() & F.col("vec_id").isNotNull() & ~odd & F.exists(v, lambda x: x != 0)
     rows = df.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("v"))
     # Scaling by the largest number keeps squares of very large or small ones finite.
-    top = lambda a: F.transform(a, lambda x: x / F.array_max(F.transform(a, F.abs)))
+    # It is handed on in an array, as it would else be looked for again for each number.
+    top = lambda a: F.transform(F.array(F.array_max(F.transform(a, F.abs))), lambda most: F.transform(a, lambda x: x / most))[0]
     kind = F.when(F.coalesce(usable, F.lit(False)), F.xxhash64("label", F.size(v), v))
     members = stage(rows.select("vec_id", "label", "v", kind.alias("kind")), "vector_kinds")
     kinds = stage(
@@ -113,56 +176,24 @@ def near_vectors(
     width = -(-width // 8) * 8
     taken = kinds.orderBy("kind").limit(sample).select("v").toArrow().column("v").combine_chunks()
     book = spark.sparkContext.broadcast(Codebook.fit(_matrix(taken, width), min(sample // 16, max(1, n // 256))))
-    reach = math.sqrt(2 - 2 * threshold) + 1e-6
 
-    def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = _matrix(batch.column("v"), width)
-            own = _squares(x, book.value.cells).argmin(1)
-            row, cell = book.value.probes(x, reach)
-            per_row = np.bincount(row, minlength=len(x))
-            probes = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(per_row)]).astype(np.int32), cell.astype(np.int32))
-            yield batch.append_column("cell", pa.array(own.astype(np.int32))).append_column("probes", probes)
-
-    dealt = stage(kinds.mapInArrow(to_cells, "kind long, copies long, v array<double>, group long, cell int, probes array<int>"), "vector_cells")
-    # A full cell is cut into blocks, and each block of searches meets each block of the cell.
-    blocks = dealt.groupBy("group", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    own_block = F.pmod(F.col("kind"), F.col("blocks"))
-    columns = ["group", "cell", "listed", "asked", "searches", "kind", "copies", "v"]
-    listed = dealt.join(blocks, ["group", "cell"]).withColumns({"listed": own_block, "searches": F.lit(False)}).withColumn("asked", every)
-    asked = dealt.withColumn("cell", F.explode("probes")).join(blocks, ["group", "cell"])
-    asked = asked.withColumns({"asked": own_block, "searches": F.lit(True)}).withColumn("listed", every)
-    keys = ["group", "cell", "listed", "asked"]
-    met = listed.select(*columns).unionByName(asked.select(*columns)).repartition(*keys).sortWithinPartitions(*keys, "searches")
+    keys = ["group", "low", "high"]
+    met = _meetings(kinds, max(1, block // width)).repartition(*keys).sortWithinPartitions(*keys)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, entries = None, []
+        held: list[pa.RecordBatch] = []
+        key = None
         for batch in batches:
-            marks = np.stack([batch.column(k).to_numpy().astype(np.int64) for k in keys] + [batch.column("searches").to_numpy(zero_copy_only=False).astype(np.int64)])
-            cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(0)) + 1), len(batch)]
+            marks = np.stack([batch.column(k).to_numpy() for k in keys])
+            cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(0)) + 1).tolist(), len(batch)]
             for lo, hi in zip(cuts, cuts[1:], strict=False):
-                part, here = batch.slice(lo, hi - lo), tuple(marks[:4, lo])
-                if here != key:
-                    key, entries = here, []
-                x, kind, copies = _matrix(part.column("v"), width), part.column("kind").to_numpy(), part.column("copies").to_numpy()
-                if not marks[4, lo]:
-                    entries.append((x, kind, copies, *book.value.encode(x, np.full(len(x), here[1]))))
-                    continue
-                for y, y_kind, y_copies, codes, errors in entries:
-                    for at in range(0, len(x), BLOCK):
-                        q = slice(at, at + BLOCK)
-                        near = book.value.distances(x[q], here[1], codes) <= reach + errors
-                        i, j = np.nonzero(near & (kind[q, None] != y_kind))
-                        exact = np.concatenate([np.einsum("ij,ij->i", x[q][i[k : k + 65536]], y[j[k : k + 65536]]) for k in range(0, len(i), 65536)] or [np.zeros(0)])
-                        i, j = i[exact >= threshold], j[exact >= threshold]
-                        found = np.bincount(i, weights=y_copies[j], minlength=len(x[q])).astype(np.int64)
-                        hit = np.flatnonzero(found)
-                        a, b = forest(kind[q][i], y_kind[j])
-                        yield pa.RecordBatch.from_pydict({
-                            "a": np.concatenate([kind[q][hit], a]), "b": pa.array(np.concatenate([hit, b]), mask=np.arange(len(hit) + len(a)) < len(hit)),
-                            "n": np.concatenate([found[hit], np.zeros(len(a), np.int64)]),
-                        })
+                if held and tuple(marks[:, lo]) != key:
+                    yield _links(held, key[1] == key[2], book.value, width, threshold)
+                    held = []
+                key = tuple(marks[:, lo])
+                held.append(batch.slice(lo, hi - lo))
+        if held:
+            yield _links(held, key[1] == key[2], book.value, width, threshold)
 
     found = stage(met.mapInArrow(search, "a long, b long, n long"), "vector_links")
     counts = found.filter("b is null").groupBy(F.col("a").alias("kind")).agg(F.sum("n").alias("others"))

@@ -28,7 +28,7 @@ from feedsmith.llm.quotes import build_conversations
 from feedsmith.llm.sharding import assign_shards, even_tree
 from feedsmith.llm.token_store import fetch, write_store
 from feedsmith.llm.tokens import WordEncoder
-from feedsmith.llm.vectors import near_vectors
+from feedsmith.llm.vectors import _meetings, near_vectors
 from feedsmith.llm.warc import read_archives, write_archives
 from feedsmith.session import new_folder
 
@@ -163,6 +163,19 @@ def test_vectors_link_as_brute_force_says(spark):
     assert all(got[j][1] == got[i][1] for i in links for j in links[i]) and all(g[2] == (g[1] == i) for i, g in got.items())
 
 
+def test_vectors_are_sent_once_per_block_and_meet_across_blocks(spark):
+    rng = np.random.default_rng(4)
+    vectors = (rng.normal(size=(2, 12))[np.arange(400) % 2] + rng.normal(size=(400, 12)) * 0.08).tolist()
+    df = spark.createDataFrame([(i, v, i % 3 % 2) for i, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT")
+    columns = ("vec_id", "n_links", "component_id", "kept")
+    whole, cut = (_by_id(near_vectors(df, block=b), *columns) for b in (10**6, 16 * 50))
+    assert whole == cut and any(links for links, *_ in whole.values())
+
+    kinds = df.select(F.col("vec_id").alias("kind"), F.lit(1).cast("long").alias("copies"), F.col("embedding").alias("v"), F.col("label").cast("long").alias("group"))
+    met = _meetings(kinds, 50).groupBy("group").agg(F.count_distinct("kind").alias("vectors"), F.count(F.lit(1)).alias("sent")).collect()
+    assert {(r.vectors, r.sent) for r in met} == {(267, 267 * 6), (133, 133 * 3)}
+
+
 def test_quality_counts_match_plain_loops(docs, texts, spark):
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id BIGINT, quality INT")
     got = _by_id(judge_quality(docs, none), "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
