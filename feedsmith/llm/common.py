@@ -16,8 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Spark reads up to thousands of rows of a row group at once, and a row may hold
 # many values. Sizes are therefore checked from the first row on.
 SMALL_ROW_GROUPS = {"parquet.block.size": 16_000_000, "parquet.page.size.row.check.min": 1}
-# For rows of megabytes, whose size on disk tells little of that in memory.
-FEW_ROWS = {"parquet.block.row.count.limit": 4}
+# For rows of megabytes, whose size on disk tells little of that in memory. They are
+# most of what lies on disk, so they are packed tighter than by default.
+FEW_ROWS = {"parquet.block.row.count.limit": 4, "compression": "zstd"}
 
 
 def stage(df: DataFrame, name: str, long_rows: bool = False) -> DataFrame:

@@ -45,6 +45,14 @@ def test_chunks_of_texts_are_read_a_few_at_a_time(spark):
     assert max(groups) <= 4
 
 
+def test_chunks_are_packed_tightly(spark):
+    """They are most of what the jobs over texts keep on disk."""
+    docs = spark.range(0, 3).select("id", F.lit(0).alias("role"), F.lit("some words").alias("text"))
+    files = [p.removeprefix("file://") for p in write_chunks(docs).inputFiles()]
+    packed = {f.metadata.row_group(0).column(0).compression for f in ds.dataset(files).get_fragments() if f.row_groups}
+    assert packed == {"ZSTD"}
+
+
 def test_aligned_chunks_are_read_a_few_at_a_time(spark):
     docs = spark.range(0, 6, 1, 1).select("id", F.repeat(F.lit("word "), 450_000).alias("text"))
     aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), "id")
