@@ -56,10 +56,18 @@ def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _settled(links: DataFrame) -> bool:
-    """Whether every node hangs on one other node that hangs on none."""
-    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("hangs")), F.struct(F.col("b").alias("node"), F.lit(0).alias("hangs")))).alias("x"))
-    nodes = ends.groupBy("x.node").agg(F.sum("x.hangs").alias("n"), F.min("x.hangs").alias("least"))
-    return nodes.agg(F.count_if((F.col("n") > 1) | ((F.col("n") == 1) & (F.col("least") == 0)))).first()[0] == 0
+    """Whether every node hangs on one other node that hangs on none. Links may repeat."""
+    hung = F.struct(F.col("a").alias("node"), F.col("b").alias("on"))
+    held = F.struct(F.col("b").alias("node"), F.col("b").alias("on"))
+    ends = links.select(F.explode(F.array(hung, held)).alias("x"))
+    nodes = ends.groupBy("x.node").agg(F.min("x.on").alias("low"), F.max("x.on").alias("high"))
+    return nodes.filter("low != high").isEmpty()
+
+
+def _thinned(links: DataFrame) -> DataFrame:
+    """Links written as they are, then thinned by the fewer and larger tasks that read them.
+    This also drops most repeated links, without a shuffle."""
+    return stage(stage(links, "links").mapInArrow(_thin, "a long, b long"), "links")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -70,13 +78,12 @@ def connected(links: DataFrame) -> DataFrame:
     neighbour, larger nodes first, until all hang on their root. A node's links
     are joined as a stream and never held together in memory.
     """
-    links = stage(links.toDF("a", "b").mapInArrow(_thin, "a long, b long"), "links")
+    links = _thinned(links.toDF("a", "b"))
     while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        large = stage(large, "links")
+        large = stage(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")), "links")
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.explode(F.array(F.struct("b", "low"), F.struct(F.col("a").alias("b"), "low"))).alias("x"))
-        links = stage(small.select(F.col("x.b").alias("a"), F.col("x.low").alias("b")).filter("a != b").distinct(), "links")
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        links = _thinned(small.select(F.col("x.b").alias("a"), F.col("x.low").alias("b")).filter("a != b"))
+    return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))

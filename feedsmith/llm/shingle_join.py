@@ -242,23 +242,25 @@ def join_similar(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", tex
     shared = members.filter("rare is not null").select("name", F.explode("rare").alias("shingle"))
     least = shared.groupBy("shingle").agg(F.min("name").alias("first"), F.max("name").alias("last")).filter("first < last")
     groups = connected(shared.join(least, "shingle").filter("name != first").select("name", "first"))
-    every = groups.unionByName(groups.select(F.col("root").alias("node"), "root")).distinct().toDF("name", "group")
+    every = groups.select(F.explode(F.array("node", "root")).alias("name"), F.col("root").alias("group")).distinct()
     sets = members.filter("shingles is not null").groupBy("name").agg(F.first("shingles").alias("shingles"))
     sets = stage(_blocks(sets.join(every, "name"), block).withColumn("part", F.col("name")), "set_blocks")
 
-    links = _join_blocks(sets, ["group", "block"], percent)
+    links = found = _join_blocks(sets, ["group", "block"], percent)
     split = sets.filter("block > 0").select("group").distinct()
     open_ = sets.join(split, "group", "left_semi")
-    left = open_.count()
-    # One set per connected part goes on, as long as that at least halves them.
+    several = left = open_.count()
+    # One set per connected part goes on, as long as that at least halves them. It is the
+    # one that hangs on no other, as each set was in one block.
     while left:
-        heads = stage(_blocks(_parts(open_, links).filter("part = name").drop("block"), block), "set_blocks")
-        links = links.unionByName(_join_blocks(heads, ["group", "block"], percent))
+        heads = stage(_blocks(open_.join(found, "name", "left_anti").drop("block"), block), "set_blocks")
+        found = _join_blocks(heads, ["group", "block"], percent)
+        links = links.unionByName(found)
         before, left = left, heads.join(heads.filter("block > 0").select("group").distinct(), "group", "left_semi").count()
         if left > before / 2:
             break
-        open_ = heads if left else open_
-    if split.count():
+        open_ = heads
+    if several:
         links = links.unionByName(_join_rest(sets.join(split, "group", "left_semi"), links, percent, block))
 
     roots = connected(links).withColumnRenamed("node", "name")

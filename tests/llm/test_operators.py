@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_copies
-from feedsmith.llm import shingle_join
+from feedsmith.llm import components, shingle_join
 from feedsmith.llm.components import connected
 from feedsmith.llm.jobs import archived_pages, tokenizer_file
 from feedsmith.llm.language_model import ESTIMATES, HELD_OUT, WEIGHTS, score_texts
@@ -148,6 +148,16 @@ def test_components_of_a_long_chain(spark):
     assert _by_id(connected(chain), "node", "root") == {i: (0,) for i in range(1, 51)} | {70: (60,)}
 
 
+def test_components_of_small_parts_need_few_rounds(spark, monkeypatch):
+    """A chain scattered over many partitions: tasks that read several of them join their links."""
+    rounds = []
+    settled = components._settled
+    monkeypatch.setattr(components, "_settled", lambda links: rounds.append(1) or settled(links))
+    chain = spark.range(1, 400).select("id", (F.col("id") + 1).alias("next")).repartition(96, "id")
+    assert _by_id(connected(chain), "node", "root") == {i: (1,) for i in range(2, 401)}
+    assert len(rounds) <= 4
+
+
 def test_vectors_link_as_brute_force_says(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 12))
