@@ -359,9 +359,10 @@ def stream_segment_reports(
     change logs (see ``upsert_batch``), and purchases that can reach a report
     (valid, MONTO above the report minimum) are appended. A later record can
     change or remove earlier report rows, because it can change a survivor. So
-    the report rows are worked out again for the cardholders in the batch and
-    for those with purchases at a merchant that gained or lost the report's
-    name, and appended as their newest state; nobody else's are touched.
+    the report rows are worked out again for the cardholders in the batch who
+    have purchases at the report's merchant, and for those with purchases at a
+    merchant that gained or lost its name, and appended as their newest state;
+    nobody else's are touched.
     ``current_reports`` reads the reports.
     """
     spark = feed.sparkSession
@@ -375,11 +376,14 @@ def stream_segment_reports(
         candidates.dropDuplicates().write.parquet(new_attempt(f"{state}/transacciones/batch={batch_id}"))
         purchases = spark.read.parquet(f"{state}/transacciones").filter(F.col("batch") <= batch_id).select(*bk.TX_COLUMNS)
 
-        renamed = purchases.join(_renamed(spark, f"{state}/empresas", batch_id), "ID_EMPRESA", "left_semi")
-        touched = flat.select("ID_PERSONA").union(renamed.select("ID_PERSONA")).filter("ID_PERSONA is not null").distinct()
-        touched = stage_parquet(touched, "tocados", state)
-        persons = current_table(spark, f"{state}/personas", "persons", only=touched)
         companies = current_table(spark, f"{state}/empresas", "companies").filter(F.col("NOMBRE_EMPRESA") == bk.REPORT_MERCHANT)
+        renamed = _renamed(spark, f"{state}/empresas", batch_id).withColumn("renamed", F.lit(True))
+        # Report rows come, and came before this batch, from purchases at these merchants only.
+        named = companies.select("ID_EMPRESA").join(renamed, "ID_EMPRESA", "full")
+        sent = flat.select("ID_PERSONA").distinct().withColumn("sent", F.lit(True))
+        buyers = purchases.join(named, "ID_EMPRESA").join(sent, "ID_PERSONA", "left")
+        touched = stage_parquet(buyers.filter("sent or renamed").select("ID_PERSONA").distinct(), "tocados", state)
+        persons = current_table(spark, f"{state}/personas", "persons", only=touched)
         # Copies from a replayed batch's attempts fall away with the duplicates.
         tx = purchases.join(touched, "ID_PERSONA", "left_semi").join(companies, "ID_EMPRESA", "left_semi").dropDuplicates()
         rows = bk.reports_union(bk.filter_merchant_amount(bk.wide_table(tx, persons, companies, scored)))
@@ -400,9 +404,12 @@ def _renamed(spark: SparkSession, companies: str, batch_id: int) -> DataFrame:
     return both.filter(named(F.col("before")) != named(F.col("after"))).select("ID_EMPRESA")
 
 
+REPORT_LOG = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in bk.REPORT_SCHEMA), "REPORTE INT", "lote INT"])
+
+
 def current_reports(spark: SparkSession, state: str) -> DataFrame:
     """The report rows kept by ``stream_segment_reports``: each cardholder's newest."""
-    log = _committed(spark, f"{state}/reportes", "batch")
+    log = _committed(spark, f"{state}/reportes", "batch", schema=REPORT_LOG)
     newest = log.groupBy("ID_PERSONA").agg(F.max("lote").alias("lote"))
     return log.filter("REPORTE is not null").join(newest, ["ID_PERSONA", "lote"], "left_semi").select("REPORTE", *bk.WIDE_COLUMNS)
 

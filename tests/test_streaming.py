@@ -111,6 +111,19 @@ def test_a_renamed_merchant_changes_reports_of_cardholders_outside_the_batch(spa
     assert seen == [[10], [10, 11], [11]]
 
 
+def test_live_reports_work_out_only_buyers_at_the_report_merchant(spark):
+    out, landing = new_folder(spark, "reportes_prueba"), new_folder(spark, "llegadas_prueba")
+    risk = spark.createDataFrame([(p, 0.5, 0.5, 0.5) for p in range(10, 14)], bk.RISK_SCHEMA)
+    elsewhere = [(r[0], (r[1][0], "Zeta"), *r[2:]) for r in (_record(1, 3, p, "2024-01-01", 900.0) for p in (11, 12, 13))]
+    seen = []
+    for batch in (elsewhere, [*elsewhere, _record(2, 1, 10, "2024-01-02", 600.0)]):
+        spark.createDataFrame(batch, bk.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        fs.stream_segment_reports(fs.read_feed_stream(spark, landing), risk, out, f"{out}/c")
+        seen.append([r.ID_PERSONA for r in fs.current_reports(spark, out).collect()])
+    assert seen == [[], [10]]
+    assert [r.ID_PERSONA for r in spark.read.parquet(f"{out}/reportes").collect()] == [10]
+
+
 def test_compacted_survivor_log_reads_the_same(spark):
     landing = _land(spark)
     out = new_folder(spark, "compacta_prueba")
