@@ -72,6 +72,23 @@ def test_words_encode_like_whole_texts(texts):
     assert ids.tolist() == [i for w in whole for i in w]
 
 
+def test_plain_words_are_encoded_together():
+    class Counted:
+        def __init__(self, real):
+            self.real, self.texts = real, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.real.encode_batch_fast(texts, **options)
+
+    encoder = WordEncoder(tokenizer_file())
+    counted = encoder.tokenizer = Counted(encoder.tokenizer)
+    text = " ".join(f"{'abcdefghij'[i // 100]}Q{'klmnopqrst'[i // 10 % 10]}{'uvwxyzabcd'[i % 10]}{('', ',', '.')[i % 3]}" for i in range(1000)) + " it's"
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == counted.real.encode(text, add_special_tokens=False).ids
+    assert counted.texts == 2
+
+
 def test_perfect_hash_numbers_keys_without_gaps():
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     assert sorted(PerfectHash.build(keys).find(keys)) == list(range(len(keys)))
