banking_reports_staged: size partitions without sorting the feed first

Symptom: The staged job spills to disk while it lays the flat feed out in partitions of 10,000 rows.
Evidence: With 23.3 million feed records and 8 tasks in a heap of 4 GB, that one shuffle spilled 2,855 of the job's 3,227 MB. To deal rows out one by one, Spark sorts each input partition as a whole and then keeps the rows again for the shuffle.
Fix: resize_by_rows lets a hash of the row and its input partition decide where the row goes, so nothing is sorted. A repeated task still sends each row to the same place. rebalance_table on its own deals rows out as exactly as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2215 -> 2105 s, shuffle 6.97 -> 6.81 GB, spill 2.30 -> 0.00 GB, read 8.87 -> 8.61 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 671 -> 705 MB; at 6 GB of input CPU 12996 -> 11372 s, shuffle 44.28 -> 43.48 GB, spill 12.15 -> 0.00 GB, read 54.09 -> 53.04 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 2461 -> 2282 s, shuffle 6.97 -> 6.81 GB, spill 2.30 -> 0.00 GB, read 8.87 -> 8.61 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -29,9 +29,16 @@ def _at_least_one(n: int) -> int:
     return n
 
 
-def rebalance_table(df: DataFrame, n: int) -> DataFrame:
-    """Deal rows out evenly over exactly ``n`` partitions, whatever their keys."""
-    return df.repartition(_at_least_one(n))
+def rebalance_table(df: DataFrame, n: int, by_hash: bool = False) -> DataFrame:
+    """Deal rows out evenly over exactly ``n`` partitions, whatever their keys.
+
+    To deal rows out one by one, Spark first sorts each input partition as a
+    whole. With ``by_hash`` nothing is sorted: a hash of the row and its input
+    partition decides where it goes, and partitions are about equal. Only equal
+    rows of the same input partition stay together.
+    """
+    place = [F.spark_partition_id(), F.xxhash64(*df.columns)] if by_hash else []
+    return df.repartition(_at_least_one(n), *place)
 
 
 def compact_table(df: DataFrame, n: int) -> DataFrame:
@@ -50,7 +57,9 @@ def resize_by_rows(df: DataFrame, rows_per_partition: int = 10_000, rows: int |
     if rows is None:
         df = stage_parquet(df, "por_filas")
         rows = df.count()
-    return rebalance_table(df, max(1, -(-rows // rows_per_partition)))
+    # Spark can't hash maps and variants.
+    by_hash = not any("map<" in kind or "variant" in kind for _, kind in df.dtypes)
+    return rebalance_table(df, max(1, -(-rows // rows_per_partition)), by_hash)
 
 
 def keep(df: DataFrame, level: str = "memory_and_disk") -> DataFrame:

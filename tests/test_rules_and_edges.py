@@ -254,6 +254,18 @@ def test_resize_by_rows_targets(spark):
         layout.resize_by_rows(spark.range(3), 0)
 
 
+def test_resize_by_rows_does_not_sort(spark):
+    # One cardholder has most rows, some rows lack values, and every row comes twice.
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("if(id % 5 > 0, 7, id) AS person", "nullif(id % 1000, 3) AS amount", "nullif(string(id), '8') AS day")
+    rows = rows.union(rows)
+    sized = layout.resize_by_rows(rows, 4_000, rows=40_000)
+    assert "RoundRobin" not in sized._jdf.queryExecution().executedPlan().toString()
+    sizes = [r["count"] for r in sized.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 4_400
+    assert sized.columns == rows.columns and sized.exceptAll(rows).isEmpty() and sized.count() == 40_000
+    assert layout.resize_by_rows(spark.range(9).selectExpr("map(id, 1) AS m"), 3, rows=9).count() == 9
+
+
 def test_stage_twice_under_one_name(spark):
     df = spark.range(100).withColumn("x", F.col("id") * 2)
     first = layout.stage_parquet(df, "repetida")
