@@ -151,6 +151,8 @@ def run_basic(spark: SparkSession, feed: DataFrame, risk: DataFrame, out_dir: st
 
 
 STAGES = ("transacciones_limpias", "empresas_limpias", "personas_limpias", "riesgo", "tablon_filtrado")
+# What each stage reads of the flat feed.
+STAGE_COLUMNS = {"transacciones_limpias": bk.TX_COLUMNS, "empresas_limpias": bk.COMPANY_COLUMNS, "personas_limpias": bk.PERSON_COLUMNS}
 
 
 def run_staged(
@@ -186,16 +188,21 @@ def run_staged(
         return layout.stage_once(spark, df, f"{stage_dir}/{name}")
 
     plan = [
-        ("transacciones_limpias", lambda: bk.clean_transactions(bk.model_transactions(flat))),
-        ("empresas_limpias", lambda: bk.clean_companies(bk.model_companies(flat))),
-        ("personas_limpias", lambda: bk.clean_persons(bk.model_persons(flat))),
-        ("riesgo", lambda: risk.select(*bk.RISK_COLUMNS)),
+        ("transacciones_limpias", lambda flat: bk.clean_transactions(bk.model_transactions(flat))),
+        ("empresas_limpias", lambda flat: bk.clean_companies(bk.model_companies(flat))),
+        ("personas_limpias", lambda flat: bk.clean_persons(bk.model_persons(flat))),
+        ("riesgo", lambda _: risk.select(*bk.RISK_COLUMNS)),
     ]
     todo = plan if steps is None else plan[:steps]
-    # The laid-out feed is read by every entity stage: keep it (spilling to
-    # disk when needed) while they build, so the repartition runs once.
-    with layout.kept(flat, "memory_and_disk"):
-        results = run_together(*[(lambda name=name, build=build: stage(name, build())) for name, build in todo])
+    unfinished = [name for name, _ in todo if committed_attempt(spark, f"{stage_dir}/{name}") is None]
+    needed = {c for name in unfinished for c in STAGE_COLUMNS.get(name, [])}
+    # The laid-out feed is read by every unfinished entity stage: keep what they
+    # need of it (spilling to disk when needed) while they build, so the
+    # repartition runs once.
+    with layout.kept(flat.select(*[c for c in flat.columns if c in needed]), "memory_and_disk") as read:
+        results = run_together(
+            *[(lambda name=name, build=build: stage(name, build(read if name in unfinished else flat))) for name, build in todo]
+        )
     staged: dict[str, DataFrame] = {name: df for (name, _), df in zip(todo, results)}
     if len(todo) < len(plan):
         return None

@@ -51,3 +51,15 @@ def test_survivor_dedup_reduces_before_the_shuffle(spark, data_root):
     # The survivor min runs partially in each map task before the exchange on the id.
     assert "partial_min" in plan
     assert "Exchange" in plan and "Window" not in plan
+
+
+def test_resumed_job_lays_out_only_what_is_left_to_read(spark, data_root, tmp_path, monkeypatch):
+    data_dir, out = os.path.join(data_root, "odd"), str(tmp_path)
+    kept, keep = [], pipelines.layout.keep
+    monkeypatch.setattr(pipelines.layout, "keep", lambda df, level: kept.append(df) or keep(df, level))
+    run = lambda steps: pipelines.run_staged(spark, jobs.feed(spark, data_dir), jobs.risk_table(spark, data_dir), out, f"{out}/stages", steps=steps)
+    run(2)
+    resumed = run(None)
+    assert [set(df.columns) for df in kept] == [{*bk.TX_COLUMNS, *bk.COMPANY_COLUMNS}, {*bk.PERSON_COLUMNS}]
+    whole = jobs.banking_reports_basic(spark, data_dir)
+    assert sorted(resumed.reports.collect(), key=repr) == sorted(whole.collect(), key=repr)
