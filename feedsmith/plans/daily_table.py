@@ -18,6 +18,7 @@ from feedsmith.plans import banking as bk
 from feedsmith.session import is_complete, path_exists
 
 COLUMNS = "RECIBIDO TIMESTAMP, " + ", ".join(f"{n} {t}" for n, t in zip(bk.FLAT_COLUMNS, bk.FLAT_TYPES, strict=True)) + ", dia DATE"
+DAY = 86_400_000_000  # microseconds
 
 
 def load_days(feed: DataFrame, table: str) -> None:
@@ -64,10 +65,17 @@ def expire_personal_data(spark: SparkSession, table: str, expired: str, days: in
     deletes it once readers have moved to ``expired``.
     """
     rows = read_days(spark, table)
-    newest = rows.agg(F.max(F.unix_micros("RECIBIDO"))).first()[0] or 0
-    recent = F.unix_micros("RECIBIDO") >= F.lit(newest - days * 86_400_000_000)
-    active = rows.filter(recent & F.col("ID_PERSONA").isNotNull()).select(F.col("ID_PERSONA").alias("_activo")).distinct()
+    # Rows lie in the folder of their arrival day, so the latest row is in the latest folder.
+    last_day = max((file.rsplit("/", 2)[1].removeprefix("dia=") for file in rows.inputFiles()), default=None)
+    newest = rows.filter(F.col("dia") == F.lit(last_day).cast("date")).agg(F.max(F.unix_micros("RECIBIDO"))).first()[0] or 0
+    limit = newest - days * DAY
+    limit_day = F.date_from_unix_date(F.lit(limit // DAY))
+    recent = F.unix_micros("RECIBIDO") >= F.lit(limit)
+    seen = rows.filter((F.col("dia") >= limit_day) & recent & F.col("ID_PERSONA").isNotNull())
+    active = seen.select(F.col("ID_PERSONA").alias("_activo")).distinct()
     stays = F.col("_activo").isNotNull() | (F.col("ID_PERSONA").isNull() & recent)
     personal = {c: F.when(stays, F.col(c)) for c in bk.PERSON_COLUMNS}
-    _load(rows.join(active, F.col("ID_PERSONA") == F.col("_activo"), "left").withColumns(personal).drop("_activo"), expired)
+    # Rows of later days are recent and stay as they are; only the others need a look at the active cardholders.
+    older = rows.filter(F.col("dia") <= limit_day).join(active, F.col("ID_PERSONA") == F.col("_activo"), "left")
+    _load(rows.filter(F.col("dia") > limit_day).unionByName(older.withColumns(personal).drop("_activo")), expired)
     return read_days(spark, expired)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from feedsmith.plans import banking as bk
+from feedsmith.plans import daily_table
 from feedsmith.plans.daily_table import expire_personal_data, load_days, read_days
 
 
@@ -35,3 +36,18 @@ def test_personal_data_of_inactive_cardholders_expires(spark, tmp_path):
     expected = [(1, 10, *person), (1, *nobody), (1, *nobody), (1, *nobody), (5, None, *person), (5, 30, *person), (11, 10, *person)]
     assert held(expire_personal_data(spark, table, once, days=6)) == sorted(expected, key=repr)
     assert held(expire_personal_data(spark, once, twice, days=6)) == sorted(expected, key=repr)
+
+
+def test_expiry_joins_only_days_up_to_the_limit(spark, tmp_path, monkeypatch):
+    table, kept, load = str(tmp_path / "feed"), [], daily_table._load
+    # The limit is noon of day 5: cardholder 10 was seen just then, 20 a day too early.
+    load_days(_feed(spark, [(1, 10), (1, 20), (5, 10), (5, None), (11, None), (11, 30), (11, 30)]), table)
+    load_days(_feed(spark, [(4, 20), (4, None)]), table)
+    monkeypatch.setattr(daily_table, "_load", lambda rows, to: kept.append(rows) or load(rows, to))
+    got = expire_personal_data(spark, table, str(tmp_path / "expired"), days=6)
+    assert sorted([(r.dia.day, r.ID_PERSONA) for r in got.collect()], key=repr) == sorted(
+        [(1, 10), (1, None), (4, None), (4, None), (5, 10), (5, None), (11, None), (11, 30), (11, 30)], key=repr
+    )
+    assert {r.dia.day for r in got.filter("NOMBRE_PERSONA is null").collect()} == {1, 4}
+    scans = [line for line in kept[0]._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in line]
+    assert len(scans) == 3 and all("PartitionFilters: [isnotnull(dia" in line for line in scans)
